@@ -1,0 +1,40 @@
+"""Log-gamma and digamma as Column expressions (Spark SQL has neither).
+
+Both shift the argument up by six with the recurrence and then use the
+asymptotic Stirling series, accurate to about 1e-12 for positive arguments.
+They let likelihood fits run as ordinary aggregates on the executors.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
+_SHIFT = 6
+
+
+def log_gamma(z: Column) -> Column:
+    """ln Γ(z) for z > 0."""
+    w = z + F.lit(float(_SHIFT))
+    prod = z
+    for k in range(1, _SHIFT):
+        prod = prod * (z + F.lit(float(k)))
+    inv = F.lit(1.0) / w
+    inv2 = inv * inv
+    series = inv * (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * (F.lit(1 / 1260) - inv2 * F.lit(1 / 1680))))
+    return (w - F.lit(0.5)) * F.log(w) - w + F.lit(_HALF_LOG_2PI) + series - F.log(prod)
+
+
+def digamma(z: Column) -> Column:
+    """ψ(z) = d/dz ln Γ(z) for z > 0."""
+    w = z + F.lit(float(_SHIFT))
+    shift = F.lit(0.0)
+    for k in range(_SHIFT):
+        shift = shift + F.lit(1.0) / (z + F.lit(float(k)))
+    inv = F.lit(1.0) / w
+    inv2 = inv * inv
+    series = inv2 * (F.lit(1 / 12) - inv2 * (F.lit(1 / 120) - inv2 * (F.lit(1 / 252) - inv2 * F.lit(1 / 240))))
+    return F.log(w) - F.lit(0.5) * inv - series - shift
