@@ -244,7 +244,10 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int, seed: int) ->
 
 
 def sample_fraction(df: DataFrame, key: str, frac: float, seed: int) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``frac``."""
+    """Bernoulli sample: each row kept independently with probability ``frac``
+    (``frac >= 1`` keeps every row; number them with ``shuffled_positions``)."""
+    if frac >= 1:
+        return df
     return df.where(seeded_uniform(key, seed) < frac)
 
 

@@ -76,32 +76,79 @@ def clip(c: str | Column, low: float | None, up: float | None) -> Column:
     return F.when(c > F.lit(up), F.lit(up)).when(c < F.lit(low), F.lit(low)).otherwise(c)
 
 
-def global_row_number(df: DataFrame, order_by: Sequence[str], out: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
-    """1-based position of every row in a total order, without a one-task window.
-
-    The rows are range-partitioned on the order keys (sampling balances the
-    ranges even when the leading key is heavily tied, because later keys break
-    the ties), numbered locally inside each sorted range, and shifted by the
-    row count of all earlier ranges.  The order keys must be unique together.
-    The numbered table is checkpointed so that the offsets and the local
-    numbers come from one and the same partitioning.
+def _bucket_edges(df: DataFrame, group_cols: Sequence[str], order_col: str, buckets: int) -> DataFrame:
+    """Per group, ``buckets - 1`` cut points of ``order_col`` from exact
+    percentiles of a seeded hash sample of about 2,000 rows per bucket.
+
+    Exact ``percentile`` does not depend on the order in which partial
+    results merge, so the cut points, and with them every row's bucket, are
+    the same each time the plan is evaluated."""
+    n = df.count()
+    keep_one_in = max(1, n // (2000 * buckets))
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    sample = df
+    if keep_one_in > 1:
+        sample = df.where(F.pmod(F.xxhash64(F.col(order_col), *[F.col(g) for g in group_cols], F.lit(17)),
+                                 F.lit(keep_one_in)) == 0)
+    return sample.groupBy(*group_cols).agg(F.percentile(F.col(order_col).cast("double"), probs).alias("_edges"))
+
+
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
+                 prefix: str = "cum_", buckets: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` within each group in ascending
+    ``order_col``, which must be unique within a group.
+
+    Each group's order range is cut into buckets at sampled percentiles; a
+    window runs inside every (group, bucket) and the totals of the earlier
+    buckets of the same group are added from a small offsets table.  A
+    huge group is therefore spread over many tasks, and everything stays in
+    JVM code with deterministic bucket assignment.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *[F.col(c).asc_nulls_last() for c in order_by])
-                .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by])
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id()))
-    from tessera.session import checkpoint_dir
-    checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
-    # monotonically_increasing_id = (partition << 33) + index within partition
-    local = ranged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # one row per range partition: a bounded side, safe to broadcast
-    ranked = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_part", "_mono", "_local", "_offset")
+    groups = list(group_cols)
+    sums = list(sum_cols)
+    nb = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = _bucket_edges(df, groups, order_col, nb)
+    if groups:
+        with_edges = df.join(edges, groups, "left")
+    else:
+        row = edges.first()
+        cuts = list(row["_edges"]) if row is not None and row["_edges"] is not None else []
+        with_edges = df.withColumn("_edges", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
+    v = F.col(order_col).cast("double")
+    bucketed = with_edges.withColumn(
+        "_b", F.coalesce(F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),
+                                         lambda e: e < v)), F.lit(0))).drop("_edges")
+    w = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = bucketed.select("*", *[F.sum(F.col(c).cast("double")).over(w).alias(f"_loc_{c}") for c in sums])
+    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(F.col(c).cast("double")).alias(f"_t_{c}") for c in sums])
+    wo = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(g).alias(f"_og_{g}") for g in groups], F.col("_b").alias("_ob"),
+                            *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0.0)).alias(f"_o_{c}") for c in sums])
+    cond = [F.col("_b") == F.col("_ob")] + [F.col(g).eqNullSafe(F.col(f"_og_{g}")) for g in groups]
+    joined = local.join(offsets, cond, "left")
+    return joined.select(*df.columns,
+                         *[(F.col(f"_loc_{c}") + F.coalesce(F.col(f"_o_{c}"), F.lit(0.0))).alias(f"{prefix}{c}")
+                           for c in sums])
+
+
+def global_row_number(df: DataFrame, order_by: Sequence[str], out: str = "row_number") -> DataFrame:
+    """1-based position of every row in the order of ``order_by`` (one key,
+    unique; or two keys, the second unique within the first), without a
+    one-task window.
+
+    Position = rows with a smaller first key (running sum over the small
+    histogram of first keys) + position within the first key (running sum
+    over buckets of the second key, so a heavily tied first key is split)."""
+    if len(order_by) == 1:
+        ranked = running_sums(df.withColumn("_one", F.lit(1)), [], order_by[0], ["_one"], prefix="_c")
+        return ranked.withColumn(out, F.col("_c_one").cast("long")).drop("_one", "_c_one")
+    if len(order_by) != 2:
+        raise ValueError("order by one unique key or by a key and a tie-breaker")
+    first, second = order_by
+    hist = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
+    before = running_sums(hist, [], first, ["_n"], prefix="_c").select(
+        first, (F.col("_c_n") - F.col("_n")).alias("_before"))
+    within = running_sums(df.withColumn("_one", F.lit(1)), [first], second, ["_one"], prefix="_c")
+    return (within.join(before, [first], "left")
+            .withColumn(out, (F.col("_before") + F.col("_c_one")).cast("long"))
+            .drop("_one", "_c_one", "_before"))
