@@ -152,3 +152,9 @@ def global_row_number(df: DataFrame, order_by: Sequence[str], out: str = "row_nu
     return (within.join(before, [first], "left")
             .withColumn(out, (F.col("_before") + F.col("_c_one")).cast("long"))
             .drop("_one", "_c_one", "_before"))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast hint only after counting the rows; a larger side is joined by
+    shuffle (AQE may still broadcast it when its runtime size allows)."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -110,3 +110,12 @@ def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(b.withColumn("table_name", F.lit("ratings")))
             .select("table_name", "column_name", "count", "mean", "std", "min", "max",
                     "p05", "p25", "p50", "p75", "p95", "p99"))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeating an earlier row, for each raw table with known repeats."""
+    out = None
+    for name in ["retail_lines", "ratings", "store_weekly", "image_slices", "trial_steps"]:
+        part = frame.duplicate_count(read_table(spark, data_dir, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
