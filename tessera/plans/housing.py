@@ -177,3 +177,98 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready long feature table, written as a table."""
     return write_table(features.house_features(houses(spark, data_dir)), work_path(spark, "house_features"))
+
+
+# ---------------------------------------------------------------- SQL
+# DuckDB statements over ``house_sales`` stating what the jobs return.
+
+SMALLEST_LOT_PER_NEIGHBORHOOD_SQL = """
+WITH r AS (SELECT neighborhood, id, lot_area, sale_price,
+                  row_number() OVER (PARTITION BY neighborhood ORDER BY lot_area, id) AS rn,
+                  count(*) FILTER (WHERE lot_area IS NULL) OVER (PARTITION BY neighborhood) AS nulls
+           FROM house_sales)
+SELECT neighborhood, id, lot_area, sale_price FROM r WHERE rn = 1 AND nulls = 0
+"""
+
+OUTLIER_CLIP_SQL = """
+WITH q AS (SELECT {q} FROM house_sales)
+SELECT id, {c} FROM house_sales, q
+""".format(
+    q=", ".join(f"quantile_cont({c}, 0.05) AS a_{c}, quantile_cont({c}, 0.95) AS b_{c}" for c in OUTLIER_COLUMNS),
+    c=", ".join(f"CASE WHEN {c} > b_{c} + 1.5 * (b_{c} - a_{c}) THEN b_{c} + 1.5 * (b_{c} - a_{c}) "
+                f"WHEN {c} < a_{c} - 1.5 * (b_{c} - a_{c}) THEN a_{c} - 1.5 * (b_{c} - a_{c}) "
+                f"ELSE CAST({c} AS DOUBLE) END AS {c}" for c in OUTLIER_COLUMNS))
+
+FILL_MISSING_SQL = """
+WITH g AS (SELECT neighborhood, avg(lot_frontage) AS m FROM house_sales GROUP BY neighborhood),
+modes AS (SELECT {modes})
+SELECT id, coalesce(h.lot_frontage, g.m) AS lot_frontage, {fills}
+FROM house_sales h LEFT JOIN g ON h.neighborhood IS NOT DISTINCT FROM g.neighborhood, modes
+""".format(
+    modes=", ".join(f"(SELECT {c} FROM house_sales WHERE {c} IS NOT NULL GROUP BY {c} "
+                    f"ORDER BY count(*) DESC, {c} COLLATE \"C\" LIMIT 1) AS m_{c}"
+                    for c in ["ms_zoning", "utilities", "mas_vnr_type", "kitchen_qual", "sale_type"]),
+    fills=", ".join(f"coalesce(h.{c}, m_{c}) AS {c}"
+                    for c in ["ms_zoning", "utilities", "mas_vnr_type", "kitchen_qual", "sale_type"]))
+
+MISSING_VALUES_REPORT_SQL = """
+WITH m AS (UNPIVOT (SELECT {counts} FROM house_sales) ON COLUMNS(*) INTO NAME column_name VALUE n_miss),
+p AS (SELECT column_name, n_miss, row_number() OVER () AS pos FROM m)
+SELECT CAST(row_number() OVER (ORDER BY n_miss DESC, pos) AS INTEGER) AS rank, column_name, n_miss,
+       round_even(100.0 * n_miss / (SELECT count(*) FROM house_sales), 2) AS ratio
+FROM p WHERE n_miss > 0
+"""
+
+NUMERIC_SUMMARY_SQL = """
+WITH long AS (UNPIVOT (SELECT {nums} FROM house_sales) ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.05) AS p05, quantile_cont(v, 0.10) AS p10, quantile_cont(v, 0.25) AS p25,
+  quantile_cont(v, 0.50) AS p50, quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.80) AS p80,
+  quantile_cont(v, 0.90) AS p90, quantile_cont(v, 0.95) AS p95, quantile_cont(v, 0.99) AS p99, max(v) AS max
+FROM long GROUP BY column_name
+"""
+
+CATEGORICAL_SUMMARY_SQL = """
+WITH long AS (UNPIVOT (SELECT {strings} FROM house_sales) ON COLUMNS(*) INTO NAME column_name VALUE level)
+SELECT column_name, level, count(*) AS count, 100.0 * count(*) / (SELECT count(*) FROM house_sales) AS ratio
+FROM long GROUP BY column_name, level
+"""
+
+CATEGORY_TARGET_SUMMARY_SQL = """
+WITH long AS (UNPIVOT (SELECT sale_price, {strings} FROM house_sales) ON COLUMNS(* EXCLUDE (sale_price))
+              INTO NAME column_name VALUE level)
+SELECT column_name, level, avg(sale_price) AS target_mean, count(sale_price) AS count,
+       100.0 * count(*) / (SELECT count(*) FROM house_sales) AS ratio
+FROM long GROUP BY column_name, level
+"""
+
+TARGET_CORRELATION_SQL = """
+WITH long AS (UNPIVOT (SELECT sale_price, {feats} FROM house_sales) ON COLUMNS(* EXCLUDE (sale_price))
+              INTO NAME column_name VALUE v),
+c AS (SELECT column_name,
+        CASE WHEN regr_sxx(sale_price, v) > 0 AND regr_syy(sale_price, v) > 0
+             THEN regr_sxy(sale_price, v) / sqrt(regr_sxx(sale_price, v) * regr_syy(sale_price, v)) END AS corr
+      FROM long GROUP BY column_name)
+SELECT column_name, corr, CASE WHEN abs(corr) > 0.60 THEN 'high' ELSE 'low' END AS strength FROM c
+"""
+
+HOUSE_STRINGS = ["ms_zoning", "street", "alley", "lot_shape", "utilities", "neighborhood", "bldg_type", "house_style",
+                 "mas_vnr_type", "exter_qual", "bsmt_qual", "central_air", "kitchen_qual", "fireplace_qu",
+                 "garage_type", "pool_qc", "fence", "misc_feature", "sale_type", "sale_condition"]
+HOUSE_NUMBERS = ["id", "ms_sub_class", "lot_frontage", "lot_area", "overall_qual", "overall_cond", "year_built",
+                 "year_remod_add", "mas_vnr_area", "total_bsmt_sf", "gr_liv_area", "full_bath", "bedroom_abv_gr",
+                 "garage_yr_blt", "garage_cars", "garage_area", "mo_sold", "yr_sold", "sale_price"]
+
+NUMERIC_SUMMARY_SQL = NUMERIC_SUMMARY_SQL.format(nums=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMBERS))
+CATEGORICAL_SUMMARY_SQL = CATEGORICAL_SUMMARY_SQL.format(strings=", ".join(HOUSE_STRINGS))
+CATEGORY_TARGET_SUMMARY_SQL = CATEGORY_TARGET_SUMMARY_SQL.format(strings=", ".join(HOUSE_STRINGS))
+TARGET_CORRELATION_SQL = TARGET_CORRELATION_SQL.format(
+    feats=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMBERS if c not in ("id", "sale_price")))
+HOUSE_COLUMNS = ["id", "ms_sub_class", "ms_zoning", "lot_frontage", "lot_area", "street", "alley", "lot_shape",
+                 "utilities", "neighborhood", "bldg_type", "house_style", "overall_qual", "overall_cond", "year_built",
+                 "year_remod_add", "mas_vnr_type", "mas_vnr_area", "exter_qual", "bsmt_qual", "total_bsmt_sf",
+                 "central_air", "gr_liv_area", "full_bath", "bedroom_abv_gr", "kitchen_qual", "fireplace_qu",
+                 "garage_type", "garage_yr_blt", "garage_cars", "garage_area", "pool_qc", "fence", "misc_feature",
+                 "mo_sold", "yr_sold", "sale_type", "sale_condition", "sale_price"]
+MISSING_VALUES_REPORT_SQL = MISSING_VALUES_REPORT_SQL.format(
+    counts=", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in HOUSE_COLUMNS))

@@ -44,3 +44,41 @@ def user_based_recommendations(spark, data_dir, seed_user: int = SEED_USER, min_
 
 def most_rated_titles(spark, data_dir, k: int = 10):
     return recommend.most_rated(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings"), k)
+
+
+# ---------------------------------------------------------------- SQL
+# DuckDB statements over ``movies`` and ``ratings`` stating what the jobs return.
+
+USER_TITLE_RATINGS_SQL = """
+WITH lj AS (SELECT m.title, r.user_id, r.rating FROM movies m LEFT JOIN ratings r ON m.movie_id = r.movie_id),
+kept AS (SELECT title FROM lj GROUP BY title HAVING count(*) > 1000)
+SELECT user_id, title, avg(rating) AS rating FROM lj
+WHERE user_id IS NOT NULL AND title IN (SELECT title FROM kept) GROUP BY user_id, title
+"""
+
+MOST_RATED_TITLES_SQL = """
+WITH g AS (SELECT r.movie_id, m.title, count(*) AS ratings, count(DISTINCT r.user_id) AS users,
+                  avg(r.rating) AS mean_rating
+           FROM ratings r JOIN movies m ON r.movie_id = m.movie_id GROUP BY r.movie_id, m.title)
+SELECT CAST(row_number() OVER (ORDER BY ratings DESC, movie_id) AS INTEGER) AS rank, movie_id, title, ratings, users,
+       mean_rating
+FROM g ORDER BY ratings DESC, movie_id LIMIT 10
+"""
+
+TITLE_SEARCH_SQL = f"""
+WITH u AS ({USER_TITLE_RATINGS_SQL})
+SELECT DISTINCT title FROM u WHERE contains(title, 'Harbor')
+"""
+
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""
+WITH u AS ({USER_TITLE_RATINGS_SQL}),
+seed AS (SELECT user_id, rating AS s FROM u WHERE title = 'Glass Meridian, The (1999)'),
+c AS (SELECT u.title,
+        CASE WHEN regr_sxx(s, rating) > 0 AND regr_syy(s, rating) > 0
+             THEN regr_sxy(s, rating) / sqrt(regr_sxx(s, rating) * regr_syy(s, rating)) END AS corr
+      FROM u JOIN seed USING (user_id) GROUP BY u.title),
+t AS (SELECT DISTINCT title FROM u),
+s AS (SELECT t.title, c.corr FROM t LEFT JOIN c USING (title))
+SELECT CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, title COLLATE "C") AS INTEGER) AS rank, title, corr
+FROM s ORDER BY corr DESC NULLS LAST, title COLLATE "C" LIMIT 10
+"""

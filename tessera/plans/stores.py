@@ -58,3 +58,72 @@ def store_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_axis_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.axis_means(weekly(spark, data_dir), "department", "type", "weekly_sales")
+
+
+# ---------------------------------------------------------------- SQL
+# DuckDB statements over ``store_weekly`` stating what the jobs return.
+
+STORE_FIRST_ROWS_SQL = """
+SELECT store, department, arg_min(type, date) AS type, min(date) AS date,
+       arg_min(weekly_sales, date) AS weekly_sales, arg_min(is_holiday, date) AS is_holiday
+FROM store_weekly GROUP BY store, department
+"""
+
+STORE_PIVOT_SQL = """
+SELECT department,
+  coalesce(avg(weekly_sales) FILTER (WHERE type = 'A'), 0) AS "A",
+  coalesce(avg(weekly_sales) FILTER (WHERE type = 'B'), 0) AS "B",
+  coalesce(avg(weekly_sales) FILTER (WHERE type = 'C'), 0) AS "C"
+FROM store_weekly GROUP BY department
+"""
+
+STORE_PIVOT_MARGINS_SQL = """
+WITH r AS (SELECT CAST(department AS VARCHAR) AS department, type, weekly_sales FROM store_weekly
+           WHERE type IN ('A', 'B', 'C')
+           UNION ALL SELECT 'All', type, weekly_sales FROM store_weekly WHERE type IN ('A', 'B', 'C'))
+SELECT department,
+  coalesce(avg(weekly_sales) FILTER (WHERE type = 'A'), 0) AS "A",
+  coalesce(avg(weekly_sales) FILTER (WHERE type = 'B'), 0) AS "B",
+  coalesce(avg(weekly_sales) FILTER (WHERE type = 'C'), 0) AS "C",
+  avg(weekly_sales) AS "All"
+FROM r GROUP BY department
+"""
+
+STORE_SUMMARY_TABLE_SQL = """
+SELECT type, quantile_cont(weekly_sales, 0.5) AS median_sales, avg(weekly_sales) AS mean_sales, count(*) AS rows
+FROM store_weekly GROUP BY type
+"""
+
+STORE_DATE_SLICE_SQL = """
+SELECT store, type, department, date, weekly_sales, is_holiday FROM store_weekly
+WHERE date >= DATE '2010-08-01' AND date < DATE '2011-03-01'
+"""
+
+STORE_KEY_RANGE_SLICE_SQL = """
+SELECT store, type, department, date, weekly_sales, is_holiday FROM store_weekly
+WHERE (store > 1 OR (store = 1 AND department >= 20)) AND store <= 3
+"""
+
+STORE_KEY_LOOKUP_SQL = """
+WITH m AS (
+  SELECT *, (store, department) IN ((1, 1), (1, 3), (2, 7), (101, 1)) AS by_key, store IN (1, 2) AS by_store
+  FROM store_weekly)
+SELECT store, type, department, date, weekly_sales, is_holiday,
+  CASE WHEN by_key AND by_store THEN 'both' WHEN by_key THEN 'key' ELSE 'store' END AS matched_by
+FROM m WHERE by_key OR by_store
+"""
+
+STORE_EXTREME_ROWS_SQL = """
+SELECT 'max' AS extreme, store, type, department, date, weekly_sales, is_holiday FROM store_weekly
+WHERE weekly_sales = (SELECT max(weekly_sales) FROM store_weekly)
+UNION ALL
+SELECT 'min', store, type, department, date, weekly_sales, is_holiday FROM store_weekly
+WHERE weekly_sales = (SELECT min(weekly_sales) FROM store_weekly)
+"""
+
+STORE_AXIS_MEANS_SQL = """
+WITH cells AS (SELECT department, type, avg(weekly_sales) AS m FROM store_weekly GROUP BY department, type)
+SELECT 'type' AS axis, type AS label, avg(m) AS mean_of_means, count(*) AS cells FROM cells GROUP BY type
+UNION ALL
+SELECT 'department', CAST(department AS VARCHAR), avg(m), count(*) FROM cells GROUP BY department
+"""
