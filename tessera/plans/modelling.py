@@ -176,8 +176,10 @@ def _house_wide(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
     long = housing.house_feature_prep(spark, data_dir)
     names = sorted(r[0] for r in long.select("feature").distinct().collect() if r[0] != "sale_price")
     wide = long.groupBy("id").pivot("feature", names + ["sale_price"]).agg(F.first("value"))
-    wide = wide.na.fill(0.0, subset=names)
-    return models.assemble(wide, names), names
+    safe = [f"c{i}" for i in range(len(names))]
+    wide = wide.select("id", "sale_price", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, safe)])
+    wide = wide.na.fill(0.0, subset=safe)
+    return models.assemble(wide, safe), safe
 
 
 def regressor_leaderboard(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
@@ -191,9 +193,9 @@ def regressor_leaderboard(spark: SparkSession, data_dir: str, seed: int = 12345)
         rows.append({"name": name, "rmse_train": models.rmse_value(m.transform(train), "sale_price"),
                      "rmse_test": models.rmse_value(m.transform(test), "sale_price")})
     from tessera.operators import knn
-    tr = train.select("id", "sale_price", *[F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate(names)])
-    te = test.select("id", "sale_price", *[F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate(names)])
-    cols = [f"c{i}" for i in range(len(names))]
+    tr = train.select("id", "sale_price", *names)
+    te = test.select("id", "sale_price", *names)
+    cols = list(names)
     p_tr = knn.knn_regress(tr, tr, "id", cols, "sale_price").join(tr.select("id", "sale_price"), "id")
     p_te = knn.knn_regress(tr, te, "id", cols, "sale_price").join(te.select("id", "sale_price"), "id")
     rows.append({"name": "k_nearest_neighbours", "rmse_train": models.rmse_value(p_tr, "sale_price"),
