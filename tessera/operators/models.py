@@ -50,10 +50,10 @@ def classifier_families(label: str = "label", seed: int = SEED) -> dict[str, Cal
     return {
         "logistic_regression": lambda: LogisticRegression(labelCol=label, maxIter=100),
         "decision_tree": lambda: DecisionTreeClassifier(labelCol=label, seed=seed, maxDepth=5),
-        "random_forest": lambda: RandomForestClassifier(labelCol=label, seed=seed, numTrees=50, maxDepth=8),
+        "random_forest": lambda: RandomForestClassifier(labelCol=label, seed=seed, numTrees=30, maxDepth=8),
         "linear_svm": lambda: LinearSVC(labelCol=label, maxIter=100),
-        "gradient_boosted_trees": lambda: GBTClassifier(labelCol=label, seed=seed, maxIter=50, maxDepth=4),
-        "bagged_trees": lambda: RandomForestClassifier(labelCol=label, seed=seed, numTrees=50, maxDepth=8,
+        "gradient_boosted_trees": lambda: GBTClassifier(labelCol=label, seed=seed, maxIter=25, stepSize=0.2, maxDepth=4),
+        "bagged_trees": lambda: RandomForestClassifier(labelCol=label, seed=seed, numTrees=30, maxDepth=8,
                                                        featureSubsetStrategy="all", bootstrap=True),
     }
 
@@ -65,8 +65,8 @@ def regressor_families(label: str, seed: int = SEED) -> dict[str, Callable]:
         "lasso": lambda: LinearRegression(labelCol=label, regParam=100.0, elasticNetParam=1.0),
         "elastic_net": lambda: LinearRegression(labelCol=label, regParam=10.0, elasticNetParam=0.5),
         "decision_tree": lambda: DecisionTreeRegressor(labelCol=label, seed=seed, maxDepth=6),
-        "random_forest": lambda: RandomForestRegressor(labelCol=label, seed=seed, numTrees=50, maxDepth=8),
-        "gradient_boosted_trees": lambda: GBTRegressor(labelCol=label, seed=seed, maxIter=50, maxDepth=4),
+        "random_forest": lambda: RandomForestRegressor(labelCol=label, seed=seed, numTrees=30, maxDepth=8),
+        "gradient_boosted_trees": lambda: GBTRegressor(labelCol=label, seed=seed, maxIter=25, stepSize=0.2, maxDepth=4),
     }
 
 

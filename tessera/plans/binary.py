@@ -44,3 +44,36 @@ def roc_curve(spark: SparkSession, data_dir: str, score: str = "f0") -> DataFram
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of each continuous feature taken as a score for the target."""
     return metrics.feature_aucs(labelled(spark, data_dir), "target", SCORES)
+
+
+# ---------------------------------------------------------------- SQL
+# DuckDB statements over ``binary_task`` stating what the jobs return.
+
+ROC_CURVE_SQL = """
+WITH l AS (SELECT target AS y, f0 AS s FROM binary_task WHERE target IS NOT NULL AND f0 IS NOT NULL),
+g AS (SELECT s, sum(y) AS pos, sum(1 - y) AS neg FROM l GROUP BY s),
+t AS (SELECT sum(pos) AS P, sum(neg) AS N FROM g),
+c AS (SELECT s, sum(pos) OVER (ORDER BY s DESC) AS cp, sum(neg) OVER (ORDER BY s DESC) AS cn FROM g)
+SELECT s AS threshold, CASE WHEN N > 0 THEN cn / N ELSE 0 END AS fpr, CASE WHEN P > 0 THEN cp / P ELSE 0 END AS tpr
+FROM c, t
+UNION ALL SELECT NULL, 0.0, 0.0
+"""
+
+ROC_AUC_SQL = """
+WITH long AS (UNPIVOT (SELECT target, {cols} FROM binary_task WHERE target IS NOT NULL)
+              ON COLUMNS(* EXCLUDE (target)) INTO NAME feature VALUE s),
+g AS (SELECT feature, s, sum(target) AS pos, sum(1 - target) AS neg FROM long GROUP BY feature, s),
+c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY s
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT feature,
+  CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc,
+  CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives
+FROM c GROUP BY feature
+""".format(cols=", ".join(SCORES))
+
+ROW_STATS_SQL = """
+WITH a AS (SELECT id, list_filter([{cols}], lambda x: x IS NOT NULL) AS xs FROM binary_task)
+SELECT id, list_min(xs) AS row_min, list_max(xs) AS row_max,
+       CASE WHEN len(xs) >= 2 THEN list_stddev_samp(xs) END AS row_std
+FROM a
+""".format(cols=", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES))

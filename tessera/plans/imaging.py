@@ -148,3 +148,73 @@ def mask_iou(spark, data_dir):
 
 def best_registration(spark, data_dir):
     return vx.best_registration(valid(spark, data_dir).where(F.col("modality") == "cardiac_mr"))
+
+
+# ---------------------------------------------------------------- SQL
+# DuckDB statements over ``images`` and ``image_slices`` stating what the jobs return.
+
+VOXELS_SQL = """
+WITH s AS (SELECT DISTINCT image_id, t, z, pixels FROM image_slices),
+p AS (SELECT s.image_id, s.t, s.z, i.nx, unnest(s.pixels) AS px, generate_subscripts(s.pixels, 1) - 1 AS idx
+      FROM s JOIN images i USING (image_id)
+      WHERE s.t >= 0 AND s.t < i.nt AND s.z >= 0 AND s.z < i.nz AND len(s.pixels) = i.ny * i.nx)
+SELECT image_id, t, z, CAST(idx // nx AS INTEGER) AS y, CAST(idx % nx AS INTEGER) AS x, CAST(px AS DOUBLE) AS v FROM p
+"""
+
+SLICES_TO_VOXELS_SQL = VOXELS_SQL
+
+CENTER_OF_MASS_SQL = f"""
+WITH v AS ({VOXELS_SQL})
+SELECT image_id, t, CASE WHEN sum(v) <> 0 THEN sum(v * z) / sum(v) END AS cz,
+       CASE WHEN sum(v) <> 0 THEN sum(v * y) / sum(v) END AS cy, CASE WHEN sum(v) <> 0 THEN sum(v * x) / sum(v) END AS cx
+FROM v GROUP BY image_id, t
+"""
+
+THRESHOLD_MASK_SQL = f"""
+WITH v AS ({VOXELS_SQL})
+SELECT image_id, t, z, y, x, v >= 145 AS bone, v >= 45 AND v < 145 AS tissue,
+       CASE WHEN v >= 145 THEN v ELSE 0.0 END AS masked_v FROM v
+"""
+
+IMAGE_PROFILE_SQL = f"""
+WITH v AS ({VOXELS_SQL}),
+g AS (SELECT image_id, count(*) AS voxels, min(v) AS v_min, max(v) AS v_max, avg(v) AS v_mean FROM v GROUP BY image_id)
+SELECT image_id, modality, nt, nz, ny, nx, tags['Manufacturer'] AS manufacturer, coalesce(voxels, 0) AS voxels,
+       v_min, v_max, v_mean, nz * dz AS fov_z, ny * dy AS fov_y, nx * dx AS fov_x, dz / dy AS aspect_zy,
+       dy / dx AS aspect_yx
+FROM images LEFT JOIN g USING (image_id)
+"""
+
+SLICE_VOLUME_SQL = f"""
+WITH v AS ({VOXELS_SQL})
+SELECT v.* FROM v JOIN images i USING (image_id) WHERE v.z = i.nz // 2
+"""
+
+INTENSITY_HISTOGRAM_SQL = f"""
+WITH v AS ({VOXELS_SQL}),
+f AS (SELECT image_id, t, count(*) AS total FROM v GROUP BY image_id, t),
+grid AS (SELECT image_id, t, total, unnest(range(256)) AS level FROM f),
+c AS (SELECT image_id, t, CAST(floor(v * 256 / 256) AS INTEGER) AS level, count(*) AS n FROM v
+      WHERE v >= 0 AND v <= 255 GROUP BY ALL)
+SELECT g.image_id, g.t, CAST(g.level AS INTEGER) AS level, coalesce(n, 0) AS count, coalesce(n, 0) / total AS density,
+       sum(coalesce(n, 0) / total) OVER (PARTITION BY g.image_id, g.t ORDER BY g.level) AS cdf
+FROM grid g LEFT JOIN c ON g.image_id = c.image_id AND g.t = c.t AND g.level = c.level
+"""
+
+IMAGE_ERROR_SQL = f"""
+WITH v AS ({VOXELS_SQL})
+SELECT a.image_id, a.t, count(*) AS voxels, avg(a.v - b.v) AS mean_diff, avg(abs(a.v - b.v)) AS mae
+FROM v a JOIN v b ON a.image_id = b.image_id AND b.t = 0 AND a.z = b.z AND a.y = b.y AND a.x = b.x
+WHERE a.t >= 1 GROUP BY a.image_id, a.t
+"""
+
+MASK_IOU_SQL = f"""
+WITH v AS ({VOXELS_SQL}),
+p AS (SELECT a.image_id, a.t, a.v >= 150 AS m, b.v >= 150 AS m0
+      FROM v a JOIN v b ON a.image_id = b.image_id AND b.t = 0 AND a.z = b.z AND a.y = b.y AND a.x = b.x
+      WHERE a.t >= 1)
+SELECT image_id, t, count(*) FILTER (WHERE m AND m0) AS intersection, count(*) FILTER (WHERE m OR m0) AS union_count,
+       CASE WHEN count(*) FILTER (WHERE m OR m0) > 0
+            THEN count(*) FILTER (WHERE m AND m0) / count(*) FILTER (WHERE m OR m0) END AS iou
+FROM p GROUP BY image_id, t
+"""

@@ -21,6 +21,8 @@ from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table
 
 BINARY_FEATURES = [f"f{i}" for i in range(35)]
+# independent model fits submitted to Spark at the same time
+PARALLEL_FITS = 4
 
 
 def _binary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +42,7 @@ def binary_train_and_score(spark: SparkSession, data_dir: str, seed: int = 1) ->
     labelled row scores the rest; the scores are written as a CSV submission."""
     labelled, to_score = _binary(spark, data_dir)
     split = frame.holdout_split(labelled, "id", [0.7, 0.3], ["train", "test"], seed).cache()
-    gbt = GBTClassifier(maxIter=50, maxDepth=4, seed=seed)
+    gbt = GBTClassifier(maxIter=25, stepSize=0.2, maxDepth=4, seed=seed)
     hold = models.decision_score(gbt.fit(split.where("split = 'train'")).transform(split.where("split = 'test'")))
     holdout_auc = models.auc_value(hold, "label", "score")
     final = gbt.fit(labelled)
@@ -54,7 +56,7 @@ def binary_train_and_score(spark: SparkSession, data_dir: str, seed: int = 1) ->
 
 def feature_importance(spark: SparkSession, data_dir: str, num: int = 20) -> DataFrame:
     labelled, _ = _binary(spark, data_dir)
-    model = GBTClassifier(maxIter=50, maxDepth=4, seed=1).fit(labelled)
+    model = GBTClassifier(maxIter=25, stepSize=0.2, maxDepth=4, seed=1).fit(labelled)
     imp = models.feature_importances(model, BINARY_FEATURES)
     top = sorted(imp, key=lambda kv: (-kv[1], kv[0]))[:num]
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(top)],
@@ -66,8 +68,8 @@ def weighted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     from pyspark.ml.classification import DecisionTreeClassifier
     labelled, _ = _binary(spark, data_dir)
     labelled = labelled.cache()
-    fitted = [GBTClassifier(maxIter=50, maxDepth=4, seed=1).fit(labelled),
-              RandomForestClassifier(numTrees=50, maxDepth=8, seed=1).fit(labelled),
+    fitted = [GBTClassifier(maxIter=25, stepSize=0.2, maxDepth=4, seed=1).fit(labelled),
+              RandomForestClassifier(numTrees=30, maxDepth=8, seed=1).fit(labelled),
               DecisionTreeClassifier(maxDepth=5, seed=1).fit(labelled)]
     labelled.unpersist()
     scaled = []
@@ -86,8 +88,8 @@ def weighted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 def soft_vote(spark: SparkSession, data_dir: str, weights=(1.0, 2.0)) -> DataFrame:
     labelled, to_score = _binary(spark, data_dir)
     labelled = labelled.cache()
-    m1 = GBTClassifier(maxIter=50, maxDepth=4, seed=1).fit(labelled)
-    m2 = RandomForestClassifier(numTrees=50, maxDepth=8, seed=1).fit(labelled)
+    m1 = GBTClassifier(maxIter=25, stepSize=0.2, maxDepth=4, seed=1).fit(labelled)
+    m2 = RandomForestClassifier(numTrees=30, maxDepth=8, seed=1).fit(labelled)
     labelled.unpersist()
     p1 = models.decision_score(m1.transform(to_score)).select("id", F.col("score").alias("p_model1"))
     p2 = models.decision_score(m2.transform(to_score)).select("id", F.col("score").alias("p_model2"))
@@ -105,9 +107,15 @@ def kfold_oof_predictions(spark: SparkSession, data_dir: str, k: int = 5, seed:
     folded = frame.stratified_folds(labelled, "id", "target", k, seed).cache()
     base = work_path(spark, "kfold")
     oof_parts, test_parts, report, importances = [], [], [], []
-    for fold in range(k):
-        model = GBTClassifier(maxIter=50, maxDepth=4, seed=seed).fit(folded.where(F.col("fold") != fold))
+    def fit_fold(fold):
+        model = GBTClassifier(maxIter=25, stepSize=0.2, maxDepth=4, seed=seed).fit(folded.where(F.col("fold") != fold))
         model.write().overwrite().save(f"{base}/model_fold{fold}")
+        return fold, model
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        fitted = dict(pool.map(fit_fold, range(k)))
+    for fold in range(k):
+        model = fitted[fold]
         held = models.decision_score(model.transform(folded.where(F.col("fold") == fold)))
         report.append((fold, models.auc_value(held, "label", "score")))
         oof_parts.append(held.select("id", F.lit("oof").alias("kind"), F.lit(fold).alias("fold"),
@@ -219,11 +227,13 @@ def _class_predictions(pred: DataFrame) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 2017) -> DataFrame:
     data, _ = _cover_prepared(spark, data_dir)
     folded = frame.stratified_folds(data, "id", "cover_type", k, seed).cache()
-    parts = []
-    for fold in range(k):
+    def predict_fold(fold):
         m = RandomForestClassifier(numTrees=30, maxDepth=10, seed=seed).fit(folded.where(F.col("fold") != fold))
         pred = _class_predictions(m.transform(folded.where(F.col("fold") == fold)))
-        parts.append(pred.select(F.lit(fold).alias("split"), F.col("cover_type").alias("label"), "prediction"))
+        return pred.select(F.lit(fold).alias("split"), F.col("cover_type").alias("label"), "prediction")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        parts = list(pool.map(predict_fold, range(k)))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
@@ -239,9 +249,10 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, seed: int =
 def cv_model_search(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 2017) -> DataFrame:
     labelled, _ = _binary(spark, data_dir)
     folded = frame.stratified_folds(labelled, "id", "target", k, seed).cache()
-    rows = []
-    for name, make in models.classifier_families().items():
-        def run(make=make):
+    def evaluate(item):
+        name, make = item
+
+        def run():
             aucs = []
             for fold in range(k):
                 m = make().fit(folded.where(F.col("fold") != fold))
@@ -249,7 +260,10 @@ def cv_model_search(spark: SparkSession, data_dir: str, k: int = 2, seed: int =
                                              "label", "score"))
             return sum(aucs) / len(aucs)
         auc, minutes = models.timed(run)
-        rows.append((name, auc, minutes))
+        return name, auc, minutes
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        rows = list(pool.map(evaluate, models.classifier_families().items()))
 
     def run_knn():
         aucs = []
@@ -274,7 +288,7 @@ def select_best_model(spark: SparkSession, data_dir: str, seed: int = 786, k: in
     candidates = {
         "random_forest": lambda: RandomForestClassifier(numTrees=30, maxDepth=10, seed=1),
         "bagged_trees": lambda: RandomForestClassifier(numTrees=30, maxDepth=10, seed=1, featureSubsetStrategy="all"),
-        "gradient_boosted_trees": lambda: OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=4, seed=1)),
+        "gradient_boosted_trees": lambda: OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=4, seed=1), parallelism=4),
     }
     board = []
     for name, make in candidates.items():
@@ -298,16 +312,20 @@ def validation_curve(spark: SparkSession, data_dir: str, depths=(2, 4, 6, 8, 10)
                      seed: int = 2017) -> DataFrame:
     labelled, _ = _binary(spark, data_dir)
     folded = frame.stratified_folds(labelled, "id", "target", k, seed).cache()
+    def score(task):
+        depth, fold = task
+        train = folded.where(F.col("fold") != fold)
+        m = RandomForestClassifier(numTrees=20, maxDepth=depth, seed=1).fit(train)
+        tr = models.auc_value(models.decision_score(m.transform(train)), "label", "score")
+        va = models.auc_value(models.decision_score(m.transform(folded.where(F.col("fold") == fold))), "label", "score")
+        return depth, tr, va
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        results = list(pool.map(score, [(d, f) for d in depths for f in range(k)]))
     rows = []
     for depth in depths:
-        tr_scores, va_scores = [], []
-        for fold in range(k):
-            train = folded.where(F.col("fold") != fold)
-            m = RandomForestClassifier(numTrees=20, maxDepth=depth, seed=1).fit(train)
-            tr_scores.append(models.auc_value(models.decision_score(m.transform(train)), "label", "score"))
-            va_scores.append(models.auc_value(models.decision_score(m.transform(folded.where(F.col("fold") == fold))),
-                                              "label", "score"))
-        rows.append(("max_depth", float(depth), sum(tr_scores) / k, sum(va_scores) / k))
+        mine = [r for r in results if r[0] == depth]
+        rows.append(("max_depth", float(depth), sum(r[1] for r in mine) / k, sum(r[2] for r in mine) / k))
     folded.unpersist()
     return spark.createDataFrame(rows, "param_name string, param_value double, mean_train_score double, "
                                        "mean_validation_score double")
@@ -319,7 +337,7 @@ def multiclass_baseline(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
     weighted = feat.balanced_weights(split, "cover_type").cache()
     train = weighted.where("split = 'train'")
     fitted = {
-        "boosted_trees": OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=4, seed=seed)).fit(train),
+        "boosted_trees": OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=4, seed=seed), parallelism=4).fit(train),
         "balanced_forest": RandomForestClassifier(numTrees=30, maxDepth=10, seed=seed, weightCol="weight").fit(train),
     }
     out, reports = None, None

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tessera.plans import housing, movies, retail, stores, studies
+from tessera.plans import binary, cover, housing, imaging, movies, retail, stores, studies
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -44,6 +44,22 @@ CASES = [
     (housing.categorical_summary, housing.CATEGORICAL_SUMMARY_SQL),
     (housing.category_target_summary, housing.CATEGORY_TARGET_SUMMARY_SQL),
     (housing.target_correlation, housing.TARGET_CORRELATION_SQL),
+    (cover.one_hot_decode, cover.ONE_HOT_DECODE_SQL),
+    (cover.min_max_scale, cover.MIN_MAX_SCALE_SQL),
+    (cover.balanced_weights, cover.BALANCED_WEIGHTS_SQL),
+    (cover.target_numeric_summary, cover.TARGET_NUMERIC_SUMMARY_SQL),
+    (cover.drop_low_variance, cover.DROP_LOW_VARIANCE_SQL),
+    (binary.roc_curve, binary.ROC_CURVE_SQL),
+    (binary.roc_auc, binary.ROC_AUC_SQL),
+    (binary.row_stats, binary.ROW_STATS_SQL),
+    (imaging.slices_to_voxels, imaging.SLICES_TO_VOXELS_SQL),
+    (imaging.center_of_mass, imaging.CENTER_OF_MASS_SQL),
+    (imaging.threshold_mask, imaging.THRESHOLD_MASK_SQL),
+    (imaging.image_profile, imaging.IMAGE_PROFILE_SQL),
+    (imaging.slice_volume, imaging.SLICE_VOLUME_SQL),
+    (imaging.intensity_histogram, imaging.INTENSITY_HISTOGRAM_SQL),
+    (imaging.image_error, imaging.IMAGE_ERROR_SQL),
+    (imaging.mask_iou, imaging.MASK_IOU_SQL),
 ]
 
 
