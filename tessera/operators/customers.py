@@ -184,23 +184,35 @@ def lifetime_summary(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 # ---------------------------------------------------------------- BG/NBD
 
 
-def _bgnbd_terms(p: dict[str, Column], x: Column, tx: Column, T: Column) -> tuple[Column, list[Column]]:
-    """Per-row log-likelihood and its gradient in (r, alpha, a, b)."""
-    r, alpha, a, b = p["r"], p["alpha"], p["a"], p["b"]
-    has = x > 0
-    la = -(r + x) * F.log(alpha + T)
-    lb = F.when(has, F.log(a) - F.log(b + x - 1) - (r + x) * F.log(alpha + tx))
-    m = F.greatest(la, F.coalesce(lb, la))
-    lse = m + F.log(F.exp(la - m) + F.coalesce(F.exp(lb - m), F.lit(0.0)))
-    wa = F.exp(la - lse)
-    wb = F.coalesce(F.exp(lb - lse), F.lit(0.0))
-    ll = (log_gamma(r + x) - log_gamma(r) + r * F.log(alpha)
-          + log_gamma(b + x) - log_gamma(b) - log_gamma(a + b + x) + log_gamma(a + b) + lse)
-    g_r = digamma(r + x) - digamma(r) + F.log(alpha) - wa * F.log(alpha + T) - wb * F.log(alpha + tx)
-    g_alpha = r / alpha - wa * (r + x) / (alpha + T) - wb * (r + x) / (alpha + tx)
-    g_a = digamma(a + b) - digamma(a + b + x) + wb / a
-    g_b = digamma(b + x) - digamma(b) - digamma(a + b + x) + digamma(a + b) - wb / (b + x - 1)
-    return ll, [g_r, g_alpha, g_a, g_b]
+def _bgnbd_terms(df: DataFrame) -> DataFrame:
+    """Per-row log-likelihood ``ll`` and gradient ``g0..g3`` in (r, alpha, a, b).
+
+    Built in stages of projections so every special-function value is
+    computed once per row and then only referenced."""
+    x, tx, T = F.col("x"), F.col("tx"), F.col("T")
+    r, alpha, a, b = F.col("r"), F.col("alpha"), F.col("a"), F.col("b")
+    s1 = df.select("w", "pid", "x", "tx", "T", "r", "alpha", "a", "b",
+                   (r + x).alias("rx"), (b + x).alias("bx"), (a + b + x).alias("abx"), (a + b).alias("ab"),
+                   F.log(alpha + T).alias("lat"), F.log(alpha + tx).alias("latx"))
+    rx, bx, abx, ab = F.col("rx"), F.col("bx"), F.col("abx"), F.col("ab")
+    s2 = s1.select("*", (-rx * F.col("lat")).alias("la"),
+                   F.when(x > 0, F.log(a) - F.log(b + x - 1) - rx * F.col("latx")).alias("lb"),
+                   (log_gamma(rx) - log_gamma(r) + r * F.log(alpha) + log_gamma(bx) - log_gamma(b)
+                    - log_gamma(abx) + log_gamma(ab)).alias("lg"),
+                   digamma(rx).alias("d_rx"), digamma(r).alias("d_r"), digamma(bx).alias("d_bx"),
+                   digamma(b).alias("d_b"), digamma(abx).alias("d_abx"), digamma(ab).alias("d_ab"))
+    s3 = s2.select("*", F.greatest(F.col("la"), F.coalesce(F.col("lb"), F.col("la"))).alias("m"))
+    s4 = s3.select("*", (F.col("m") + F.log(F.exp(F.col("la") - F.col("m"))
+                                             + F.coalesce(F.exp(F.col("lb") - F.col("m")), F.lit(0.0)))).alias("lse"))
+    s5 = s4.select("*", F.exp(F.col("la") - F.col("lse")).alias("wa"),
+                   F.coalesce(F.exp(F.col("lb") - F.col("lse")), F.lit(0.0)).alias("wb"))
+    wa, wb = F.col("wa"), F.col("wb")
+    return s5.select(
+        "w", "pid", (F.col("lg") + F.col("lse")).alias("ll"),
+        (F.col("d_rx") - F.col("d_r") + F.log(alpha) - wa * F.col("lat") - wb * F.col("latx")).alias("g0"),
+        (r / alpha - wa * rx / (alpha + T) - wb * rx / (alpha + tx)).alias("g1"),
+        (F.col("d_ab") - F.col("d_abx") + wb / a).alias("g2"),
+        (F.col("d_bx") - F.col("d_b") - F.col("d_abx") + F.col("d_ab") - wb / (b + x - 1)).alias("g3"))
 
 
 def _weighted_fit(hist: DataFrame, names: list[str], terms, penalizer: float, x0: np.ndarray,
@@ -215,16 +227,16 @@ def _weighted_fit(hist: DataFrame, names: list[str], terms, penalizer: float, x0
     """
     spark = hist.sparkSession
     schema = "pid int, " + ", ".join(f"{n} double" for n in names)
-    ll, grads = terms({n: F.col(n) for n in names})
     w = F.col("w")
-    aggs = [F.sum(w).alias("n"), F.sum(w * ll).alias("ll"),
-            *[F.sum(w * g).alias(f"g{i}") for i, g in enumerate(grads)]]
+    aggs = [F.sum(w).alias("n"), F.sum(w * F.col("ll")).alias("ll"),
+            *[F.sum(w * F.col(f"g{i}")).alias(f"g{i}") for i in range(len(names))]]
 
     def evaluate(thetas: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
         params = [np.exp(t) for t in thetas]
         points = spark.createDataFrame(
             [(i, *[float(v) for v in p]) for i, p in enumerate(params)], schema)
-        rows = {r["pid"]: r for r in hist.crossJoin(F.broadcast(points)).groupBy("pid").agg(*aggs).collect()}
+        joined = hist.crossJoin(F.broadcast(points))
+        rows = {r["pid"]: r for r in terms(joined).groupBy("pid").agg(*aggs).collect()}
         out = []
         for i, p in enumerate(params):
             r = rows.get(i)
@@ -250,24 +262,31 @@ def fit_bg_nbd(summary: DataFrame, penalizer: float = 0.001) -> DataFrame:
     names = ["r", "alpha", "a", "b"]
     scale = hist.agg(F.sum(F.col("T") * F.col("w")) / F.sum("w")).first()[0] or 1.0
     x0 = np.array([1.0, max(scale, 1e-3), 1.0, 1.0])
-    params, f = _weighted_fit(
-        hist, names, lambda p: _bgnbd_terms(p, F.col("x"), F.col("tx"), F.col("T")),
-        penalizer, x0, "BG/NBD")
+    params, f = _weighted_fit(hist, names, _bgnbd_terms, penalizer, x0, "BG/NBD")
     hist.unpersist()
     spark = summary.sparkSession
     return spark.createDataFrame([tuple(float(v) for v in params) + (float(f),)],
                                  "r double, alpha double, a double, b double, objective double")
 
 
-def _gamma_gamma_terms(p: dict[str, Column], x: Column, m: Column) -> tuple[Column, list[Column]]:
-    pp, q, g = p["p"], p["q"], p["gamma"]
-    px = pp * x
-    ll = (log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(g)
-          + (px - 1) * F.log(m) + px * F.log(x) - (px + q) * F.log(g + m * x))
-    g_p = x * (digamma(px + q) - digamma(px) + F.log(m) + F.log(x) - F.log(g + m * x))
-    g_q = digamma(px + q) - digamma(q) + F.log(g) - F.log(g + m * x)
-    g_g = q / g - (px + q) / (g + m * x)
-    return ll, [g_p, g_q, g_g]
+def _gamma_gamma_terms(df: DataFrame) -> DataFrame:
+    """Per-row log-likelihood ``ll`` and gradient ``g0..g2`` in (p, q, gamma)."""
+    x, m = F.col("x"), F.col("m")
+    pp, q, g = F.col("p"), F.col("q"), F.col("gamma")
+    s1 = df.select("w", "pid", "x", "m", "p", "q", "gamma", (pp * x).alias("px"), F.log(g + m * x).alias("lgm"),
+                   F.log(m).alias("lm"), F.log(x).alias("lx"))
+    px = F.col("px")
+    s2 = s1.select("*", (px + q).alias("pxq"))
+    s3 = s2.select("*", log_gamma(F.col("pxq")).alias("lg_pxq"), log_gamma(px).alias("lg_px"),
+                   log_gamma(q).alias("lg_q"), digamma(F.col("pxq")).alias("d_pxq"), digamma(px).alias("d_px"),
+                   digamma(q).alias("d_q"))
+    return s3.select(
+        "w", "pid",
+        (F.col("lg_pxq") - F.col("lg_px") - F.col("lg_q") + q * F.log(g) + (px - 1) * F.col("lm")
+         + px * F.col("lx") - F.col("pxq") * F.col("lgm")).alias("ll"),
+        (x * (F.col("d_pxq") - F.col("d_px") + F.col("lm") + F.col("lx") - F.col("lgm"))).alias("g0"),
+        (F.col("d_pxq") - F.col("d_q") + F.log(g) - F.col("lgm")).alias("g1"),
+        (q / g - F.col("pxq") / (g + m * x)).alias("g2"))
 
 
 def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> DataFrame:
@@ -275,8 +294,7 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> DataFrame:
     hist = (summary.groupBy(F.col("frequency").cast("double").alias("x"),
                             F.col("monetary").cast("double").alias("m"))
             .agg(F.count(F.lit(1)).cast("double").alias("w")).cache())
-    params, f = _weighted_fit(hist, ["p", "q", "gamma"],
-                              lambda p: _gamma_gamma_terms(p, F.col("x"), F.col("m")),
+    params, f = _weighted_fit(hist, ["p", "q", "gamma"], _gamma_gamma_terms,
                               penalizer, np.array([1.0, 1.0, 1.0]), "gamma-gamma")
     hist.unpersist()
     return summary.sparkSession.createDataFrame(
