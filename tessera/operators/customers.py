@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import elapsed_days, scale_min_max
-from tessera.functions.special import digamma, log_gamma
+from tessera.session import ship_package
+from tessera.operators import likelihood
 from tessera.operators.optimize import minimize_bfgs
 from tessera.operators.stats import clip, exact_quantiles, global_row_number, outlier_fences, quantile_bins
 
@@ -184,68 +185,53 @@ def lifetime_summary(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 # ---------------------------------------------------------------- BG/NBD
 
 
-def _bgnbd_terms(df: DataFrame) -> DataFrame:
-    """Per-row log-likelihood ``ll`` and gradient ``g0..g3`` in (r, alpha, a, b).
-
-    Built in stages of projections so every special-function value is
-    computed once per row and then only referenced."""
-    x, tx, T = F.col("x"), F.col("tx"), F.col("T")
-    r, alpha, a, b = F.col("r"), F.col("alpha"), F.col("a"), F.col("b")
-    s1 = df.select("w", "pid", "x", "tx", "T", "r", "alpha", "a", "b",
-                   (r + x).alias("rx"), (b + x).alias("bx"), (a + b + x).alias("abx"), (a + b).alias("ab"),
-                   F.log(alpha + T).alias("lat"), F.log(alpha + tx).alias("latx"))
-    rx, bx, abx, ab = F.col("rx"), F.col("bx"), F.col("abx"), F.col("ab")
-    s2 = s1.select("*", (-rx * F.col("lat")).alias("la"),
-                   F.when(x > 0, F.log(a) - F.log(b + x - 1) - rx * F.col("latx")).alias("lb"),
-                   (log_gamma(rx) - log_gamma(r) + r * F.log(alpha) + log_gamma(bx) - log_gamma(b)
-                    - log_gamma(abx) + log_gamma(ab)).alias("lg"),
-                   digamma(rx).alias("d_rx"), digamma(r).alias("d_r"), digamma(bx).alias("d_bx"),
-                   digamma(b).alias("d_b"), digamma(abx).alias("d_abx"), digamma(ab).alias("d_ab"))
-    s3 = s2.select("*", F.greatest(F.col("la"), F.coalesce(F.col("lb"), F.col("la"))).alias("m"))
-    s4 = s3.select("*", (F.col("m") + F.log(F.exp(F.col("la") - F.col("m"))
-                                             + F.coalesce(F.exp(F.col("lb") - F.col("m")), F.lit(0.0)))).alias("lse"))
-    s5 = s4.select("*", F.exp(F.col("la") - F.col("lse")).alias("wa"),
-                   F.coalesce(F.exp(F.col("lb") - F.col("lse")), F.lit(0.0)).alias("wb"))
-    wa, wb = F.col("wa"), F.col("wb")
-    return s5.select(
-        "w", "pid", (F.col("lg") + F.col("lse")).alias("ll"),
-        (F.col("d_rx") - F.col("d_r") + F.log(alpha) - wa * F.col("lat") - wb * F.col("latx")).alias("g0"),
-        (r / alpha - wa * rx / (alpha + T) - wb * rx / (alpha + tx)).alias("g1"),
-        (F.col("d_ab") - F.col("d_abx") + wb / a).alias("g2"),
-        (F.col("d_bx") - F.col("d_b") - F.col("d_abx") + F.col("d_ab") - wb / (b + x - 1)).alias("g3"))
-
-
-def _weighted_fit(hist: DataFrame, names: list[str], terms, penalizer: float, x0: np.ndarray,
-                  label: str) -> tuple[np.ndarray, float]:
+def _weighted_fit(hist: DataFrame, names: list[str], columns: list[str], terms, penalizer: float,
+                  x0: np.ndarray, label: str) -> tuple[np.ndarray, float]:
     """Minimise -mean log L + penalizer * Σ p² over log-parameters.
 
     ``hist`` holds one row per distinct input tuple and its count ``w``.  Each
-    optimiser step evaluates value and gradient at a batch of parameter points
-    in one aggregate job: the points are a small broadcast table joined to
-    every histogram row, so the generated code is the same for every step and
-    only the point values change.
+    optimiser step evaluates value and gradient at a whole line search of
+    parameter points in one job: every partition sums its rows' weighted
+    log-likelihoods and gradients with NumPy, and only one small vector per
+    partition and point comes back.
     """
     spark = hist.sparkSession
-    schema = "pid int, " + ", ".join(f"{n} double" for n in names)
-    w = F.col("w")
-    aggs = [F.sum(w).alias("n"), F.sum(w * F.col("ll")).alias("ll"),
-            *[F.sum(w * F.col(f"g{i}")).alias(f"g{i}") for i in range(len(names))]]
+    ship_package(spark)
+    k = len(names)
+    out_schema = "pid int, n double, ll double, " + ", ".join(f"g{i} double" for i in range(k))
 
     def evaluate(thetas: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
-        params = [np.exp(t) for t in thetas]
-        points = spark.createDataFrame(
-            [(i, *[float(v) for v in p]) for i, p in enumerate(params)], schema)
-        joined = hist.crossJoin(F.broadcast(points))
-        rows = {r["pid"]: r for r in terms(joined).groupBy("pid").agg(*aggs).collect()}
+        points = [np.exp(t) for t in thetas]
+
+        def partial_sums(batches):
+            import pandas as pd
+            acc = np.zeros((len(points), 2 + k))
+            for pdf in batches:
+                w = pdf["w"].to_numpy(dtype=float)
+                cols = [pdf[c].to_numpy(dtype=float) for c in columns]
+                for i, p in enumerate(points):
+                    with np.errstate(all="ignore"):
+                        ll, g = terms(p, *cols)
+                    acc[i, 0] += w.sum()
+                    acc[i, 1] += float(w @ ll)
+                    acc[i, 2:] += g @ w
+            frame = pd.DataFrame(acc, columns=["n", "ll"] + [f"g{j}" for j in range(k)])
+            frame.insert(0, "pid", np.arange(len(points), dtype=np.int32))
+            yield frame
+
+        # one row per partition and point: a bounded result, summed on the Spark driver
+        parts = hist.select("w", *columns).mapInPandas(partial_sums, out_schema).collect()
+        total = np.zeros((len(points), 2 + k))
+        for r in parts:
+            total[r["pid"]] += np.array([r["n"], r["ll"]] + [r[f"g{j}"] for j in range(k)])
         out = []
-        for i, p in enumerate(params):
-            r = rows.get(i)
-            if r is None or r["ll"] is None or not np.isfinite(r["ll"]):
+        for i, p in enumerate(points):
+            n, ll = total[i, 0], total[i, 1]
+            if not n or not np.isfinite(ll):
                 out.append((np.inf, np.zeros_like(p)))
                 continue
-            n = r["n"]
-            f = -r["ll"] / n + penalizer * float(np.sum(p ** 2))
-            g_p = np.array([-r[f"g{i}"] / n for i in range(len(names))]) + 2 * penalizer * p
+            f = -ll / n + penalizer * float(np.sum(p ** 2))
+            g_p = -total[i, 2:] / n + 2 * penalizer * p
             out.append((f, g_p * p))
         return out
 
@@ -262,39 +248,19 @@ def fit_bg_nbd(summary: DataFrame, penalizer: float = 0.001) -> DataFrame:
     names = ["r", "alpha", "a", "b"]
     scale = hist.agg(F.sum(F.col("T") * F.col("w")) / F.sum("w")).first()[0] or 1.0
     x0 = np.array([1.0, max(scale, 1e-3), 1.0, 1.0])
-    params, f = _weighted_fit(hist, names, _bgnbd_terms, penalizer, x0, "BG/NBD")
+    params, f = _weighted_fit(hist, names, ["x", "tx", "T"], likelihood.bgnbd_terms, penalizer, x0, "BG/NBD")
     hist.unpersist()
     spark = summary.sparkSession
     return spark.createDataFrame([tuple(float(v) for v in params) + (float(f),)],
                                  "r double, alpha double, a double, b double, objective double")
 
 
-def _gamma_gamma_terms(df: DataFrame) -> DataFrame:
-    """Per-row log-likelihood ``ll`` and gradient ``g0..g2`` in (p, q, gamma)."""
-    x, m = F.col("x"), F.col("m")
-    pp, q, g = F.col("p"), F.col("q"), F.col("gamma")
-    s1 = df.select("w", "pid", "x", "m", "p", "q", "gamma", (pp * x).alias("px"), F.log(g + m * x).alias("lgm"),
-                   F.log(m).alias("lm"), F.log(x).alias("lx"))
-    px = F.col("px")
-    s2 = s1.select("*", (px + q).alias("pxq"))
-    s3 = s2.select("*", log_gamma(F.col("pxq")).alias("lg_pxq"), log_gamma(px).alias("lg_px"),
-                   log_gamma(q).alias("lg_q"), digamma(F.col("pxq")).alias("d_pxq"), digamma(px).alias("d_px"),
-                   digamma(q).alias("d_q"))
-    return s3.select(
-        "w", "pid",
-        (F.col("lg_pxq") - F.col("lg_px") - F.col("lg_q") + q * F.log(g) + (px - 1) * F.col("lm")
-         + px * F.col("lx") - F.col("pxq") * F.col("lgm")).alias("ll"),
-        (x * (F.col("d_pxq") - F.col("d_px") + F.col("lm") + F.col("lx") - F.col("lgm"))).alias("g0"),
-        (F.col("d_pxq") - F.col("d_q") + F.log(g) - F.col("lgm")).alias("g1"),
-        (q / g - F.col("pxq") / (g + m * x)).alias("g2"))
-
-
 def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> DataFrame:
     """Fit p, q, gamma of the gamma-gamma spend model (x = frequency, m = monetary)."""
     hist = (summary.groupBy(F.col("frequency").cast("double").alias("x"),
                             F.col("monetary").cast("double").alias("m"))
             .agg(F.count(F.lit(1)).cast("double").alias("w")).cache())
-    params, f = _weighted_fit(hist, ["p", "q", "gamma"], _gamma_gamma_terms,
+    params, f = _weighted_fit(hist, ["p", "q", "gamma"], ["x", "m"], likelihood.gamma_gamma_terms,
                               penalizer, np.array([1.0, 1.0, 1.0]), "gamma-gamma")
     hist.unpersist()
     return summary.sparkSession.createDataFrame(
