@@ -230,26 +230,71 @@ def target_numeric_summary(df: DataFrame, columns: Sequence[str], target: str) -
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson r and pairwise-complete n for every ordered pair.
-
-    Each row is expanded into its upper-triangle pairs (both sides non-NULL)
-    and aggregated per pair with the numerically stable ``regr_*`` moments;
-    partial aggregation keeps the shuffle at one row per pair and partition.
-    The lower triangle is the mirror of the upper one."""
+    """Pearson r and pairwise-complete n for every ordered pair of columns.
+
+    One pass computes, per partition and with NumPy, the pairwise-complete
+    moment matrices of the mean-centred columns (counts, sums, sums of
+    squares, cross products, minima and maxima, each k x k); Spark adds them
+    up, so the cost per row is a few matrix products and the shuffle holds
+    k x k numbers per partition.  r is NULL below two rows or when either
+    side is constant on the shared rows (min = max), never an error."""
+    import numpy as np
+    import pandas as pd
+
+    from tessera.session import ship_package
+    ship_package(df.sparkSession)
     cols = list(columns) if columns is not None else numeric_columns(df)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
-        for i, j in pairs])).alias("_p")).select("_p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("i", "j").agg(safe_corr("x", "y").alias("corr"), F.count(F.lit(1)).alias("n"))
-    names = df.sparkSession.createDataFrame(pairs and [(i, j, cols[i], cols[j]) for i, j in pairs],
-                                            "i int, j int, a string, b string")
-    full = F.broadcast(names).join(agg, ["i", "j"], "left").select(
-        "a", "b", "corr", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "i", "j")
-    upper = full.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "corr", "n")
-    lower = full.where("i <> j").select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "corr", "n")
-    return upper.unionByName(lower)
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    mu = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)])
+    names = [f"c{i}" for i in range(k)]
+
+    def moments(batches):
+        n = np.zeros((k, k))
+        sx = np.zeros((k, k))
+        sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        mn = np.full((k, k), np.inf)
+        mx = np.full((k, k), -np.inf)
+        for pdf in batches:
+            X = pdf[names].to_numpy(dtype=float) - mu
+            M = ~np.isnan(X)
+            Mf = M.astype(float)
+            X0 = np.where(M, X, 0.0)
+            n += Mf.T @ Mf
+            sx += X0.T @ Mf
+            sxx += (X0 * X0).T @ Mf
+            sxy += X0.T @ X0
+            for j in range(k):
+                rows = M[:, j]
+                if rows.any():
+                    sub = X[rows]
+                    mn[:, j] = np.fmin(mn[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                    mx[:, j] = np.fmax(mx[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+        ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"i": ii.ravel().astype(np.int32), "j": jj.ravel().astype(np.int32),
+                            "n": n.ravel(), "sx": sx.ravel(), "sxx": sxx.ravel(), "sxy": sxy.ravel(),
+                            "mn": mn.ravel(), "mx": mx.ravel()})
+
+    src = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = src.mapInPandas(moments, "i int, j int, n double, sx double, sxx double, sxy double, mn double, mx double")
+    tot = parts.groupBy("i", "j").agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sxx").alias("sxx"),
+                                      F.sum("sxy").alias("sxy"), F.min("mn").alias("mn"), F.max("mx").alias("mx"))
+    other = tot.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("sx").alias("sy"),
+                       F.col("sxx").alias("syy"), F.col("mn").alias("mn_y"), F.col("mx").alias("mx_y"))
+    both = tot.join(other, ["i", "j"])  # k x k rows on each side
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    defined = (n >= 2) & (F.col("mn") < F.col("mx")) & (F.col("mn_y") < F.col("mx_y"))
+    corr = F.when(defined, F.try_divide(cov, F.sqrt(F.greatest(vx, F.lit(0.0)) * F.greatest(vy, F.lit(0.0)))))
+    lookup = df.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, name string")
+    la = F.broadcast(lookup.select(F.col("pos").alias("i"), F.col("name").alias("col_a")))
+    lb = F.broadcast(lookup.select(F.col("pos").alias("j"), F.col("name").alias("col_b")))
+    return (both.join(la, "i").join(lb, "j")
+            .select("col_a", "col_b", F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
+                    n.cast("long").alias("n")))
 
 
 def high_correlated_columns(df: DataFrame, corr_th: float = 0.90, columns: Sequence[str] | None = None) -> DataFrame:

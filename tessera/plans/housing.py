@@ -272,3 +272,18 @@ HOUSE_COLUMNS = ["id", "ms_sub_class", "ms_zoning", "lot_frontage", "lot_area",
                  "mo_sold", "yr_sold", "sale_type", "sale_condition", "sale_price"]
 MISSING_VALUES_REPORT_SQL = MISSING_VALUES_REPORT_SQL.format(
     counts=", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in HOUSE_COLUMNS))
+
+CORRELATION_MATRIX_SQL = """
+WITH long AS (SELECT * FROM (UNPIVOT (SELECT row_number() OVER () AS rid, {cols} FROM house_sales)
+                             ON COLUMNS(* EXCLUDE (rid)) INTO NAME col VALUE v)),
+pairs AS (SELECT a.col AS col_a, b.col AS col_b, a.v AS x, b.v AS y FROM long a JOIN long b USING (rid))
+SELECT col_a, col_b,
+  CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y)
+       THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS corr,
+  count(*) AS n
+FROM pairs GROUP BY col_a, col_b
+UNION ALL
+SELECT a.c, b.c, NULL, 0 FROM (SELECT unnest([{names}]) AS c) a, (SELECT unnest([{names}]) AS c) b
+WHERE NOT EXISTS (SELECT 1 FROM long l1 JOIN long l2 USING (rid) WHERE l1.col = a.c AND l2.col = b.c)
+""".format(cols=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMBERS),
+           names=", ".join(f"'{c}'" for c in HOUSE_NUMBERS))

@@ -371,14 +371,14 @@ def multiclass_baseline(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
 
 
 def _gbt_trial(train: DataFrame, valid: DataFrame, params: dict, seed: int) -> float:
-    model = GBTClassifier(maxIter=30, stepSize=params["learning_rate"], maxDepth=params["max_depth"],
+    model = GBTClassifier(maxIter=20, stepSize=params["learning_rate"], maxDepth=params["max_depth"],
                           subsamplingRate=params["subsample"], minInstancesPerNode=params["min_child_samples"],
                           seed=seed).fit(train)
     return 1.0 - models.auc_value(models.decision_score(model.transform(valid)), "label", "score")
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 100, timeout_s: float = 600.0,
-                          seed: int = 1, parallelism: int = 4) -> DataFrame:
+                          seed: int = 1, parallelism: int = 8) -> DataFrame:
     """Seeded random search over learning rate (log-uniform), depth, row
     subsample and minimum rows per node; trials run concurrently on one
     cached 80/20 split and stop being started after ``timeout_s``."""
@@ -423,7 +423,7 @@ def stepwise_search(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFr
     best = {"max_depth": 4, "subsample": 1.0, "feature_share": 1.0, "min_child_samples": 5}
 
     def loss(p):
-        m = GBTClassifier(maxIter=30, stepSize=0.1, maxDepth=p["max_depth"], subsamplingRate=p["subsample"],
+        m = GBTClassifier(maxIter=20, stepSize=0.2, maxDepth=p["max_depth"], subsamplingRate=p["subsample"],
                           featureSubsetStrategy=str(p["feature_share"]), minInstancesPerNode=p["min_child_samples"],
                           seed=seed).fit(train)
         probs = m.transform(valid).withColumn("p", vector_to_array("probability")[1])
@@ -432,9 +432,10 @@ def stepwise_search(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFr
     best_loss = loss(best)
     rows = []
     for step, (name, values) in enumerate(groups):
-        for v in values:
-            cand = dict(best, **{name: v})
-            val = loss(cand)
+        cands = [dict(best, **{name: v}) for v in values]
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            losses = list(pool.map(loss, cands))
+        for cand, val in zip(cands, losses):
             if val < best_loss:
                 best_loss, best = val, cand
         rows.append((step, name, str(best[name]), float(best_loss)))
