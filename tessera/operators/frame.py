@@ -19,14 +19,19 @@ def _stack_columns(df: DataFrame, columns: Sequence[str], value_type: str = "str
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Frequency, share and rank (count descending, value ascending) of every
-    non-NULL value of each column, all columns in one aggregation."""
+    non-NULL value of each column, all columns in one aggregation.
+
+    Column totals are a per-column aggregate joined back; ranks come from
+    range partitions, so a column with very many distinct values is not
+    sorted in one task."""
+    from tessera.operators.stats import ordered_row_number
     counts = (_stack_columns(df, columns).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    per_col = Window.partitionBy("column_name")
-    ranked = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", "count",
-                         (F.col("count") / F.sum("count").over(per_col)).alias("share"),
-                         F.row_number().over(ranked).cast("int").alias("rank"))
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("_total"))  # one row per column
+    ranked = ordered_row_number(counts, ["column_name"], [F.col("count").desc(), F.col("value").asc()], "rank")
+    return ranked.join(F.broadcast(totals), "column_name").select(
+        "column_name", "value", "count", (F.col("count") / F.col("_total")).alias("share"),
+        F.col("rank").cast("int").alias("rank"))
 
 
 def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
@@ -200,15 +205,15 @@ def holdout_split(df: DataFrame, key: str, weights: Sequence[float], names: Sequ
 def class_positions(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     """Per class: a shuffled 0-based position of each row and the class size.
 
-    The window is partitioned by class; a class is at most the table, and the
-    sort inside it spills to disk.  Positions come from the seeded hash with
-    the key breaking ties, so they are repeatable."""
-    u = seeded_uniform(key, seed)
-    w = Window.partitionBy(label).orderBy("_u", key)
-    return (df.withColumn("_u", u)
-            .withColumn("_pos", F.row_number().over(w) - 1)
-            .withColumn("_n_class", F.count(F.lit(1)).over(Window.partitionBy(label)))
-            .drop("_u"))
+    Positions are running counts over a seeded 64-bit hash of the key, cut
+    into buckets per class, so a class holding most rows is still spread over
+    many tasks; the same seed gives the same positions."""
+    from tessera.operators.stats import running_sums
+    hashed = df.withColumn("_h", F.xxhash64(F.col(key).cast("string"), F.lit(int(seed)))).withColumn("_one", F.lit(1))
+    pos = running_sums(hashed, [label], "_h", ["_one"], prefix="_c")
+    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_class"))  # one row per class
+    return (pos.join(F.broadcast(sizes), label)
+            .withColumn("_pos", (F.col("_c_one") - 1).cast("long")).drop("_h", "_one", "_c_one"))
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_size: float, seed: int) -> DataFrame:

@@ -138,13 +138,11 @@ def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20, excluded: Se
 
 def categorical_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and percent of all rows for every non-NULL level of each column."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
-    long = _stack_columns(df, columns)
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    return (counts.withColumn("_n", F.sum("count").over(Window.partitionBy("column_name")))
-            .where(F.col("value").isNotNull())
+    n = df.count()
+    counts = _stack_columns(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    return (counts.where(F.col("value").isNotNull())
             .select("column_name", F.col("value").alias("level"), "count",
-                    (100.0 * F.col("count") / F.col("_n")).alias("ratio")))
+                    (100.0 * F.col("count") / F.lit(float(n))).alias("ratio")))
 
 
 SUMMARY_PROBS = [0.05, 0.10, 0.25, 0.50, 0.75, 0.80, 0.90, 0.95, 0.99]
@@ -198,24 +196,22 @@ def _stack_with_target(df: DataFrame, columns: Sequence[str], target: str) -> Da
 
 def category_target_summary(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Target mean, target count and percent of rows per non-NULL level."""
-    g = (_stack_with_target(df, columns, target).groupBy("column_name", "level")
+    n = df.count()
+    g = (_stack_with_target(df, columns, target).where(F.col("level").isNotNull()).groupBy("column_name", "level")
          .agg(F.avg("_y").alias("target_mean"), F.count("_y").alias("count"), F.count(F.lit(1)).alias("_rows")))
-    n = F.sum("_rows").over(Window.partitionBy("column_name"))
-    return (g.withColumn("ratio", 100.0 * F.col("_rows") / n).where(F.col("level").isNotNull())
-            .select("column_name", "level", "target_mean", "count", "ratio"))
+    return g.select("column_name", "level", "target_mean", "count",
+                    (100.0 * F.col("_rows") / F.lit(float(n))).alias("ratio"))
 
 
 def rare_analysis(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Per column and level (NULL a level too): count, fraction of rows and
     target mean (NULL for the NULL level), with the column's level count."""
+    n = df.count()
     g = (_stack_with_target(df, columns, target).groupBy("column_name", "level")
          .agg(F.count(F.lit(1)).alias("count"), F.avg("_y").alias("_m")))
-    per = Window.partitionBy("column_name")
-    return g.select(
-        "column_name",
-        F.count("level").over(per).alias("n_levels"),
-        "level", "count",
-        (F.col("count") / F.sum("count").over(per)).alias("ratio"),
+    levels = g.groupBy("column_name").agg(F.count("level").alias("n_levels"))  # one row per column
+    return g.join(F.broadcast(levels), "column_name").select(
+        "column_name", "n_levels", "level", "count", (F.col("count") / F.lit(float(n))).alias("ratio"),
         F.when(F.col("level").isNotNull(), F.col("_m")).alias("target_mean"))
 
 

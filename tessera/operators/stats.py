@@ -158,3 +158,59 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint only after counting the rows; a larger side is joined by
     shuffle (AQE may still broadcast it when its runtime size allows)."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+                       out: str = "row_number") -> DataFrame:
+    """1-based position of each row within its group in the order of
+    ``order_cols`` (any orderable types, e.g. count descending then text).
+
+    Rows are range-partitioned on (group, order) so a large group spans many
+    tasks, numbered inside each sorted range by an Arrow-batched pandas step,
+    then shifted by the sizes of the group's parts in earlier ranges.  The
+    numbered table is checkpointed to the shared folder so that local numbers
+    and offsets come from the same partitioning.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from tessera.session import checkpoint_dir, ship_package
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
+    groups = list(group_cols)
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [
+        (F.col(c).asc_nulls_last() if isinstance(c, str) else c) for c in order_cols]
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.IntegerType()),
+                                                  T.StructField("_local", T.LongType())])
+
+    def number(batches):
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId()
+        seen: dict = {}
+        for pdf in batches:
+            if groups:
+                key = list(zip(*[pdf[g].tolist() for g in groups]))
+                local = []
+                for k in key:
+                    seen[k] = seen.get(k, 0) + 1
+                    local.append(seen[k])
+            else:
+                start = seen.get((), 0)
+                local = list(range(start + 1, start + len(pdf) + 1))
+                seen[()] = start + len(pdf)
+            res = pdf.copy()
+            res["_part"] = part
+            res["_local"] = pd.Series(local, dtype="int64")
+            yield res
+
+    numbered = ranged.mapInPandas(number, schema).checkpoint(eager=True)
+    sizes = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_part").alias("_opart"), *[F.col(g).alias(f"_og_{g}") for g in groups],
+                           F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    cond = [F.col("_part") == F.col("_opart")] + [F.col(g).eqNullSafe(F.col(f"_og_{g}")) for g in groups]
+    return (numbered.join(offsets, cond, "left")
+            .select(*df.columns, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("long").alias(out)))

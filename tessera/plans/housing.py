@@ -287,3 +287,31 @@ SELECT a.c, b.c, NULL, 0 FROM (SELECT unnest([{names}]) AS c) a, (SELECT unnest(
 WHERE NOT EXISTS (SELECT 1 FROM long l1 JOIN long l2 USING (rid) WHERE l1.col = a.c AND l2.col = b.c)
 """.format(cols=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMBERS),
            names=", ".join(f"'{c}'" for c in HOUSE_NUMBERS))
+
+RARE_ANALYSIS_SQL = """
+WITH long AS (FROM (SELECT sale_price, {strings} FROM house_sales)
+              UNPIVOT INCLUDE NULLS (level FOR column_name IN ({strings}))),
+g AS (SELECT column_name, level, count(*) AS count, avg(sale_price) AS m FROM long GROUP BY ALL),
+lv AS (SELECT column_name, count(level) AS n_levels FROM g GROUP BY column_name)
+SELECT column_name, n_levels, level, count, count / (SELECT count(*) FROM house_sales) AS ratio,
+       CASE WHEN level IS NOT NULL THEN m END AS target_mean
+FROM g JOIN lv USING (column_name)
+""".format(strings=", ".join(HOUSE_STRINGS))
+
+COLUMN_ROLES_SQL = """
+WITH d AS (UNPIVOT (SELECT {cols} FROM house_sales) ON COLUMNS(*) INTO NAME column_name VALUE v),
+c AS (SELECT column_name, count(DISTINCT v) AS dv FROM d GROUP BY column_name),
+k AS (SELECT * FROM (VALUES {kinds}) AS k(column_name, is_string))
+SELECT k.column_name,
+  CASE WHEN is_string AND coalesce(dv, 0) > 20 THEN 'cat_but_car' WHEN is_string THEN 'cat_cols'
+       WHEN coalesce(dv, 0) < 10 THEN 'num_but_cat' ELSE 'num_cols' END AS role,
+  coalesce(dv, 0) AS distinct_values
+FROM k LEFT JOIN c USING (column_name)
+""".format(cols=", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in HOUSE_COLUMNS),
+           kinds=", ".join(f"('{c}', {str(c in HOUSE_STRINGS).lower()})" for c in HOUSE_COLUMNS))
+
+MISSING_VS_TARGET_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN {c} IS NULL THEN 1 ELSE 0 END AS na_flag, "
+    f"avg(sale_price) AS target_mean, count(sale_price) AS count FROM house_sales "
+    f"WHERE (SELECT count(*) FROM house_sales WHERE {c} IS NULL) > 0 GROUP BY 2"
+    for c in HOUSE_COLUMNS if c != "sale_price")

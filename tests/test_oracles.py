@@ -44,6 +44,10 @@ CASES = [
     (housing.categorical_summary, housing.CATEGORICAL_SUMMARY_SQL),
     (housing.category_target_summary, housing.CATEGORY_TARGET_SUMMARY_SQL),
     (housing.target_correlation, housing.TARGET_CORRELATION_SQL),
+    (housing.correlation_matrix, housing.CORRELATION_MATRIX_SQL),
+    (housing.rare_analysis, housing.RARE_ANALYSIS_SQL),
+    (housing.column_roles, housing.COLUMN_ROLES_SQL),
+    (housing.missing_vs_target, housing.MISSING_VS_TARGET_SQL),
     (cover.one_hot_decode, cover.ONE_HOT_DECODE_SQL),
     (cover.min_max_scale, cover.MIN_MAX_SCALE_SQL),
     (cover.balanced_weights, cover.BALANCED_WEIGHTS_SQL),
