@@ -62,31 +62,39 @@ def rare_encode(df: DataFrame, columns: Sequence[str], rare_perc: float = 0.01)
 
 def label_encode_binary(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Codes 0/1 (ascending code points, NULL last) for every column with
-    exactly two distinct values, NULL counted; long output."""
-    distinct = level_counts(df, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("k"), F.collect_list("value").alias("vals")).where("k = 2").collect()
+    exactly two distinct values, NULL counted; long output.
+
+    The fit keeps only a count, the smallest and largest value and a NULL
+    flag per column, so it stays bounded whatever the cardinality."""
+    stats = level_counts(df, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("k"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+        F.max(F.col("value").isNull().cast("int")).alias("has_null")).where("k = 2").collect()
     spark = df.sparkSession
-    if not distinct:
+    if not stats:
         return spark.createDataFrame([], "id bigint, column_name string, value string, code int")
     parts = []
-    for r in distinct:
-        vals = sorted(r["vals"], key=lambda v: (v is None, v.encode("utf-8") if v is not None else b""))
+    for r in stats:
         c = r["column_name"]
-        code = F.when(F.col(c).eqNullSafe(F.lit(vals[0])), 0).otherwise(1)
+        first = r["lo"]  # with a NULL the non-NULL value comes first; else the smaller one
+        code = F.when(F.col(c).eqNullSafe(F.lit(first)), 0).otherwise(1)
         parts.append(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), code.alias("code")))
     return df.select(F.col(key).alias("id"), F.explode(F.array(*parts)).alias("_e")).select(
         "id", "_e.column_name", "_e.value", F.col("_e.code").cast("int").alias("code"))
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Sorted distinct non-NULL levels per column, failing above ``max_levels``."""
-    rows = (_stack_columns(df, columns).where(F.col("value").isNotNull())
-            .groupBy("column_name").agg(F.array_sort(F.collect_set("value")).alias("levels"),
-                                        F.count_distinct("value").alias("k")).collect())
+    """Sorted distinct non-NULL levels per column, failing above ``max_levels``.
+
+    Levels are counted first, so an unbounded column fails before any list
+    of its levels is built."""
+    levels = (_stack_columns(df, columns).where(F.col("value").isNotNull())
+              .select("column_name", "value").distinct())
+    too_many = levels.groupBy("column_name").count().where(F.col("count") > max_levels).collect()
+    if too_many:
+        raise ValueError(f"columns with more than {max_levels} levels: "
+                         f"{[(r['column_name'], r['count']) for r in too_many]}")
     vocab = {c: [] for c in columns}
-    for r in rows:
-        if r["k"] > max_levels:
-            raise ValueError(f"column {r['column_name']} has {r['k']} levels, more than {max_levels}")
+    for r in levels.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("levels")).collect():
         vocab[r["column_name"]] = list(r["levels"])
     return vocab
 

@@ -189,21 +189,24 @@ def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     def number(batches):
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
-        seen: dict = {}
+        carry = None  # rows of each group seen in earlier batches of this partition
         for pdf in batches:
-            if groups:
-                key = list(zip(*[pdf[g].tolist() for g in groups]))
-                local = []
-                for k in key:
-                    seen[k] = seen.get(k, 0) + 1
-                    local.append(seen[k])
-            else:
-                start = seen.get((), 0)
-                local = list(range(start + 1, start + len(pdf) + 1))
-                seen[()] = start + len(pdf)
             res = pdf.copy()
             res["_part"] = part
-            res["_local"] = pd.Series(local, dtype="int64")
+            if groups:
+                local = pdf.groupby(groups, sort=False, dropna=False).cumcount().to_numpy() + 1
+                if carry is not None:
+                    prev = pdf[groups].merge(carry, on=groups, how="left")["_seen"].fillna(0).to_numpy()
+                    local = local + prev.astype("int64")
+                res["_local"] = local.astype("int64")
+                last = res[groups + ["_local"]].groupby(groups, sort=False, dropna=False).max().reset_index()
+                last = last.rename(columns={"_local": "_seen"})
+                carry = last if carry is None else (
+                    pd.concat([carry, last]).groupby(groups, sort=False, dropna=False).max().reset_index())
+            else:
+                start = 0 if carry is None else carry
+                res["_local"] = pd.Series(range(start + 1, start + len(pdf) + 1), dtype="int64").to_numpy()
+                carry = start + len(pdf)
             yield res
 
     numbered = ranged.mapInPandas(number, schema).checkpoint(eager=True)

@@ -75,3 +75,14 @@ def test_row_number_does_not_depend_on_partitioning(spark):
     b = global_row_number(spark.createDataFrame(rows, "f int, id int").repartition(11), ["f", "id"], "r")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.where(F.col("r").isNull()).count() == 0
+
+
+def test_ordered_row_number_across_batches_and_ties(spark):
+    from tessera.operators.stats import ordered_row_number
+    rows = [("a", i % 7, f"v{i:06d}") for i in range(25_000)] + [("b", 1, f"w{i}") for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, n int, v string").repartition(4)
+    got = ordered_row_number(df, ["g"], [F.col("n").desc(), F.col("v").asc()], "r").toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "n", "v"]).sort_values(["g", "n", "v"], ascending=[True, False, True])
+    pdf["r"] = pdf.groupby("g").cumcount() + 1
+    merged = got.merge(pdf, on=["g", "n", "v"], suffixes=("", "_want"))
+    assert len(merged) == len(rows) and (merged["r"] == merged["r_want"]).all()
