@@ -36,15 +36,13 @@ def _rows_from_structs(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     return one_row.select(F.inline(F.array(*structs)))
 
 
-def _percentiles(c: str, probs: Sequence[float]) -> Column:
-    return F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
-
-
 def table_profile(df: DataFrame) -> DataFrame:
     """Type, NULL count and distribution of every column, in table order, in one job."""
+    from tessera.operators.stats import exact_quantiles
     probs = [0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     numeric = set(numeric_columns(df))
+    qs = exact_quantiles(df, [f.name for f in df.schema.fields if f.name in numeric], probs)
     for i, f in enumerate(df.schema.fields):
         c = f.name
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
@@ -52,14 +50,13 @@ def table_profile(df: DataFrame) -> DataFrame:
             aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"),
                      F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"),
                      F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-                     F.max(F.col(c).cast("double")).alias(f"hi{i}"),
-                     _percentiles(c, probs).alias(f"p{i}")]
+                     F.max(F.col(c).cast("double")).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     null_d = F.lit(None).cast("double")
     structs = []
     for i, f in enumerate(df.schema.fields):
         num = f.name in numeric
-        q = (lambda k: F.col(f"p{i}")[k]) if num else (lambda k: null_d)
+        q = (lambda k, c=f.name: F.lit(qs[c][k]).cast("double")) if num else (lambda k: null_d)
         structs.append(F.struct(
             F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
@@ -151,18 +148,20 @@ SUMMARY_PROBS = [0.05, 0.10, 0.25, 0.50, 0.75, 0.80, 0.90, 0.95, 0.99]
 def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None,
                     probs: Sequence[float] = SUMMARY_PROBS) -> DataFrame:
     """count, mean, sample std, min, fixed percentiles, max per column (one job)."""
+    from tessera.operators.stats import exact_quantiles
     cols = list(columns) if columns is not None else numeric_columns(df)
+    qs = exact_quantiles(df, cols, probs)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), _percentiles(c, probs).alias(f"p{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     names = [f"p{int(round(p * 100)):02d}" for p in probs]
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"),
                         F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
                         F.col(f"lo{i}").alias("min"),
-                        *[F.col(f"p{i}")[k].alias(nm) for k, nm in enumerate(names)],
+                        *[F.lit(qs[c][k]).cast("double").alias(nm) for k, nm in enumerate(names)],
                         F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)]
     return _rows_from_structs(wide, structs)
 

@@ -6,6 +6,7 @@ partition) ever reach the Spark driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,20 +15,58 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import bin_by_edges, col_
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
-    """Linearly interpolated quantiles of several columns in one aggregate job.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                    max_distinct: int = 2_000_000) -> dict[str, list]:
+    """Linearly interpolated quantiles (as pandas computes them) of several columns.
 
-    ``percentile`` interpolates between order statistics as pandas does.  Its
-    buffer holds one entry per distinct value, so it suits counts, prices and
-    day numbers; ``approx_quantiles`` is the choice for unbounded domains.
+    ``percentile`` keeps one buffer entry per distinct value, so it serves
+    columns with at most ``max_distinct`` distinct values, all in one
+    aggregate job.  Columns beyond that are answered from ranks instead: a
+    (value, count) histogram, running counts over range buckets, and a
+    filter for the few order statistics needed, so no task ever holds a
+    whole column.
     """
     if not columns:
         return {}
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"q{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs))
-            for i, c in enumerate(columns)}
+    sizes = df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)],
+                   *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    small = [c for i, c in enumerate(columns) if sizes[f"d{i}"] <= max_distinct]
+    out: dict[str, list] = {}
+    if small:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        row = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"q{i}")
+                       for i, c in enumerate(small)]).first()
+        for i, c in enumerate(small):
+            out[c] = list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs)
+    for i, c in enumerate(columns):
+        if c not in out:
+            out[c] = _quantiles_by_rank(df, c, probs, sizes[f"n{i}"])
+    return out
+
+
+def _quantiles_by_rank(df: DataFrame, col: str, probs: Sequence[float], n: int) -> list:
+    if not n:
+        return [None] * len(probs)
+    hist = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c")))
+    cum = running_sums(hist, [], "_v", ["_c"])
+    ranks = sorted({int(math.floor(p * (n - 1))) for p in probs} | {int(math.ceil(p * (n - 1))) for p in probs})
+    hit = None
+    for r in ranks:
+        cond = (F.col("cum__c") - F.col("_c") <= r) & (F.lit(r) < F.col("cum__c"))
+        hit = cond if hit is None else hit | cond
+    found = cum.where(hit).select("_v", "_c", "cum__c").collect()  # at most two rows per quantile
+    value_at = {}
+    for r in ranks:
+        for row in found:
+            if row["cum__c"] - row["_c"] <= r < row["cum__c"]:
+                value_at[r] = row["_v"]
+    out = []
+    for p in probs:
+        h = p * (n - 1)
+        lo, hi = int(math.floor(h)), int(math.ceil(h))
+        out.append(value_at[lo] + (h - lo) * (value_at[hi] - value_at[lo]))
+    return out
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

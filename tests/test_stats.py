@@ -86,3 +86,14 @@ def test_ordered_row_number_across_batches_and_ties(spark):
     pdf["r"] = pdf.groupby("g").cumcount() + 1
     merged = got.merge(pdf, on=["g", "n", "v"], suffixes=("", "_want"))
     assert len(merged) == len(rows) and (merged["r"] == merged["r_want"]).all()
+
+
+def test_rank_quantiles_equal_percentile(spark):
+    rng = random.Random(12)
+    rows = [(float(rng.randint(0, 500)) if rng.random() > 0.1 else None, rng.random()) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.0, 0.05, 0.25, 0.5, 0.95, 0.99, 1.0]
+    by_buffer = exact_quantiles(df, ["a", "b"], probs)
+    by_rank = exact_quantiles(df, ["a", "b"], probs, max_distinct=0)
+    for c in ("a", "b"):
+        assert all(abs(x - y) < 1e-9 for x, y in zip(by_buffer[c], by_rank[c]))
