@@ -23,30 +23,45 @@ from tessera.session import checkpoint_dir
 def knn_neighbours(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[str], k: int = 5,
                    grid_dims: int = 3, per_cell: int = 64, extra: Sequence[str] = ()) -> DataFrame:
     """The k nearest reference rows (Euclidean, ties by smaller key) of every
-    query row: (query key, rank, neighbour key, distance, *extra)."""
+    query row: (query key, rank, neighbour key, distance, *extra).
+
+    Cells are cut at quantiles of the reference rows along the first
+    ``grid_dims`` features, so each cell holds about ``per_cell`` rows even
+    when the data are crowded in one region."""
+    from tessera.operators.stats import exact_quantiles
     spark = ref.sparkSession
     checkpoint_dir(spark)
     feats = list(features)
     dims = feats[:grid_dims]
-    bounds = ref.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(dims)],
-                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(dims)],
-                     F.count(F.lit(1)).alias("n")).first()
-    n_ref = bounds["n"] or 0
+    n_ref = ref.count()
     cells_per_dim = max(1, int(math.ceil((max(n_ref, 1) / per_cell) ** (1.0 / len(dims)))))
-    lo = [bounds[f"lo{i}"] or 0.0 for i in range(len(dims))]
-    span = [max((bounds[f"hi{i}"] or 0.0) - lo[i], 1e-12) for i in range(len(dims))]
-    size = [s / cells_per_dim for s in span]
+    probs = [i / cells_per_dim for i in range(1, cells_per_dim)]
+    cuts = exact_quantiles(ref, dims, probs) if probs else {d: [] for d in dims}
+    # interior cut points per dimension (duplicates merged); cell c spans [E[c], E[c+1])
+    inner = {d: sorted({float(v) for v in cuts[d] if v is not None}) for d in dims}
+    n_cells = {d: len(inner[d]) + 1 for d in dims}
+    bounds = {d: [float("-inf")] + inner[d] + [float("inf")] for d in dims}
 
-    def cell_cols(df):
-        return [F.floor((F.col(c) - F.lit(lo[i])) / F.lit(size[i])).cast("int").alias(f"_c{i}")
-                for i, c in enumerate(dims)]
+    def with_cells(df: DataFrame) -> DataFrame:
+        """Cell index per grid dimension: the number of cut points <= value
+        (MLlib's Bucketizer, a binary search in JVM code)."""
+        from pyspark.ml.feature import Bucketizer
+        cut = [i for i, c in enumerate(dims) if inner[c]]  # a dimension without cut points is one cell
+        out = df.select("*", *[F.col(dims[i]).cast("double").alias(f"_g{i}") for i in cut])
+        if cut:
+            out = Bucketizer(splitsArray=[bounds[dims[i]] for i in cut], inputCols=[f"_g{i}" for i in cut],
+                             outputCols=[f"_b{i}" for i in cut], handleInvalid="keep").transform(out)
+        return out.select(*df.columns, *[(F.col(f"_b{i}").cast("int") if i in cut else F.lit(0)).alias(f"_c{i}")
+                                         for i in range(len(dims))])
 
-    r_side = ref.select(F.col(key).alias("_rk"), *[F.col(c).alias(f"_r_{c}") for c in feats],
-                        *[F.col(c) for c in extra], *cell_cols(ref))
-    q_side = qry.select(F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{c}") for c in feats], *cell_cols(qry))
+    r_side = with_cells(ref).select(F.col(key).alias("_rk"), *[F.col(c).alias(f"_r_{c}") for c in feats],
+                                    *[F.col(c) for c in extra], *[f"_c{i}" for i in range(len(dims))])
+    q_side = with_cells(qry).select(F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{c}") for c in feats],
+                                    *[f"_c{i}" for i in range(len(dims))])
     pending = q_side
     results = []
     ring = 1
+    widest = max(n_cells.values())
     while True:
         offsets = list(itertools.product(range(-ring, ring + 1), repeat=len(dims)))
         off_df = spark.createDataFrame(offsets, ", ".join(f"_o{i} int" for i in range(len(dims))))
@@ -62,20 +77,21 @@ def knn_neighbours(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[
         # distance from the query to the edge of the searched block, in grid dimensions
         margin = None
         for i, c in enumerate(dims):
-            low_edge = F.lit(lo[i]) + (F.col(f"_c{i}") - ring) * F.lit(size[i])
-            high_edge = F.lit(lo[i]) + (F.col(f"_c{i}") + ring + 1) * F.lit(size[i])
-            m = F.least(F.col(f"_q_{c}") - low_edge, high_edge - F.col(f"_q_{c}"))
+            edges = F.array(*[F.lit(v) for v in bounds[c]]).cast("array<double>")
+            lo_idx = F.greatest(F.col(f"_c{i}") - ring, F.lit(0)) + 1
+            hi_idx = F.least(F.col(f"_c{i}") + ring + 1, F.lit(n_cells[c])) + 1
+            m = F.least(F.col(f"_q_{c}") - F.element_at(edges, lo_idx), F.element_at(edges, hi_idx) - F.col(f"_q_{c}"))
             margin = m if margin is None else F.least(margin, m)
         w = Window.partitionBy("_qk").orderBy("_d", "_rk")
         top = (cand.select("_qk", "_rk", *extra, F.sqrt(d2).alias("_d"), margin.alias("_margin"))
                .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                .withColumn("_kth", F.max("_d").over(Window.partitionBy("_qk")))
                .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_qk"))))
-        covers_all = all(ring >= cells_per_dim for _ in dims)
+        covers_all = ring >= widest
         if covers_all:
             done = top
         else:
-            done = top.where((F.col("_cnt") >= k) & (F.col("_kth") < F.col("_margin")))
+            done = top.where((F.col("_cnt") >= min(k, n_ref)) & (F.col("_kth") < F.col("_margin")))
         done = done.select(F.col("_qk").alias(key), "rank", F.col("_rk").alias("neighbour"),
                            F.col("_d").alias("distance"), *extra).checkpoint(eager=True)
         results.append(done)
@@ -85,7 +101,7 @@ def knn_neighbours(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[
             .checkpoint(eager=True)
         if pending.isEmpty():
             break
-        ring = min(ring * 2, cells_per_dim)
+        ring = min(ring * 2, widest)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
