@@ -18,7 +18,7 @@ from tessera.functions.columns import elapsed_days, scale_min_max
 from tessera.session import ship_package
 from tessera.operators import likelihood
 from tessera.operators.optimize import minimize_bfgs
-from tessera.operators.stats import clip, exact_quantiles, global_row_number, outlier_fences, quantile_bins
+from tessera.operators.stats import clip, global_row_number, outlier_fences, quantile_bins
 
 LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date",
                 "price", "customer_id", "country"]

@@ -12,9 +12,8 @@ import math
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       OneVsRest, RandomForestClassifier)
+                                       RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
@@ -139,5 +138,3 @@ def timed(fn: Callable):
 def log_uniform(rng, lo: float, hi: float) -> float:
     return math.exp(rng.uniform(math.log(lo), math.log(hi)))
 
-
-__all__ = ["Pipeline", "OneVsRest"]

@@ -11,7 +11,6 @@ measurements are ordinary aggregates and joins over the voxel table.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
