@@ -50,7 +50,8 @@ def binary_train_and_score(spark: SparkSession, data_dir: str, seed: int = 1) ->
     scored = write_table(scored, work_path(spark, "binary_scores"))
     _write_submission(scored, spark, "binary_submission")
     split.unpersist()
-    spark.sparkContext.setJobDescription(f"holdout AUC {holdout_auc}")
+    write_table(spark.createDataFrame([("holdout_auc", float(holdout_auc))], "metric string, value double"),
+                work_path(spark, "binary_holdout_report"))
     return scored
 
 
@@ -407,6 +408,8 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 10
     out = spark.createDataFrame(rows, "study string, trial int, params map<string,string>, value double, "
                                       "duration_s double, state string")
     out = write_table(out, work_path(spark, "search_trials"))
+    best = out.where("state = 'COMPLETE'").orderBy("value", "trial").limit(1)
+    write_table(best, work_path(spark, "search_best_trial"))
     for d in (train, valid, split):
         d.unpersist()
     return out
