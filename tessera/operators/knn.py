@@ -1,111 +1,110 @@
 """Exact k-nearest-neighbour search without comparing all pairs.
 
-Reference rows are hashed into a grid over a few leading features.  Each
-query first looks at its own cell and the cells around it; its answer is
-final once the k-th distance found is smaller than the distance from the
-query to the edge of the searched block, since no row outside can be closer.
-Unresolved queries widen the ring and repeat, so the result is exact while
-the work follows the local density instead of |queries| x |references|.
+Reference rows are grouped into balls around seeded pivot rows.  A first,
+cheap pass searches each query's nearest balls and gives an upper bound on
+its k-th distance; the exact pass then visits only the balls that can hold a
+closer row (pivot distance minus ball radius within the bound) and, inside
+them, only rows that pass the triangle-inequality test on their own pivot
+distance.  The result equals brute force, ties broken by the smaller key,
+while the work follows the local density of the data.  Distances are
+computed with NumPy in Arrow batches; joins and top-k run in Spark.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import ship_package
+
+
+def _pivot_distances(df: DataFrame, cols: Sequence[str], pivots: np.ndarray, keep: Sequence[str],
+                     nearest: int | None = None) -> DataFrame:
+    """Per row: the distance to every pivot (as an array) or, with
+    ``nearest``, the ids of its nearest pivots."""
+    cols, keep = list(cols), list(keep)
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    schema = ", ".join(f"`{c}` {fields[c]}" for c in keep) + ", _pd array<double>"
+
+    def run(batches):
+        for pdf in batches:
+            X = pdf[cols].to_numpy(dtype=float)
+            d = np.sqrt(((X[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+            out = pdf[keep].copy()
+            out["_pd"] = list(d)
+            yield out
+
+    return df.select(*keep, *[c for c in cols if c not in keep]).mapInPandas(run, schema)
 
 
 def knn_neighbours(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[str], k: int = 5,
-                   grid_dims: int = 3, per_cell: int = 64, extra: Sequence[str] = ()) -> DataFrame:
+                   pivots: int | None = None, seed: int = 7, extra: Sequence[str] = ()) -> DataFrame:
     """The k nearest reference rows (Euclidean, ties by smaller key) of every
-    query row: (query key, rank, neighbour key, distance, *extra).
-
-    Cells are cut at quantiles of the reference rows along the first
-    ``grid_dims`` features, so each cell holds about ``per_cell`` rows even
-    when the data are crowded in one region."""
-    from tessera.operators.stats import exact_quantiles
+    query row: (query key, rank, neighbour key, distance, *extra)."""
     spark = ref.sparkSession
-    checkpoint_dir(spark)
+    ship_package(spark)
     feats = list(features)
-    dims = feats[:grid_dims]
     n_ref = ref.count()
-    cells_per_dim = max(1, int(math.ceil((max(n_ref, 1) / per_cell) ** (1.0 / len(dims)))))
-    probs = [i / cells_per_dim for i in range(1, cells_per_dim)]
-    cuts = exact_quantiles(ref, dims, probs) if probs else {d: [] for d in dims}
-    # interior cut points per dimension (duplicates merged); cell c spans [E[c], E[c+1])
-    inner = {d: sorted({float(v) for v in cuts[d] if v is not None}) for d in dims}
-    n_cells = {d: len(inner[d]) + 1 for d in dims}
-    bounds = {d: [float("-inf")] + inner[d] + [float("inf")] for d in dims}
-
-    def with_cells(df: DataFrame) -> DataFrame:
-        """Cell index per grid dimension: the number of cut points <= value
-        (MLlib's Bucketizer, a binary search in JVM code)."""
-        from pyspark.ml.feature import Bucketizer
-        cut = [i for i, c in enumerate(dims) if inner[c]]  # a dimension without cut points is one cell
-        out = df.select("*", *[F.col(dims[i]).cast("double").alias(f"_g{i}") for i in cut])
-        if cut:
-            out = Bucketizer(splitsArray=[bounds[dims[i]] for i in cut], inputCols=[f"_g{i}" for i in cut],
-                             outputCols=[f"_b{i}" for i in cut], handleInvalid="keep").transform(out)
-        return out.select(*df.columns, *[(F.col(f"_b{i}").cast("int") if i in cut else F.lit(0)).alias(f"_c{i}")
-                                         for i in range(len(dims))])
-
-    r_side = with_cells(ref).select(F.col(key).alias("_rk"), *[F.col(c).alias(f"_r_{c}") for c in feats],
-                                    *[F.col(c) for c in extra], *[f"_c{i}" for i in range(len(dims))])
-    q_side = with_cells(qry).select(F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{c}") for c in feats],
-                                    *[f"_c{i}" for i in range(len(dims))])
-    pending = q_side
-    results = []
-    ring = 1
-    widest = max(n_cells.values())
-    while True:
-        offsets = list(itertools.product(range(-ring, ring + 1), repeat=len(dims)))
-        off_df = spark.createDataFrame(offsets, ", ".join(f"_o{i} int" for i in range(len(dims))))
-        probe = pending.crossJoin(F.broadcast(off_df)).select(
-            "*", *[(F.col(f"_c{i}") + F.col(f"_o{i}")).alias(f"_p{i}") for i in range(len(dims))])
-        cand = probe.join(r_side.select("_rk", *[f"_r_{c}" for c in feats], *extra,
-                                        *[F.col(f"_c{i}").alias(f"_p{i}") for i in range(len(dims))]),
-                          [f"_p{i}" for i in range(len(dims))])
-        d2 = None
+    n_piv = pivots or max(1, min(1024, int(math.sqrt(max(n_ref, 1)))))
+    # seeded pivot sample: a bounded number of reference rows on the Spark driver
+    frac = min(1.0, 3.0 * n_piv / max(n_ref, 1))
+    sample = (ref.where(F.rand(seed) < frac).orderBy(F.xxhash64(F.col(key), F.lit(seed))).limit(n_piv)
+              .select(*feats).collect())
+    if not sample:
+        return spark.createDataFrame([], f"{key} long, rank int, neighbour long, distance double")
+    P = np.array([[float(v) for v in row] for row in sample])
+
+    r_cols = [key, *feats, *extra]
+    r_rows = _pivot_distances(ref.select(*r_cols), feats, P, r_cols)
+    refs = (r_rows.withColumn("_pid", F.array_position(F.col("_pd"), F.array_min("_pd")).cast("int") - 1)
+            .withColumn("_dp", F.array_min("_pd")).drop("_pd")
+            .select(F.col(key).alias("_rk"), *[F.col(c).alias(f"_r_{c}") for c in feats], *extra, "_pid", "_dp"))
+    refs = refs.checkpoint(eager=True)
+    radius = refs.groupBy("_pid").agg(F.max("_dp").alias("_rad"))  # one row per pivot
+    rad = np.full(len(P), -np.inf)
+    for r in radius.collect():
+        rad[r["_pid"]] = r["_rad"]
+
+    q_rows = _pivot_distances(qry.select(key, *feats), feats, P, [key, *feats])
+    queries = q_rows.select(F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{c}") for c in feats], "_pd") \
+        .checkpoint(eager=True)
+
+    def dist(prefix_a: str, prefix_b: str):
+        s = None
         for c in feats:
-            diff = F.col(f"_q_{c}") - F.col(f"_r_{c}")
-            d2 = diff * diff if d2 is None else d2 + diff * diff
-        # distance from the query to the edge of the searched block, in grid dimensions
-        margin = None
-        for i, c in enumerate(dims):
-            edges = F.array(*[F.lit(v) for v in bounds[c]]).cast("array<double>")
-            lo_idx = F.greatest(F.col(f"_c{i}") - ring, F.lit(0)) + 1
-            hi_idx = F.least(F.col(f"_c{i}") + ring + 1, F.lit(n_cells[c])) + 1
-            m = F.least(F.col(f"_q_{c}") - F.element_at(edges, lo_idx), F.element_at(edges, hi_idx) - F.col(f"_q_{c}"))
-            margin = m if margin is None else F.least(margin, m)
-        w = Window.partitionBy("_qk").orderBy("_d", "_rk")
-        top = (cand.select("_qk", "_rk", *extra, F.sqrt(d2).alias("_d"), margin.alias("_margin"))
-               .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-               .withColumn("_kth", F.max("_d").over(Window.partitionBy("_qk")))
-               .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_qk"))))
-        covers_all = ring >= widest
-        if covers_all:
-            done = top
-        else:
-            done = top.where((F.col("_cnt") >= min(k, n_ref)) & (F.col("_kth") < F.col("_margin")))
-        done = done.select(F.col("_qk").alias(key), "rank", F.col("_rk").alias("neighbour"),
-                           F.col("_d").alias("distance"), *extra).checkpoint(eager=True)
-        results.append(done)
-        if covers_all:
-            break
-        pending = pending.join(done.select(F.col(key).alias("_qk")).distinct(), "_qk", "left_anti") \
-            .checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        ring = min(ring * 2, widest)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+            d = F.col(f"{prefix_a}{c}") - F.col(f"{prefix_b}{c}")
+            s = d * d if s is None else s + d * d
+        return F.sqrt(s)
+
+    # pass 1: an upper bound from the balls of the nearest pivots that hold at least k rows together
+    probe_n = min(len(P), 3)
+    near = queries.select("_qk", *[f"_q_{c}" for c in feats], F.slice(
+        F.transform(F.array_sort(F.transform("_pd", lambda d, i: F.struct(d.alias("d"), i.alias("i")))),
+                    lambda s: s["i"]), 1, probe_n).alias("_near"))
+    first = (near.select("*", F.explode("_near").alias("_pid")).drop("_near")
+             .join(refs.select("_rk", "_pid", *[f"_r_{c}" for c in feats]), "_pid")
+             .select("_qk", "_rk", dist("_q_", "_r_").alias("_d")))
+    w = Window.partitionBy("_qk").orderBy("_d", "_rk")
+    bound = (first.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+             .groupBy("_qk").agg(F.max("_d").alias("_ub"), F.count(F.lit(1)).alias("_cnt"))
+             .select("_qk", F.when(F.col("_cnt") >= min(k, n_ref), F.col("_ub"))
+                     .otherwise(F.lit(float("inf"))).alias("_ub")))
+    # pass 2: every ball that can hold a row within the bound, and the rows in it that can
+    rad_arr = F.array(*[F.lit(float(v)) for v in rad]).cast("array<double>")
+    qb = queries.join(bound, "_qk", "left").withColumn("_ub", F.coalesce("_ub", F.lit(float("inf"))))
+    balls = qb.select("*", F.posexplode("_pd").alias("_pid", "_dq")) \
+        .where(F.col("_dq") - F.element_at(rad_arr, F.col("_pid") + 1) <= F.col("_ub"))
+    cand = (balls.join(refs, "_pid")
+            .where(F.abs(F.col("_dq") - F.col("_dp")) <= F.col("_ub"))
+            .select("_qk", "_rk", *extra, dist("_q_", "_r_").alias("_d"), "_ub")
+            .where(F.col("_d") <= F.col("_ub")))
+    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select(F.col("_qk").alias(key), F.col("rank").cast("int"), F.col("_rk").alias("neighbour"),
+                      F.col("_d").alias("distance"), *extra)
 
 
 def knn_classify(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[str], label: str,
@@ -123,3 +122,4 @@ def knn_regress(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[str
                 k: int = 5) -> DataFrame:
     nb = knn_neighbours(ref, qry, key, features, k, extra=[target])
     return nb.groupBy(key).agg(F.avg(target).alias("prediction"))
+

@@ -14,7 +14,7 @@ def test_neighbours_match_brute_force(spark):
     pts = [(i, *[round(rng.random(), 1) for _ in range(4)], rng.randint(1, 3)) for i in range(400)]
     df = spark.createDataFrame(pts, "id long, a double, b double, c double, d double, y int")
     ref, qry = df.where("id % 5 <> 0"), df.where("id % 5 = 0")
-    got = knn_neighbours(ref, qry, "id", ["a", "b", "c", "d"], k=5, per_cell=8).collect()
+    got = knn_neighbours(ref, qry, "id", ["a", "b", "c", "d"], k=5, pivots=12).collect()
     got_map = {}
     for r in got:
         got_map.setdefault(r.id, []).append((r.rank, r.neighbour))
