@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import elapsed_days, scale_min_max
-from tessera.session import ship_package
+from tessera.session import checkpoint_dir, ship_package
 from tessera.operators import likelihood
 from tessera.operators.optimize import minimize_bfgs
 from tessera.operators.stats import clip, global_row_number, outlier_fences, quantile_bins
@@ -71,6 +71,9 @@ def rfm_scores(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
                     .select("customer_id",
                             elapsed_days("_last", F.lit(as_of).cast("timestamp_ntz")).alias("recency"),
                             "frequency", "monetary"))
+    # several jobs read the customer table: materialise it once in the shared checkpoint folder
+    checkpoint_dir(lines.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     ranked = global_row_number(per_customer, ["frequency", "customer_id"], "_rank")
     n = ranked.count()
     binned = quantile_bins(ranked, "recency", [5, 4, 3, 2, 1], "recency_score")
@@ -141,6 +144,8 @@ def cltv_historical(lines: DataFrame, profit: float = 0.10) -> DataFrame:
         F.count_distinct("invoice").alias("total_transaction"),
         F.sum("quantity").cast("long").alias("total_unit"),
         F.sum(F.col("quantity") * F.col("price")).alias("total_price"))
+    checkpoint_dir(lines.sparkSession)
+    per = per.checkpoint(eager=True)  # read by the totals, the scaling and the segment jobs
     totals = per.agg(F.count(F.lit(1)).alias("n"),
                      F.count_if(F.col("total_transaction") > 1).alias("repeat")).first()
     n, repeat = totals["n"], totals["repeat"]

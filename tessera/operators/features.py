@@ -269,11 +269,14 @@ def house_features(df: DataFrame, key: str = "id", target: str = "sale_price", r
                    mode_cols: Sequence[str] = ("ms_zoning", "utilities", "mas_vnr_type", "kitchen_qual", "sale_type"),
                    mean_col: str = "lot_frontage", group_keys: Sequence[str] = ("neighborhood",)) -> DataFrame:
     """Fill, rare-encode, clip, one-hot and scale; long (id, feature, value) output."""
-    filled = fill_missing(df, mean_col, group_keys, mode_cols)
+    from tessera.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    # each fit below reads the previous step: materialise the steps once
+    filled = fill_missing(df, mean_col, group_keys, mode_cols).checkpoint(eager=True)
     strings = string_columns(filled)
     rared = rare_encode(filled, strings)
     nums = numeric_columns(rared, exclude=[key, target])
-    clipped = outlier_clip(rared, nums, keep=[key, target] + strings)
+    clipped = outlier_clip(rared, nums, keep=[key, target] + strings).checkpoint(eager=True)
     vocab = fit_vocabulary(clipped, strings)
     inds = one_hot_columns(vocab)
     scaled_cols = distinct_at_least(clipped, nums, 2)
