@@ -219,9 +219,12 @@ def target_numeric_summary(df: DataFrame, columns: Sequence[str], target: str) -
     long = df.select(F.col(target).alias(target), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
     ])).alias("_kv")).select("_kv.column_name", target, "_kv.v")
-    return long.groupBy("column_name", target).agg(
-        F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.median("v").alias("median"))
+    from tessera.operators.stats import grouped_quantile
+    stats = long.groupBy("column_name", target).agg(F.avg("v").alias("mean"), F.min("v").alias("min"),
+                                                    F.max("v").alias("max"))
+    med = grouped_quantile(long, ["column_name", target], "v", 0.5, "median")
+    return stats.join(med, ["column_name", target], "left").select("column_name", target, "mean", "min", "max",
+                                                                  "median")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

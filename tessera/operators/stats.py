@@ -256,3 +256,28 @@ def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     cond = [F.col("_part") == F.col("_opart")] + [F.col(g).eqNullSafe(F.col(f"_og_{g}")) for g in groups]
     return (numbered.join(offsets, cond, "left")
             .select(*df.columns, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("long").alias(out)))
+
+
+def grouped_quantile(df: DataFrame, group_cols: Sequence[str], value_col: str, prob: float = 0.5,
+                     out: str = "quantile") -> DataFrame:
+    """Linearly interpolated quantile of ``value_col`` per group, by rank
+    selection: a (group, value) -> count histogram, running counts within each
+    group over range buckets, and the one or two order statistics around
+    position prob * (n - 1).  No group's values are gathered in one task."""
+    groups = list(group_cols)
+    vals = df.where(F.col(value_col).isNotNull())
+    hist = vals.groupBy(*groups, F.col(value_col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_sums(hist, groups, "_v", ["_c"])
+    sizes = hist.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    pos = F.lit(prob) * (F.col("_n") - 1)
+    lo_r, hi_r = F.floor(pos), F.ceil(pos)
+    before = F.col("cum__c") - F.col("_c")
+    hit = cum.join(sizes, groups).select(
+        *groups, "_v", pos.alias("_pos"),
+        ((before <= lo_r) & (lo_r < F.col("cum__c"))).alias("_is_lo"),
+        ((before <= hi_r) & (hi_r < F.col("cum__c"))).alias("_is_hi"),
+        lo_r.alias("_lo_r")).where(F.col("_is_lo") | F.col("_is_hi"))
+    g = hit.groupBy(*groups).agg(F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_a"),
+                                 F.max(F.when(F.col("_is_hi"), F.col("_v"))).alias("_b"),
+                                 F.first("_pos").alias("_pos"), F.first("_lo_r").alias("_lo_r"))
+    return g.select(*groups, (F.col("_a") + (F.col("_pos") - F.col("_lo_r")) * (F.col("_b") - F.col("_a"))).alias(out))

@@ -34,9 +34,13 @@ def store_pivot_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly(spark, data_dir).groupBy("type").agg(
-        F.median("weekly_sales").alias("median_sales"), F.avg("weekly_sales").alias("mean_sales"),
-        F.count(F.lit(1)).alias("rows"))
+    """Median (by rank selection, so a large type is never gathered in one
+    task), mean and row count per store type."""
+    from tessera.operators.stats import grouped_quantile
+    df = weekly(spark, data_dir)
+    stats = df.groupBy("type").agg(F.avg("weekly_sales").alias("mean_sales"), F.count(F.lit(1)).alias("rows"))
+    med = grouped_quantile(df, ["type"], "weekly_sales", 0.5, "median_sales")
+    return stats.join(med, "type", "left").select("type", "median_sales", "mean_sales", "rows")
 
 
 def store_date_slice(spark: SparkSession, data_dir: str, lo: str = "2010-08", hi: str = "2011-02") -> DataFrame:

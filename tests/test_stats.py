@@ -97,3 +97,13 @@ def test_rank_quantiles_equal_percentile(spark):
     by_rank = exact_quantiles(df, ["a", "b"], probs, max_distinct=0)
     for c in ("a", "b"):
         assert all(abs(x - y) < 1e-9 for x, y in zip(by_buffer[c], by_rank[c]))
+
+
+def test_grouped_quantile_interpolates(spark):
+    from tessera.operators.stats import grouped_quantile
+    rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("b", 5.0), ("b", None), ("c", 2.0), ("c", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    med = {r.g: r.q for r in grouped_quantile(df, ["g"], "v", 0.5, "q").collect()}
+    assert med == {"a": 2.5, "b": 5.0, "c": 2.0}
+    q05 = {r.g: r.q for r in grouped_quantile(df, ["g"], "v", 0.05, "q").collect()}
+    assert abs(q05["a"] - 1.15) < 1e-12
