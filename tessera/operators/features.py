@@ -1,7 +1,7 @@
 """Cleaning and feature preparation with separate fit and apply steps where
 values are learned (fences, frequent levels, vocabularies, min and max).
 
-Fits return small driver-side values (a few numbers or a bounded level list
+Fits return small values to the Spark driver (a few numbers or a bounded level list
 per column); applying them is a single projection over the table.
 """
 
