@@ -174,13 +174,16 @@ def multiclass_auc(df: DataFrame, label: str, probs: str, classes: Sequence[int]
 
 def log_loss(df: DataFrame, label: str, prob_true: Column) -> DataFrame:
     """Mean of -ln p(true class), p clipped to [1e-15, 1 - 1e-15]."""
-    p = F.least(F.greatest(prob_true.cast("double"), F.lit(EPS)), F.lit(1 - EPS))
+    raw = prob_true.cast("double")
+    # greatest/least skip NULL: keep a missing probability missing
+    p = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(EPS)), F.lit(1 - EPS)))
     return df.agg(F.count(F.lit(1)).alias("rows"), (-F.avg(F.log(p))).alias("log_loss"))
 
 
 def binary_log_loss(df: DataFrame, label: str, prob: str) -> DataFrame:
     y = F.col(label).cast("double")
-    p = F.least(F.greatest(F.col(prob).cast("double"), F.lit(EPS)), F.lit(1 - EPS))
+    raw = F.col(prob).cast("double")
+    p = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(EPS)), F.lit(1 - EPS)))
     return df.agg(F.count(F.lit(1)).alias("rows"),
                   (-F.avg(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"))
 

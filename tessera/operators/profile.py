@@ -282,16 +282,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
                        F.col("sxx").alias("syy"), F.col("mn").alias("mn_y"), F.col("mx").alias("mx_y"))
     both = tot.join(other, ["i", "j"])  # k x k rows on each side
     n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
+    vx = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
+    vy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
     defined = (n >= 2) & (F.col("mn") < F.col("mx")) & (F.col("mn_y") < F.col("mx_y"))
     corr = F.when(defined, F.try_divide(cov, F.sqrt(F.greatest(vx, F.lit(0.0)) * F.greatest(vy, F.lit(0.0)))))
     lookup = df.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, name string")
     la = F.broadcast(lookup.select(F.col("pos").alias("i"), F.col("name").alias("col_a")))
     lb = F.broadcast(lookup.select(F.col("pos").alias("j"), F.col("name").alias("col_b")))
     return (both.join(la, "i").join(lb, "j")
-            .select("col_a", "col_b", F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
+            .select("col_a", "col_b",
+                    F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr"),
                     n.cast("long").alias("n")))
 
 
@@ -351,7 +352,8 @@ def numeric_histograms(df: DataFrame, bins: int = 10, cat_length: int = 10,
             raw = F.floor((v - F.lit(lo)) / F.lit(w)).cast("int") + 1
             fixed = (F.when(v < F.lit(lo) + (raw - 1) * F.lit(w), raw - 1)
                      .when(v >= F.lit(lo) + raw * F.lit(w), raw + 1).otherwise(raw))
-            b = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins))
+            # greatest/least skip NULL, so keep NULL values out explicitly
+            b = F.when(v.isNotNull(), F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
         structs.append(F.struct(F.lit(c).alias("column_name"), b.alias("bin")))
     counts = (df.select(F.explode(F.array(*structs)).alias("_b")).select("_b.*")
               .where(F.col("bin").isNotNull()).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))

@@ -315,3 +315,60 @@ MISSING_VS_TARGET_SQL = "\nUNION ALL\n".join(
     f"avg(sale_price) AS target_mean, count(sale_price) AS count FROM house_sales "
     f"WHERE (SELECT count(*) FROM house_sales WHERE {c} IS NULL) > 0 GROUP BY 2"
     for c in HOUSE_COLUMNS if c != "sale_price")
+
+RARE_ENCODE_SQL = "SELECT h.id, {cols} FROM house_sales h {joins}".format(
+    cols=", ".join(f"CASE WHEN c_{c}.cnt < 0.01 * (SELECT count(*) FROM house_sales) THEN 'Rare' ELSE h.{c} END AS {c}"
+                   for c in HOUSE_STRINGS),
+    joins=" ".join(f"LEFT JOIN (SELECT {c} AS v, count(*) AS cnt FROM house_sales GROUP BY {c}) c_{c} "
+                   f"ON h.{c} IS NOT DISTINCT FROM c_{c}.v" for c in HOUSE_STRINGS))
+
+LABEL_ENCODE_BINARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, '{c}' AS column_name, {c} AS value, "
+    f"CAST(CASE WHEN {c} IS NULL THEN 1 WHEN {c} = (SELECT min({c}) FROM house_sales) THEN 0 ELSE 1 END AS INTEGER) "
+    f"AS code FROM house_sales WHERE (SELECT count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) "
+    f"FROM house_sales) = 2" for c in HOUSE_STRINGS)
+
+ONE_HOT_ENCODE_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, '{c}' AS column_name, '{c}_' || lv AS indicator, "
+    f"CAST(coalesce({c} = lv, false) AS INTEGER) AS value "
+    f"FROM house_sales, (SELECT DISTINCT {c} AS lv FROM house_sales WHERE {c} IS NOT NULL)\n"
+    f"UNION ALL SELECT id, '{c}', '{c}_nan', CAST({c} IS NULL AS INTEGER) FROM house_sales"
+    for c in ["neighborhood", "exter_qual", "garage_type"])
+
+BOX_STATS_SQL = """
+WITH long AS (UNPIVOT (SELECT {cols} FROM house_sales) ON COLUMNS(*) INTO NAME column_name VALUE v),
+q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM long GROUP BY column_name),
+w AS (SELECT l.column_name, q1, median, q3, q3 - q1 AS iqr,
+             min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM long l JOIN q USING (column_name) GROUP BY l.column_name, q1, median, q3)
+SELECT w.*, (SELECT count(*) FROM long l WHERE l.column_name = w.column_name
+             AND (l.v < w.lower_whisker OR l.v > w.upper_whisker)) AS outliers
+FROM w
+""".format(cols=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMBERS if c != "id"))
+
+NUMERIC_HISTOGRAMS_SQL = """
+WITH long AS (FROM (SELECT {cols} FROM house_sales) UNPIVOT INCLUDE NULLS (v FOR column_name IN ({names}))),
+kept AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM long GROUP BY column_name
+         HAVING count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) >= 10),
+grid AS (SELECT column_name, lo, hi, (hi - lo) / 10 AS w, k AS bin FROM kept, range(1, 11) r(k)),
+binned AS (SELECT l.column_name,
+             CASE WHEN k.hi = k.lo THEN 1
+                  ELSE 1 + (SELECT count(*) FROM range(1, 10) b(j) WHERE l.v >= k.lo + j * ((k.hi - k.lo) / 10)) END AS bin
+           FROM long l JOIN kept k USING (column_name) WHERE l.v IS NOT NULL)
+SELECT g.column_name, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g.w AS upper,
+       (SELECT count(*) FROM binned b WHERE b.column_name = g.column_name AND b.bin = g.bin) AS count
+FROM grid g
+""".format(cols=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMBERS if c != "id"),
+           names=", ".join(c for c in HOUSE_NUMBERS if c != "id"))
+
+KERNEL_DENSITY_SQL = """
+WITH v AS (SELECT sale_price AS v FROM house_sales WHERE sale_price IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
+p AS (SELECT n, lo, hi, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT k AS grid_index, lo + k * (hi - lo) / 199 AS x, n, h FROM p, range(200) r(k))
+SELECT CAST(grid_index AS INTEGER) AS grid_index, x,
+       sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY grid_index, x, n, h
+"""

@@ -46,6 +46,12 @@ CASES = [
     (housing.target_correlation, housing.TARGET_CORRELATION_SQL),
     (housing.correlation_matrix, housing.CORRELATION_MATRIX_SQL),
     (housing.rare_analysis, housing.RARE_ANALYSIS_SQL),
+    (housing.rare_encode, housing.RARE_ENCODE_SQL),
+    (housing.label_encode_binary, housing.LABEL_ENCODE_BINARY_SQL),
+    (housing.one_hot_encode, housing.ONE_HOT_ENCODE_SQL),
+    (housing.box_stats, housing.BOX_STATS_SQL),
+    (housing.numeric_histograms, housing.NUMERIC_HISTOGRAMS_SQL),
+    (housing.kernel_density, housing.KERNEL_DENSITY_SQL),
     (housing.column_roles, housing.COLUMN_ROLES_SQL),
     (housing.missing_vs_target, housing.MISSING_VS_TARGET_SQL),
     (cover.one_hot_decode, cover.ONE_HOT_DECODE_SQL),
