@@ -28,7 +28,7 @@ def test_category_target_golden(spark):
 
 def test_histogram_ignores_nulls_and_closes_last_bin(spark):
     df = spark.createDataFrame([(float(v),) for v in range(11)] + [(None,)], "v double")
-    got = {r.bin: r.count for r in profile.numeric_histograms(df, bins=5, cat_length=3, excluded=()).collect()}
+    got = {r.bin: r["count"] for r in profile.numeric_histograms(df, bins=5, cat_length=3, excluded=()).collect()}
     assert sum(got.values()) == 11 and got[5] == 3
 
 
