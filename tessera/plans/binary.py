@@ -77,3 +77,26 @@ SELECT id, list_min(xs) AS row_min, list_max(xs) AS row_max,
        CASE WHEN len(xs) >= 2 THEN list_stddev_samp(xs) END AS row_std
 FROM a
 """.format(cols=", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES))
+
+
+def _downcast_sql(column: str, source: str) -> str:
+    width = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "double": 8}
+    if source == "double":
+        target = "'double'"
+    else:
+        target = (f"CASE WHEN min({column}) IS NULL THEN 'bigint' "
+                  f"WHEN min({column}) > -128 AND max({column}) < 127 THEN 'tinyint' "
+                  f"WHEN min({column}) > -32768 AND max({column}) < 32767 THEN 'smallint' "
+                  f"WHEN min({column}) > -2147483648 AND max({column}) < 2147483647 THEN 'int' ELSE 'bigint' END")
+    sizes = " ".join(f"WHEN {target} = '{t}' THEN {w}" for t, w in width.items())
+    return (f"SELECT '{column}' AS column_name, '{source}' AS from_type, {target} AS to_type, "
+            f"CAST(min({column}) AS DOUBLE) AS min, CAST(max({column}) AS DOUBLE) AS max, "
+            f"count(*) * {width[source]} AS bytes_before, count(*) * (CASE {sizes} END) AS bytes_after "
+            f"FROM binary_task")
+
+
+DOWNCAST_PLAN_SQL = "\nUNION ALL\n".join(
+    [_downcast_sql("id", "bigint")]
+    + [_downcast_sql(f"f{i}", "double") for i in range(25)]
+    + [_downcast_sql(f"f{i}", "bigint") for i in range(25, 35)]
+    + [_downcast_sql("target", "double")])

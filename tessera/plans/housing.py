@@ -372,3 +372,13 @@ SELECT CAST(grid_index AS INTEGER) AS grid_index, x,
        sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY grid_index, x, n, h
 """
+
+HIGH_CORRELATED_COLUMNS_SQL = """
+WITH cm AS ({corr}),
+p AS (SELECT * FROM (VALUES {pos}) p(name, pos)),
+j AS (SELECT cm.col_a, cm.col_b, cm.corr, pa.pos AS pa FROM cm JOIN p pa ON cm.col_a = pa.name
+      JOIN p pb ON cm.col_b = pb.name WHERE pa.pos < pb.pos AND abs(cm.corr) > 0.90),
+r AS (SELECT *, row_number() OVER (PARTITION BY col_b ORDER BY abs(corr) DESC, pa) AS rn,
+             max(abs(corr)) OVER (PARTITION BY col_b) AS m FROM j)
+SELECT col_b AS column_name, m AS max_abs_corr, col_a AS partner FROM r WHERE rn = 1
+""".format(corr=CORRELATION_MATRIX_SQL, pos=", ".join(f"('{c}', {i})" for i, c in enumerate(HOUSE_NUMBERS)))

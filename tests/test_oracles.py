@@ -52,6 +52,8 @@ CASES = [
     (housing.box_stats, housing.BOX_STATS_SQL),
     (housing.numeric_histograms, housing.NUMERIC_HISTOGRAMS_SQL),
     (housing.kernel_density, housing.KERNEL_DENSITY_SQL),
+    (housing.high_correlated_columns, housing.HIGH_CORRELATED_COLUMNS_SQL),
+    (binary.downcast_plan, binary.DOWNCAST_PLAN_SQL),
     (housing.column_roles, housing.COLUMN_ROLES_SQL),
     (housing.missing_vs_target, housing.MISSING_VS_TARGET_SQL),
     (cover.one_hot_decode, cover.ONE_HOT_DECODE_SQL),
