@@ -382,3 +382,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY col_b ORDER BY abs(corr) DESC, p
              max(abs(corr)) OVER (PARTITION BY col_b) AS m FROM j)
 SELECT col_b AS column_name, m AS max_abs_corr, col_a AS partner FROM r WHERE rn = 1
 """.format(corr=CORRELATION_MATRIX_SQL, pos=", ".join(f"('{c}', {i})" for i, c in enumerate(HOUSE_NUMBERS)))
+
+# Spark type names of the sales columns, in table order
+HOUSE_TYPES = {"id": "bigint", "ms_sub_class": "int", "lot_frontage": "double", "lot_area": "bigint",
+               "overall_qual": "int", "overall_cond": "int", "year_built": "int", "year_remod_add": "int",
+               "mas_vnr_area": "double", "total_bsmt_sf": "double", "gr_liv_area": "bigint", "full_bath": "int",
+               "bedroom_abv_gr": "int", "garage_yr_blt": "double", "garage_cars": "int", "garage_area": "double",
+               "mo_sold": "int", "yr_sold": "int", "sale_price": "double"}
+
+
+def _profile_sql(position: int, column: str) -> str:
+    kind = HOUSE_TYPES.get(column, "string")
+    head = (f"SELECT {position} AS position, '{column}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
+            f"count(*) - count({column}) AS null_count, count({column}) AS non_null")
+    if kind == "string":
+        stats = ", ".join(f"CAST(NULL AS DOUBLE) AS {n}" for n in
+                          ["mean", "std", "min", "q05", "q25", "q50", "q75", "q95", "q99", "max"])
+    else:
+        v = f"CAST({column} AS DOUBLE)"
+        stats = (f"avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS min, "
+                 + ", ".join(f"quantile_cont({v}, {p}) AS q{n}" for p, n in
+                             [(0.05, "05"), (0.25, "25"), (0.5, "50"), (0.75, "75"), (0.95, "95"), (0.99, "99")])
+                 + f", max({v}) AS max")
+    return f"{head}, {stats} FROM house_sales"
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(i, c) for i, c in enumerate(HOUSE_COLUMNS))

@@ -54,6 +54,7 @@ CASES = [
     (housing.kernel_density, housing.KERNEL_DENSITY_SQL),
     (housing.high_correlated_columns, housing.HIGH_CORRELATED_COLUMNS_SQL),
     (binary.downcast_plan, binary.DOWNCAST_PLAN_SQL),
+    (housing.table_profile, housing.TABLE_PROFILE_SQL),
     (housing.column_roles, housing.COLUMN_ROLES_SQL),
     (housing.missing_vs_target, housing.MISSING_VS_TARGET_SQL),
     (cover.one_hot_decode, cover.ONE_HOT_DECODE_SQL),
