@@ -20,7 +20,9 @@ RETAIL_SCHEMA = ("invoice string, stock_code string, description string, quantit
 
 def line_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RETAIL_SCHEMA).option("pathGlobFilter", glob)
+    # files stamped long ago still count: the default age limit would skip late copies of old files
+    reader = (spark.readStream.schema(RETAIL_SCHEMA).option("pathGlobFilter", glob)
+              .option("maxFileAge", "3650d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
