@@ -20,9 +20,10 @@ RETAIL_SCHEMA = ("invoice string, stock_code string, description string, quantit
 
 def line_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    # files stamped long ago still count: the default age limit would skip late copies of old files
+    # files stamped long ago still count (the default age limit would skip them); the price is a
+    # list of seen files that is never trimmed
     reader = (spark.readStream.schema(RETAIL_SCHEMA).option("pathGlobFilter", glob)
-              .option("maxFileAge", "3650d"))
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

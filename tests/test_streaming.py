@@ -61,3 +61,19 @@ def test_country_daily_restart_equals_batch_aggregate(spark, small_dir):
         F.count("*").alias("lines"), F.count_distinct("invoice").alias("invoices"),
         F.sum(F.col("quantity") * F.col("price")).alias("revenue")).toPandas()
     assert_same_rows(got, want)
+
+
+def test_late_file_with_old_timestamp_still_counts(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="tessera-stream-")
+    source = os.path.join(folder, "source")
+    os.makedirs(source)
+    lines, paths = _split_source(spark, small_dir, folder, parts=2)
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    _publish(paths, source, [0])
+    stream.run_ingest(spark, source, out, ckpt)
+    _publish(paths, source, [1])
+    for name in os.listdir(source):
+        if name.startswith("part1-"):
+            os.utime(os.path.join(source, name), (86_400, 86_400))  # stamped in 1970
+    stream.run_ingest(spark, source, out, ckpt)
+    assert stream.read_ingested(spark, out).count() == lines.count()
