@@ -115,59 +115,32 @@ def clip(c: str | Column, low: float | None, up: float | None) -> Column:
     return F.when(c > F.lit(up), F.lit(up)).when(c < F.lit(low), F.lit(low)).otherwise(c)
 
 
-def _bucket_edges(df: DataFrame, group_cols: Sequence[str], order_col: str, buckets: int) -> DataFrame:
-    """Per group, ``buckets - 1`` cut points of ``order_col`` from exact
-    percentiles of a seeded hash sample of about 2,000 rows per bucket.
-
-    Exact ``percentile`` does not depend on the order in which partial
-    results merge, so the cut points, and with them every row's bucket, are
-    the same each time the plan is evaluated."""
-    n = df.count()
-    keep_one_in = max(1, n // (2000 * buckets))
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    sample = df
-    if keep_one_in > 1:
-        sample = df.where(F.pmod(F.xxhash64(F.col(order_col), *[F.col(g) for g in group_cols], F.lit(17)),
-                                 F.lit(keep_one_in)) == 0)
-    return sample.groupBy(*group_cols).agg(F.percentile(F.col(order_col).cast("double"), probs).alias("_edges"))
-
-
-def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                 prefix: str = "cum_", buckets: int | None = None) -> DataFrame:
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str | Sequence[str], sum_cols: Sequence[str],
+                 prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of ``sum_cols`` within each group in ascending
-    ``order_col``, which must be unique within a group.
+    ``order_col`` (one column or several), which must be unique within a group.
 
-    Each group's order range is cut into buckets at sampled percentiles; a
-    window runs inside every (group, bucket) and the totals of the earlier
-    buckets of the same group are added from a small offsets table.  A
-    huge group is therefore spread over many tasks, and everything stays in
-    JVM code with deterministic bucket assignment.
+    Rows are range-partitioned on (group, order), so a huge group spans many
+    tasks.  A window runs inside every (group, range) and the totals of the
+    group's earlier ranges are added from a small table.  The ranged rows are
+    written first, so that sums and totals see the same ranges.
     """
-    groups = list(group_cols)
-    sums = list(sum_cols)
-    nb = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = _bucket_edges(df, groups, order_col, nb)
-    if groups:
-        with_edges = df.join(edges, groups, "left")
-    else:
-        row = edges.first()
-        cuts = list(row["_edges"]) if row is not None and row["_edges"] is not None else []
-        with_edges = df.withColumn("_edges", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
-    v = F.col(order_col).cast("double")
-    bucketed = with_edges.withColumn(
-        "_b", F.coalesce(F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),
-                                         lambda e: e < v)), F.lit(0))).drop("_edges")
-    w = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.select("*", *[F.sum(F.col(c).cast("double")).over(w).alias(f"_loc_{c}") for c in sums])
-    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(F.col(c).cast("double")).alias(f"_t_{c}") for c in sums])
-    wo = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    from tessera.session import work_path, write_table
+    groups, sums = list(group_cols), list(sum_cols)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = write_table(df.repartitionByRange(n, *groups, *order).withColumn("_b", F.spark_partition_id()),
+                         work_path(df.sparkSession, "ranges"))
+    totals = ranged.groupBy(*groups, "_b").agg(*[F.sum(F.col(c).cast("double")).alias(f"_t_{c}") for c in sums])
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(g).alias(f"_og_{g}") for g in groups], F.col("_b").alias("_ob"),
-                            *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0.0)).alias(f"_o_{c}") for c in sums])
+                            *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0.0)).alias(f"_o_{c}") for c in sums])
+    w = Window.partitionBy(*groups, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(F.col(c).cast("double")).over(w).alias(f"_loc_{c}") for c in sums])
     cond = [F.col("_b") == F.col("_ob")] + [F.col(g).eqNullSafe(F.col(f"_og_{g}")) for g in groups]
-    joined = local.join(offsets, cond, "left")
-    return joined.select(*df.columns,
-                         *[(F.col(f"_loc_{c}") + F.coalesce(F.col(f"_o_{c}"), F.lit(0.0))).alias(f"{prefix}{c}")
-                           for c in sums])
+    return local.join(offsets, cond, "left").select(
+        *df.columns, *[(F.coalesce(F.col(f"_loc_{c}"), F.lit(0.0)) + F.coalesce(F.col(f"_o_{c}"), F.lit(0.0)))
+                       .alias(f"{prefix}{c}") for c in sums])
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str], out: str = "row_number") -> DataFrame:
