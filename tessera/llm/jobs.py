@@ -27,7 +27,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and when a training run of 1.5 passes uses each document, in that order."""
-    return mixing.mix(_documents(spark, data_dir)).orderBy("position", "doc_id")
+    return mixing.mix(_documents(spark, data_dir)).orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
