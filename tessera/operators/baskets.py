@@ -18,23 +18,16 @@ def invoice_baskets(lines: DataFrame, country: str = "France", item_col: str = "
             .agg(F.array_sort(F.collect_set(item_col)).alias("items")))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01,
-                      max_itemsets: float = 1e8) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
     """All item sets whose share of baskets is at least ``min_support``.
 
     FP-Growth runs distributed (parallel FP-Growth, one conditional tree per
     item group).  It is given a hair lower threshold and the exact one is
     applied afterwards, so a set at exactly ``min_support`` is never lost to
-    rounding of ``min_support * n``.
+    rounding of ``min_support * n``.  If a single basket is enough support, every
+    subset of every basket is frequent, so choose one that needs several.
     """
-    stats = baskets.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.pow(F.lit(2.0), F.size("items")) - 1).alias("subsets")).first()
-    n = stats["n"]
-    if n and min_support * n <= 1 and (stats["subsets"] or 0) > max_itemsets:
-        # a single basket is enough support: every subset of every basket is frequent
-        raise ValueError(
-            f"min_support {min_support} is met by a single one of {n} baskets, so all "
-            f"{stats['subsets']:.3g} subsets of the baskets are frequent; raise min_support")
+    n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, size int, support double")
     model = FPGrowth(itemsCol="items", minSupport=max(min_support - 1e-9, 0.0), minConfidence=1.0,

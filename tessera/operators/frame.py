@@ -62,14 +62,14 @@ def pivot_mean(df: DataFrame, index: str, columns: str, values: str, levels: Seq
 
 def pivot_margins(df: DataFrame, index: str, columns: str, values: str, levels: Sequence[str],
                   fill_value: float = 0.0, margin: str = "All") -> DataFrame:
-    """Pivot of means with an ``All`` row and column computed from raw rows.
+    """Pivot of means with an ``All`` row and column computed from all raw rows,
+    those of unlisted levels included.
 
     One ``cube`` aggregation yields cells, row margins, column margins and
     the grand mean; the pivot then only rearranges those few rows.
     """
     lv = list(levels)
-    cubed = (df.where(F.col(columns).isin(lv))
-             .cube(F.col(index).cast("string").alias("_i"), F.col(columns).alias("_c"))
+    cubed = (df.cube(F.col(index).cast("string").alias("_i"), F.col(columns).alias("_c"))
              .agg(F.avg(values).alias("_m"), F.grouping_id().alias("_g")))
     shaped = cubed.select(
         F.when(F.col("_g").bitwiseAND(2) > 0, F.lit(margin)).otherwise(F.col("_i")).alias(index),

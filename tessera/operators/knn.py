@@ -96,7 +96,8 @@ def knn_neighbours(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[
                      .otherwise(F.lit(float("inf"))).alias("_ub")))
     # pass 2: every ball that can hold a row within the bound, and the rows in it that can
     rad_arr = F.array(*[F.lit(float(v)) for v in rad]).cast("array<double>")
-    qb = queries.join(bound, "_qk", "left").withColumn("_ub", F.coalesce("_ub", F.lit(float("inf"))))
+    qb = queries.join(bound, "_qk", "left").withColumn(
+        "_ub", F.coalesce("_ub", F.lit(float("inf"))) * (1 + 1e-9) + 1e-12)  # distances from NumPy and Spark may differ
     balls = qb.select("*", F.posexplode("_pd").alias("_pid", "_dq")) \
         .where(F.col("_dq") - F.element_at(rad_arr, F.col("_pid") + 1) <= F.col("_ub"))
     cand = (balls.join(refs, "_pid")

@@ -103,6 +103,7 @@ def staged_validation_loss(model, valid: DataFrame) -> list[float]:
 def early_stopping(train: DataFrame, valid: DataFrame, label: str, max_rounds: int = 1000, patience: int = 30,
                    step: float = 0.1, depth: int = 3, seed: int = SEED):
     """Boost until the validation loss has not improved for ``patience``
+    rounds, and return the losses, the best round and the model of that many
     rounds.  Trees do not depend on the total round count, so models of
     64, 128, ... rounds are prefixes of one another; the search doubles
     until the stopping round is inside the trained range."""
@@ -119,7 +120,8 @@ def early_stopping(train: DataFrame, valid: DataFrame, label: str, max_rounds: i
                 break
         if stop is not None or rounds >= max_rounds:
             m = (stop + 1) if stop is not None else len(losses)
-            return losses[:m], best + 1, model
+            kept = GBTClassifier(labelCol=label, maxIter=best + 1, stepSize=step, maxDepth=depth, seed=seed)
+            return losses[:m], best + 1, kept.fit(train)
         rounds = min(rounds * 2, max_rounds)
 
 

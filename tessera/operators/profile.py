@@ -71,8 +71,8 @@ def table_profile(df: DataFrame) -> DataFrame:
     return _rows_from_structs(wide, structs)
 
 
-def missing_values_report(df: DataFrame) -> DataFrame:
-    """Columns with NULLs: count, percent (2 decimals, half to even), rank."""
+def missing_values_report(df: DataFrame, every: bool = False) -> DataFrame:
+    """Columns with NULLs (or ``every`` column): count, percent (2 decimals, half to even), rank."""
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
     long = _rows_from_structs(wide, [
@@ -80,7 +80,7 @@ def missing_values_report(df: DataFrame) -> DataFrame:
                  F.col(f"n{i}").alias("n_miss"), F.col("_rows").alias("rows"))
         for i, c in enumerate(df.columns)])
     w = Window.orderBy(F.col("n_miss").desc(), F.col("position"))  # one row per column
-    return (long.where(F.col("n_miss") > 0)
+    return (long.where(F.lit(every) | (F.col("n_miss") > 0))
             .select(F.row_number().over(w).cast("int").alias("rank"), "column_name", "n_miss",
                     F.bround(100.0 * F.col("n_miss") / F.col("rows"), 2).alias("ratio")))
 

@@ -15,58 +15,34 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import bin_by_edges, col_
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    max_distinct: int = 2_000_000) -> dict[str, list]:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Linearly interpolated quantiles (as pandas computes them) of several columns.
 
-    ``percentile`` keeps one buffer entry per distinct value, so it serves
-    columns with at most ``max_distinct`` distinct values, all in one
-    aggregate job.  Columns beyond that are answered from ranks instead: a
-    (value, count) histogram, running counts over range buckets, and a
-    filter for the few order statistics needed, so no task ever holds a
-    whole column.
+    All columns are stacked into one (column, value) -> count histogram; running
+    counts over its ranges point to the few order statistics that the quantiles
+    need.  No task ever holds a whole column, and only those values are collected.
     """
     if not columns:
         return {}
-    sizes = df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)],
-                   *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    small = [c for i, c in enumerate(columns) if sizes[f"d{i}"] <= max_distinct]
-    out: dict[str, list] = {}
-    if small:
-        arr = F.array(*[F.lit(float(p)) for p in probs])
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"q{i}")
-                       for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            out[c] = list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs)
-    for i, c in enumerate(columns):
-        if c not in out:
-            out[c] = _quantiles_by_rank(df, c, probs, sizes[f"n{i}"])
-    return out
-
-
-def _quantiles_by_rank(df: DataFrame, col: str, probs: Sequence[float], n: int) -> list:
-    if not n:
-        return [None] * len(probs)
-    hist = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c")))
-    cum = running_sums(hist, [], "_v", ["_c"])
-    ranks = sorted({int(math.floor(p * (n - 1))) for p in probs} | {int(math.ceil(p * (n - 1))) for p in probs})
-    hit = None
-    for r in ranks:
-        cond = (F.col("cum__c") - F.col("_c") <= r) & (F.lit(r) < F.col("cum__c"))
-        hit = cond if hit is None else hit | cond
-    found = cum.where(hit).select("_v", "_c", "cum__c").collect()  # at most two rows per quantile
-    value_at = {}
-    for r in ranks:
-        for row in found:
-            if row["cum__c"] - row["_c"] <= r < row["cum__c"]:
-                value_at[r] = row["_v"]
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        out.append(value_at[lo] + (h - lo) * (value_at[hi] - value_at[lo]))
-    return out
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)]))
+        .alias("_e")).select("_e.*").where("_v IS NOT NULL")
+    cum = running_sums(stacked.groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_c")), ["_i"], "_v", ["_c"])
+    sizes = {r[0]: int(r[1]) for r in cum.groupBy("_i").agg(F.max("cum__c")).collect()}  # one row per column
+    places = {i: [p * (n - 1) for p in probs] for i, n in sizes.items()}
+    ranks = sorted({(i, f(h)) for i, hs in places.items() for h in hs for f in (math.floor, math.ceil)})
+    if not ranks:
+        return {c: [None] * len(probs) for c in columns}
+    wanted = F.broadcast(df.sparkSession.createDataFrame(ranks, "_i int, _r long"))  # two rows per quantile
+    found = (cum.join(wanted, "_i").where((F.col("cum__c") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("cum__c")))
+             .select("_i", "_r", "_v").collect())
+    value = {(i, r): v for i, r, v in found}
+
+    def at(i: int, h: float) -> float:
+        low, high = value[i, math.floor(h)], value[i, math.ceil(h)]
+        return low + (h - math.floor(h)) * (high - low)
+
+    return {c: [at(i, h) for h in places[i]] if i in places else [None] * len(probs) for i, c in enumerate(columns)}
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -166,12 +142,6 @@ def global_row_number(df: DataFrame, order_by: Sequence[str], out: str = "row_nu
             .drop("_one", "_c_one", "_before"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint only after counting the rows; a larger side is joined by
-    shuffle (AQE may still broadcast it when its runtime size allows)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                        out: str = "row_number") -> DataFrame:
     """1-based position of each row within its group in the order of

@@ -186,27 +186,29 @@ def mask_morphology(valid: DataFrame, threshold: float = 145.0) -> DataFrame:
                                   "closed boolean")
 
 
-def segment(vol: np.ndarray, median_threshold: float = 60.0) -> np.ndarray:
+def segment(vol: np.ndarray, present: np.ndarray, median_threshold: float = 60.0) -> np.ndarray:
+    """Labels of the closed bright mask; an object never runs through an absent plane."""
     med = np.stack([K.median_max_mean(vol[z])[0] for z in range(vol.shape[0])])
-    return K.label_components(K.close(med > median_threshold))
+    return K.label_components(K.close(med > median_threshold) & present[:, None, None])
 
 
 def label_components(valid: DataFrame, median_threshold: float = 60.0) -> DataFrame:
     """Median filter, threshold, closing, then face-connected labels per volume."""
     def fn(vol, _head, present):
-        lab = segment(vol, median_threshold)
+        lab = segment(vol, present, median_threshold)
         frame = _voxel_frame(present, vol.shape, label=lab)
         return frame[frame["label"] > 0].astype({"label": np.int32})
     return map_volumes(valid, fn, "image_id long, t int, z int, y int, x int, label int")
 
 
 def distance_transform(valid: DataFrame, threshold: float = 145.0) -> DataFrame:
-    def fn(vol, head, _present):
+    def fn(vol, head, present):
         m = vol >= threshold
+        outside = present[:, None, None] & ~m
         cols = ["max_distance", "z", "y", "x"]
-        if not m.any() or m.all():
+        if not m.any() or not outside.any():
             return pd.DataFrame({c: pd.Series(dtype="float64" if c == "max_distance" else "int32") for c in cols})
-        d = np.sqrt(K.squared_edt(m, (float(head.dz), float(head.dy), float(head.dx))))
+        d = np.sqrt(K.squared_edt(~outside, (float(head.dz), float(head.dy), float(head.dx))))
         d = np.where(m, d, -1.0)
         flat = int(np.argmax(d))  # first maximum in (z, y, x) order
         z, y, x = np.unravel_index(flat, d.shape)
@@ -345,7 +347,7 @@ def _pair_with_first(valid: DataFrame) -> DataFrame:
 
 def image_error(valid: DataFrame) -> DataFrame:
     pairs = _pair_with_first(valid)
-    diff = F.zip_with("pixels", "p0", lambda a, b: (a - b).cast("double"))
+    diff = F.zip_with("pixels", "p0", lambda a, b: a.cast("double") - b.cast("double"))
     d = pairs.select("image_id", "t", diff.alias("d"))
     per = d.select("image_id", "t", F.size("d").alias("n"),
                    F.aggregate("d", F.lit(0.0), lambda acc, x: acc + x).alias("s"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import recommend
 from tessera.session import work_path, write_table
@@ -26,6 +27,20 @@ def item_based_recommendations(spark, data_dir, seed_title: str = SEED_TITLE, mi
     return recommend.item_based(user_title_ratings(spark, data_dir, min_ratings), seed_title)
 
 
+def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, ratings and mean rating per year of release and genre group."""
+    genres = F.split("genres", "[|]")
+    films = read_table(spark, data_dir, "movies").select(
+        "movie_id", F.regexp_extract("title", r"\(([0-9]{4})\)\s*$", 1).try_cast("int").alias("release_year"),
+        F.when(F.array_contains(genres, "Children"), "Children")
+        .when(F.array_contains(genres, "Documentary"), "Documentary").otherwise("other").alias("genre_group"))
+    given = read_table(spark, data_dir, "ratings").groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    return (films.join(given, "movie_id", "left").groupBy("release_year", "genre_group")
+            .agg(F.count("*").alias("films"), F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"),
+                 F.try_divide(F.sum("stars"), F.sum("n")).alias("mean_rating")))
+
+
 def title_search(spark, data_dir, keyword: str = "Harbor", min_ratings: int = 1000):
     return recommend.title_search(_utr(spark, data_dir, min_ratings), keyword)
 
@@ -82,3 +97,13 @@ s AS (SELECT t.title, c.corr FROM t LEFT JOIN c USING (title))
 SELECT CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, title COLLATE "C") AS INTEGER) AS rank, title, corr
 FROM s ORDER BY corr DESC NULLS LAST, title COLLATE "C" LIMIT 10
 """
+
+RELEASE_YEAR_RATINGS_SQL = """
+WITH f AS (SELECT movie_id, try_cast(regexp_extract(title, '\\(([0-9]{4})\\)\\s*$', 1) AS INT) AS release_year,
+             CASE WHEN list_contains(string_split(genres, '|'), 'Children') THEN 'Children'
+                  WHEN list_contains(string_split(genres, '|'), 'Documentary') THEN 'Documentary'
+                  ELSE 'other' END AS genre_group FROM movies),
+r AS (SELECT movie_id, count(*) AS n, sum(rating) AS stars FROM ratings GROUP BY movie_id)
+SELECT release_year, genre_group, count(*) AS films, coalesce(sum(n), 0) AS ratings, sum(stars) / sum(n) AS mean_rating
+FROM f LEFT JOIN r USING (movie_id) GROUP BY release_year, genre_group
+"""

@@ -86,20 +86,21 @@ def invoice_baskets(spark: SparkSession, data_dir: str, country: str = "France")
     return baskets.invoice_baskets(lines(spark, data_dir), country)
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, country: str = "France",
-                      min_support: float = 0.01) -> DataFrame:
+def common_itemsets(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.1) -> DataFrame:
+    """All product sets on at least a tenth of one country's invoices."""
     return baskets.frequent_itemsets(baskets.invoice_baskets(lines(spark, data_dir), country), min_support)
 
 
-def basket_rules(spark: SparkSession, data_dir: str, country: str = "France",
-                 min_support: float = 0.01) -> DataFrame:
-    sets = frequent_itemsets(spark, data_dir, country, min_support)
-    return baskets.association_rules(sets)
+def common_basket_rules(spark: SparkSession, data_dir: str, country: str = "France",
+                        min_support: float = 0.1) -> DataFrame:
+    """Association rules among the common product sets."""
+    return baskets.association_rules(common_itemsets(spark, data_dir, country, min_support))
 
 
-def rule_recommendations(spark: SparkSession, data_dir: str, country: str = "France",
-                         min_support: float = 0.01, rec_count: int = 1) -> DataFrame:
-    return baskets.recommend_from_rules(basket_rules(spark, data_dir, country, min_support), rec_count)
+def common_rule_recommendations(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.1,
+                                rec_count: int = 1) -> DataFrame:
+    """For every product of a common rule, the products that its best rules lead to."""
+    return baskets.recommend_from_rules(common_basket_rules(spark, data_dir, country, min_support), rec_count)
 
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

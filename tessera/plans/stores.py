@@ -60,6 +60,15 @@ def store_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.extreme_rows(weekly(spark, data_dir).select(*COLUMNS), "weekly_sales")
 
 
+def store_yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weekly sales per store, department and calendar year, beside the year before."""
+    years = (read_table(spark, data_dir, "store_weekly").groupBy("store", "department", F.year("date").alias("year"))
+             .agg(F.avg("weekly_sales").alias("avg_sales")))
+    before = years.select("store", "department", (F.col("year") + 1).alias("year"),
+                          F.col("avg_sales").alias("previous_avg_sales"))
+    return years.join(before, ["store", "department", "year"], "left")
+
+
 def store_axis_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.axis_means(weekly(spark, data_dir), "department", "type", "weekly_sales")
 
@@ -73,6 +82,13 @@ SELECT store, department, arg_min(type, date) AS type, min(date) AS date,
 FROM store_weekly GROUP BY store, department
 """
 
+STORE_YEARLY_SALES_SQL = """
+WITH y AS (SELECT store, department, CAST(year(date) AS INT) AS year, avg(weekly_sales) AS avg_sales
+           FROM store_weekly GROUP BY ALL)
+SELECT y.store, y.department, y.year, y.avg_sales, p.avg_sales AS previous_avg_sales
+FROM y LEFT JOIN y p ON p.store = y.store AND p.department = y.department AND p.year = y.year - 1
+"""
+
 STORE_PIVOT_SQL = """
 SELECT department,
   coalesce(avg(weekly_sales) FILTER (WHERE type = 'A'), 0) AS "A",
@@ -83,8 +99,7 @@ FROM store_weekly GROUP BY department
 
 STORE_PIVOT_MARGINS_SQL = """
 WITH r AS (SELECT CAST(department AS VARCHAR) AS department, type, weekly_sales FROM store_weekly
-           WHERE type IN ('A', 'B', 'C')
-           UNION ALL SELECT 'All', type, weekly_sales FROM store_weekly WHERE type IN ('A', 'B', 'C'))
+           UNION ALL SELECT 'All', type, weekly_sales FROM store_weekly)
 SELECT department,
   coalesce(avg(weekly_sales) FILTER (WHERE type = 'A'), 0) AS "A",
   coalesce(avg(weekly_sales) FILTER (WHERE type = 'B'), 0) AS "B",

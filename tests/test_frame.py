@@ -57,3 +57,10 @@ def test_period_bounds():
     assert frame.period_bounds("2010-08", "2011-02") == (dt.date(2010, 8, 1), dt.date(2011, 3, 1))
     assert frame.period_bounds("2010", "2010-12-31") == (dt.date(2010, 1, 1), dt.date(2011, 1, 1))
     assert frame.period_bounds("2010-12", "2010-12")[1] == dt.date(2011, 1, 1)
+
+
+def test_margins_count_unlisted_levels(spark):
+    from tessera.operators.frame import pivot_margins
+    df = spark.createDataFrame([("x", "A", 1.0), ("x", "D", 9.0), ("y", "D", 4.0)], "k string, t string, v double")
+    got = {r.k: (r.A, r.All) for r in pivot_margins(df, "k", "t", "v", ["A"]).collect()}
+    assert got == {"x": (1.0, 5.0), "y": (0.0, 4.0), "All": (1.0, 14.0 / 3)}

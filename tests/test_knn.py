@@ -30,3 +30,18 @@ def test_majority_vote_smallest_class_on_ties(spark):
     qry = spark.createDataFrame([(10, 0.05, 0)], "id long, a double, y int")
     r = knn_classify(ref, qry, "id", ["a"], "y", k=2).first()
     assert r.prediction == 1
+
+
+def test_neighbours_on_a_line_with_repeated_points(spark):
+    import numpy as np
+    from tessera.operators.knn import knn_neighbours
+    random = np.random.default_rng(3)
+    x = np.outer(random.integers(0, 300, 800) / 7, random.normal(size=10))
+    cols = [f"f{i}" for i in range(10)]
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)],
+                               "id long, " + ", ".join(f"{c} double" for c in cols))
+    got = {}
+    for r in knn_neighbours(df, df.where("id < 200"), "id", cols, 5).collect():
+        got.setdefault(r.id, []).append(r.distance)
+    for i in range(200):
+        assert np.allclose(sorted(got[i]), np.sort(np.linalg.norm(x - x[i], axis=1))[:5])

@@ -31,6 +31,10 @@ CASES = [
     (stores.store_key_lookup, stores.STORE_KEY_LOOKUP_SQL),
     (stores.store_extreme_rows, stores.STORE_EXTREME_ROWS_SQL),
     (stores.store_axis_means, stores.STORE_AXIS_MEANS_SQL),
+    (stores.store_yearly_sales, stores.STORE_YEARLY_SALES_SQL),
+    (movies.release_year_ratings, movies.RELEASE_YEAR_RATINGS_SQL),
+    (studies.trial_table, studies.TRIAL_TABLE_SQL),
+    (studies.brain_volume_box_stats, studies.BRAIN_VOLUME_BOX_STATS_SQL),
     (movies.most_rated_titles, movies.MOST_RATED_TITLES_SQL),
     (studies.best_trial_history, studies.BEST_TRIAL_HISTORY_SQL),
     (studies.learning_curves, studies.LEARNING_CURVES_SQL),

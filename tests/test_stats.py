@@ -93,10 +93,10 @@ def test_rank_quantiles_equal_percentile(spark):
     rows = [(float(rng.randint(0, 500)) if rng.random() > 0.1 else None, rng.random()) for _ in range(5000)]
     df = spark.createDataFrame(rows, "a double, b double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.95, 0.99, 1.0]
-    by_buffer = exact_quantiles(df, ["a", "b"], probs)
-    by_rank = exact_quantiles(df, ["a", "b"], probs, max_distinct=0)
-    for c in ("a", "b"):
-        assert all(abs(x - y) < 1e-9 for x, y in zip(by_buffer[c], by_rank[c]))
+    by_rank = exact_quantiles(df, ["a", "b"], probs)
+    for i, c in enumerate("ab"):
+        want = pd.Series([r[i] for r in rows if r[i] is not None]).quantile(probs)
+        assert all(abs(x - y) < 1e-9 for x, y in zip(want, by_rank[c]))
 
 
 def test_grouped_quantile_interpolates(spark):

@@ -77,3 +77,12 @@ def test_late_file_with_old_timestamp_still_counts(spark, small_dir):
             os.utime(os.path.join(source, name), (86_400, 86_400))  # stamped in 1970
     stream.run_ingest(spark, source, out, ckpt)
     assert stream.read_ingested(spark, out).count() == lines.count()
+
+
+def test_stream_jobs_read_a_file_and_a_folder(spark, small_dir, tmp_path):
+    from tessera.plans import streams
+    lines = spark.read.parquet(f"{small_dir}/retail_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "retail_lines.parquet"))
+    for folder in (small_dir, str(tmp_path)):
+        assert streams.retail_stream_ingest(spark, folder).count() == lines.count()
+        assert streams.retail_stream_country_daily(spark, folder).count() > 0

@@ -90,3 +90,17 @@ def test_slice_jobs_on_tables(spark, small_dir):
     good, bad = vx.valid_slices(spark.read.parquet(f"{small_dir}/image_slices.parquet"),
                                 spark.read.parquet(f"{small_dir}/images.parquet"))
     assert good.count() + bad.count() > 0
+
+
+def _with_a_gap(spark, planes, nz):
+    rows = [(1, 0, z, nz, 4, 4, 1.0, 1.0, 1.0, [200] * 16) for z in planes]
+    return spark.createDataFrame(rows, "image_id long, t int, z int, nz int, ny int, nx int, dz double, dy double, "
+                                       "dx double, pixels array<smallint>")
+
+
+def test_absent_planes_separate_objects_and_are_no_background(spark):
+    from tessera.operators.voxels import distance_transform, label_components
+    volume = _with_a_gap(spark, [0, 1, 2, 4, 5, 6], 7)
+    assert distance_transform(volume).count() == 0
+    labels = {r.z: r.label for r in label_components(volume).collect()}
+    assert {labels[z] for z in labels if z < 3}.isdisjoint({labels[z] for z in labels if z > 3})
