@@ -34,12 +34,12 @@ def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` rows of each language, or all if there are fewer."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) * F.col("n")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) * F.col("n")
     return labelled.join(counts, "lang").where(draw < per_language * 1_000_000).select("lang", "text")
 
 
 def train(docs: DataFrame, per_language: int = 400, least: int = 2) -> dict[str, dict[bytes, int]]:
-    """Counts of bytes in their contexts by language, from rows of (lang, text).
+    """Counts of bytes in their contexts by language, from rows of (doc_id, lang, text).
 
     Fitted on about ``per_language`` whole texts of each language; windows seen
     fewer than ``least`` times are dropped.

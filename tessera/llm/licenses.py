@@ -116,7 +116,7 @@ class Classifier:
 def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int = 300) -> Classifier:
     """Fit on ``copies`` altered copies of each notice and about ``negatives`` documents' first lines of words.
 
-    The documents are drawn by a hash of their text.  Probabilities are
+    The documents are drawn by a hash of their id.  Probabilities are
     calibrated by one temperature on copies that the fit didn't see.
     """
     random = np.random.default_rng(0)
@@ -124,7 +124,7 @@ def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int =
     notices = [(f, _words(_prepared(t))) for f in families for t in NOTICES[f]]
     grams = {g: i for i, g in enumerate(sorted(set().union(*(_grams(w) for _, w in notices))))}
     n = max(1, docs.count())
-    draw = F.pmod(F.xxhash64("text", F.lit("lines")), F.lit(1_000_000)) * n
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("lines")), F.lit(1_000_000)) * n
     some = docs.where("text IS NOT NULL").where(draw < negatives * 1_000_000)
     plain = [_words(_prepared(r[0])) for r in some.select(F.element_at(F.split("text", "\n"), 1)).collect()]
     plain = [w for w in plain if len(_grams(w) & grams.keys()) < 3] or [[b"text"]]
