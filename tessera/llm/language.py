@@ -31,11 +31,14 @@ def _windows(word: bytes) -> list[bytes]:
 
 
 def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, or all if there are fewer."""
+    """About ``per_language`` rows of each language, or all if there are fewer.
+
+    The texts stay where they are: only the counts, one row per language, are sent round.
+    """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) * F.col("n")
-    return labelled.join(counts, "lang").where(draw < per_language * 1_000_000).select("lang", "text")
+    return labelled.join(F.broadcast(counts), "lang").where(draw < per_language * 1_000_000).select("lang", "text")
 
 
 def train(docs: DataFrame, per_language: int = 400, least: int = 2) -> dict[str, dict[bytes, int]]:
