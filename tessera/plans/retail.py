@@ -86,19 +86,20 @@ def invoice_baskets(spark: SparkSession, data_dir: str, country: str = "France")
     return baskets.invoice_baskets(lines(spark, data_dir), country)
 
 
-def common_itemsets(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.1) -> DataFrame:
-    """All product sets on at least a tenth of one country's invoices."""
+def common_itemsets(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
+                    min_support: float = 0.011) -> DataFrame:
+    """All product sets on at least 1.1 % of the invoices of the country with most of them."""
     return baskets.frequent_itemsets(baskets.invoice_baskets(lines(spark, data_dir), country), min_support)
 
 
-def common_basket_rules(spark: SparkSession, data_dir: str, country: str = "France",
-                        min_support: float = 0.1) -> DataFrame:
+def common_basket_rules(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
+                        min_support: float = 0.011) -> DataFrame:
     """Association rules among the common product sets."""
     return baskets.association_rules(common_itemsets(spark, data_dir, country, min_support))
 
 
-def common_rule_recommendations(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.1,
-                                rec_count: int = 1) -> DataFrame:
+def common_rule_recommendations(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
+                                min_support: float = 0.011, rec_count: int = 1) -> DataFrame:
     """For every product of a common rule, the products that its best rules lead to."""
     return baskets.recommend_from_rules(common_basket_rules(spark, data_dir, country, min_support), rec_count)
 
