@@ -273,7 +273,15 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> DataFrame:
         "p double, q double, gamma double, objective double")
 
 
-HYP2F1_TERMS = 300
+def _series_length(z: Column, a: float) -> Column:
+    """Terms after which those of the purchase series add up to less than 1e-17.
+
+    From term n on they shrink at least like ``z ** n * n ** (a - 2)``.
+    """
+    shrink, growth = -F.log(z), max(a - 2.0, 0.0)
+    needed = F.lit(40.0) - F.log(F.lit(1.0) - z)
+    reach = (needed + growth) / shrink + 10
+    return F.ceil((needed + 2 * growth * F.log(reach)) / shrink).cast("int") + 1
 
 
 def expected_purchases_expr(t: float, r: float, alpha: float, a: float, b: float,
@@ -282,7 +290,8 @@ def expected_purchases_expr(t: float, r: float, alpha: float, a: float, b: float
 
     The Gauss series is taken after Euler's transformation,
     2F1(A, B; C; z) = (1 - z)^(C - A - B) 2F1(C - A, C - B; C; z), whose
-    terms shrink fast even for very large frequencies; z < 1 always.
+    terms shrink fast even for very large frequencies; z < 1 always.  Each
+    customer's series is summed until the rest is below double precision.
     """
     if t == 0:
         return F.lit(0.0)
@@ -291,7 +300,7 @@ def expected_purchases_expr(t: float, r: float, alpha: float, a: float, b: float
     z = F.lit(t) / (F.lit(alpha + t) + T)
     ca, cb = C - A, C - B
     series = F.aggregate(
-        F.sequence(F.lit(0), F.lit(HYP2F1_TERMS - 1)),
+        F.sequence(F.lit(0), _series_length(z, a)),
         F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total")),
         lambda acc, n: F.struct(
             (acc["term"] * (ca + n) * (cb + n) / ((C + n) * (n + 1)) * z).alias("term"),
@@ -347,6 +356,16 @@ def cltv_predictive(summary: DataFrame, months: int = 3, bgnbd: dict | None = No
     return quantile_bins(out, "scaled_clv", ["D", "C", "B", "A"], "segment")
 
 
+def customer_values(segments: DataFrame, historical: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Segment, historical value and predicted value of every customer in any of the three tables.
+
+    Columns from a table that doesn't hold the customer are NULL."""
+    rfm = segments.select("customer_id", "recency", "frequency", "monetary", "rfm_segment")
+    past = historical.select("customer_id", "total_price", "cltv", F.col("segment").alias("cltv_segment"))
+    future = predicted.select("customer_id", "expected_purc_1_month", "clv", F.col("segment").alias("clv_segment"))
+    return rfm.join(past, "customer_id", "full").join(future, "customer_id", "full")
+
+
 def approx_customers_by_country(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per country (fixed-size
     sketches merged map-side; relative standard deviation ``rsd``)."""

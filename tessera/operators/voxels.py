@@ -301,6 +301,31 @@ def region_variance(voxels: DataFrame, labels: DataFrame) -> DataFrame:
     return all_scope.select(*cols).unionByName(labelled.select(*cols)).unionByName(per_label.select(*cols))
 
 
+def measure_objects(voxels: DataFrame, labels: DataFrame, images: DataFrame, levels: int = 256) -> DataFrame:
+    """Size, volume, intensity centroid and histogram per label, and with label NULL of all labelled voxels.
+
+    Voxels are counted per label and intensity first, so what follows handles
+    at most one row per intensity that occurs.  ``histogram`` counts the whole
+    intensities below ``levels``; the centroid is NULL where intensities add up to 0."""
+    group = ["image_id", "t", "label"]
+    per_level = (voxels.join(labels.select(*KEY, "label"), KEY).groupBy(*group, "v")
+                 .agg(F.count(F.lit(1)).alias("n"), *[F.sum(a).alias(a) for a in "zyx"]))
+    together = (per_level.groupBy("image_id", "t", "v").agg(*[F.sum(c).alias(c) for c in ["n", "z", "y", "x"]])
+                .withColumn("label", F.lit(None).cast("int")))
+    level = F.col("v").cast("int")
+    counted = F.when((F.col("v") == level) & level.between(0, levels - 1), F.struct(level.alias("level"), "n"))
+    mass = F.sum(F.col("v") * F.col("n"))
+    sizes = per_level.unionByName(together).groupBy(*group).agg(
+        F.sum("n").alias("voxels"),
+        *[F.when(mass != 0, F.sum(F.col("v") * F.col(a)) / mass).alias(f"c{a}") for a in "zyx"],
+        F.map_from_entries(F.collect_list(counted)).alias("_counts"))
+    histogram = F.transform(F.sequence(F.lit(0), F.lit(levels - 1)),
+                            lambda i: F.coalesce(F.try_element_at("_counts", i), F.lit(0).cast("long")))
+    return sizes.join(images.select("image_id", *SPACING), "image_id").select(
+        *group, "voxels", (F.col("voxels") * F.col("dz") * F.col("dy") * F.col("dx")).alias("volume"),
+        "cz", "cy", "cx", histogram.alias("histogram"))
+
+
 def central_object(labels: DataFrame, images: DataFrame) -> DataFrame:
     seeds = images.select("image_id", (F.col("nz") / 2).cast("int").alias("z"), (F.col("ny") / 2).cast("int").alias("y"),
                           (F.col("nx") / 2).cast("int").alias("x"))

@@ -92,6 +92,11 @@ def object_bounding_boxes(spark, data_dir):
     return boxes
 
 
+def object_measurements(spark, data_dir):
+    """Size, volume, centroid and intensity histogram of every object and of all objects of a volume together."""
+    return vx.measure_objects(voxels(spark, data_dir), _labels(spark, data_dir), images(spark, data_dir))
+
+
 def region_variance(spark, data_dir):
     return vx.region_variance(voxels(spark, data_dir), _labels(spark, data_dir))
 

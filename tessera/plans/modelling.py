@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,6 +216,26 @@ def regressor_leaderboard(spark: SparkSession, data_dir: str, seed: int = 12345)
                                  "rank int, name string, rmse_train double, rmse_test double")
 
 
+def house_price_scoring(spark: SparkSession, data_dir: str, seed: int = 12345, shrink: float = 0.1) -> DataFrame:
+    """Predicted prices of held-back sales (part 'test') and of houses without a price (part 'score').
+
+    A ridge regression is fitted to four fifths of the sales for the first and
+    to all of them for the second.  Its penalty is ``shrink`` in units of the
+    prices' standard deviation.  The predictions are written as a table."""
+    wide, _names = _house_wide(spark, data_dir)
+    wide = write_table(wide.select("id", "sale_price", "features"), work_path(spark, "house_vectors"))
+    split = frame.holdout_split(wide.where("sale_price IS NOT NULL"), "id", [0.8, 0.2], ["train", "test"], seed)
+
+    def predict(sales: DataFrame, rows: DataFrame, part: str) -> DataFrame:
+        spread = sales.agg(F.stddev("sale_price")).first()[0] or 0.0
+        model = LinearRegression(labelCol="sale_price", regParam=shrink * spread).fit(sales)
+        return model.transform(rows).select("id", F.lit(part).alias("part"), "sale_price", "prediction")
+
+    tested = predict(split.where("split = 'train'"), split.where("split = 'test'"), "test")
+    scored = predict(split, wide.where("sale_price IS NULL"), "score")
+    return write_table(tested.unionByName(scored), work_path(spark, "house_prices"))
+
+
 def _cover_prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     prep = cover_plan.prepared(spark, data_dir)
     feats = [c for c in prep.columns if c not in ("id", "cover_type")]

@@ -74,6 +74,13 @@ def cltv_predictive(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, work_path(spark, "cltv_predictive"))
 
 
+def customer_value_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segment, historical value and predicted value of every customer side by side, written as a table."""
+    out = customers.customer_values(rfm_segments(spark, data_dir), cltv_historical(spark, data_dir),
+                                    cltv_predictive(spark, data_dir))
+    return write_table(out, work_path(spark, "customer_values"))
+
+
 def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.approx_customers_by_country(read_table(spark, data_dir, "retail_lines"))
 

@@ -94,6 +94,27 @@ def test_expected_purchases_match_direct_series(spark):
         assert 0 <= got[i].expected_purc_1_week <= got[i].expected_purc_1_month
 
 
+def test_expected_purchases_of_long_horizons_converge(spark):
+    """New customers and a horizon far beyond their age make the series slow."""
+    df = spark.createDataFrame([(0.1, 0.2, 2), (3.0, 9.0, 40)], "tx double, T double, x long")
+    for a in (0.5, 3.5):
+        got = df.select("tx", "T", "x", customers.expected_purchases_expr(
+            52.0, 2.0, 0.5, a, 3.0, F.col("x"), F.col("tx"), F.col("T")).alias("e")).collect()
+        for r in got:
+            want = _expected(52.0, 2.0, 0.5, a, 3.0, r.x, r.tx, r.T)
+            assert math.isclose(r.e, want, rel_tol=1e-7)
+
+
+def test_customer_value_table_keeps_every_customer_once(spark, mid_dir):
+    from tessera.plans import retail
+    got = retail.customer_value_table(spark, mid_dir).toPandas()
+    assert got["customer_id"].is_unique
+    for job, column in ((retail.rfm_segments, "rfm_segment"), (retail.cltv_historical, "total_price"),
+                        (retail.lifetime_summary, "clv_segment")):
+        ids = {r[0] for r in job(spark, mid_dir).select("customer_id").collect()}
+        assert ids == set(got.loc[got[column].notna(), "customer_id"]) and ids
+
+
 def test_rfm_scores_skip_cancellations(spark):
     import datetime as dt
     lines = spark.createDataFrame([

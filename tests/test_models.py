@@ -1,4 +1,4 @@
-"""Boosting keeps the model of its best round."""
+"""Boosting keeps the model of its best round; house prices are predicted from their features."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.feature import VectorAssembler
 
 from tessera.operators.models import early_stopping
+from tessera.plans.modelling import house_price_scoring
 
 
 def test_early_stopping_returns_the_best_round(spark):
@@ -16,3 +17,16 @@ def test_early_stopping_returns_the_best_round(spark):
         spark.createDataFrame(rows, "a double, b double, label double"))
     losses, best, model = early_stopping(df.limit(200), df.limit(200), "label", max_rounds=6, patience=2)
     assert model.getNumTrees == best == int(np.argmin(losses)) + 1
+
+
+def test_house_prices_are_predicted_better_than_by_their_mean(spark, mid_dir):
+    houses = spark.read.parquet(f"{mid_dir}/house_sales.parquet").select("id", "sale_price").toPandas()
+    got = house_price_scoring(spark, mid_dir).toPandas()
+    tested, scored = got[got["part"] == "test"], got[got["part"] == "score"]
+    priced = houses[houses["sale_price"].notna()]
+    assert sorted(scored["id"]) == sorted(houses.loc[houses["sale_price"].isna(), "id"])
+    assert scored["sale_price"].isna().all() and np.isfinite(got["prediction"]).all()
+    assert abs(len(tested) - 0.2 * len(priced)) <= 4 * np.sqrt(0.16 * len(priced)) + 1
+    mean = priced.loc[~priced["id"].isin(tested["id"]), "sale_price"].mean()
+    error = np.sqrt(((tested["prediction"] - tested["sale_price"]) ** 2).mean())
+    assert error < 0.7 * np.sqrt(((mean - tested["sale_price"]) ** 2).mean())

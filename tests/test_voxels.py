@@ -104,3 +104,19 @@ def test_absent_planes_separate_objects_and_are_no_background(spark):
     assert distance_transform(volume).count() == 0
     labels = {r.z: r.label for r in label_components(volume).collect()}
     assert {labels[z] for z in labels if z < 3}.isdisjoint({labels[z] for z in labels if z > 3})
+
+
+def test_objects_are_measured_alone_and_together(spark):
+    rows = [(1, 0, 0, 0, 0, 2.0, 1), (1, 0, 0, 0, 1, 6.0, 1), (1, 0, 1, 3, 3, 2.0, 2), (1, 0, 1, 3, 4, 300.0, 2),
+            (2, 0, 0, 0, 0, 0.0, 1), (1, 0, 2, 0, 0, 9.0, None)]
+    table = spark.createDataFrame(rows, "image_id long, t int, z int, y int, x int, v double, label int")
+    images = spark.createDataFrame([(1, 2.0, 1.0, 0.5), (2, 1.0, 1.0, 1.0)],
+                                   "image_id long, dz double, dy double, dx double")
+    got = {(r.image_id, r.label): r for r in
+           vx.measure_objects(table.drop("label"), table.where("label IS NOT NULL"), images).collect()}
+    assert set(got) == {(1, 1), (1, 2), (1, None), (2, 1), (2, None)}
+    one, both = got[1, 1], got[1, None]
+    assert (one.voxels, one.volume, one.cz, one.cy, one.cx) == (2, 2.0, 0.0, 0.0, 0.75)
+    assert (both.voxels, both.volume) == (4, 4.0) and math.isclose(both.cz, 302 / 310)
+    assert len(both.histogram) == 256 and sum(both.histogram) == 3 and both.histogram[2] == 2
+    assert got[2, 1].cz is None and got[2, 1].histogram[0] == 1
