@@ -1,5 +1,5 @@
 """Cleaning and feature preparation with separate fit and apply steps where
-values are learned (fences, frequent levels, vocabularies, min and max).
+values are learned (fences, frequent levels, min and max).
 
 Fits return small values to the Spark driver (a few numbers or a bounded level list
 per column); applying them is a single projection over the table.
@@ -18,8 +18,6 @@ from tessera.operators.frame import _stack_columns
 from tessera.operators.profile import numeric_columns, string_columns
 from tessera.operators.stats import clip, outlier_fences
 
-MAX_LEVELS = 100_000
-
 
 def outlier_clip(df: DataFrame, columns: Sequence[str], q1: float = 0.05, q3: float = 0.95,
                  keep: Sequence[str] = ()) -> DataFrame:
@@ -82,42 +80,19 @@ def label_encode_binary(df: DataFrame, key: str, columns: Sequence[str]) -> Data
         "id", "_e.column_name", "_e.value", F.col("_e.code").cast("int").alias("code"))
 
 
-def fit_vocabulary(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Sorted distinct non-NULL levels per column, failing above ``max_levels``.
-
-    Levels are counted first, so an unbounded column fails before any list
-    of its levels is built."""
-    levels = (_stack_columns(df, columns).where(F.col("value").isNotNull())
-              .select("column_name", "value").distinct())
-    too_many = levels.groupBy("column_name").count().where(F.col("count") > max_levels).collect()
-    if too_many:
-        raise ValueError(f"columns with more than {max_levels} levels: "
-                         f"{[(r['column_name'], r['count']) for r in too_many]}")
-    vocab = {c: [] for c in columns}
-    for r in levels.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("levels")).collect():
-        vocab[r["column_name"]] = list(r["levels"])
-    return vocab
-
-
-def one_hot_columns(vocab: dict[str, list], nan_indicator: bool = True, drop_first: bool = False) -> list[tuple[str, str, Column]]:
-    """(column, indicator name, 0/1 expression) for every level of every column."""
-    out = []
-    for c, levels in vocab.items():
-        lv = levels[1:] if drop_first else levels
-        for level in lv:
-            out.append((c, f"{c}_{level}", F.coalesce((F.col(c) == F.lit(level)).cast("int"), F.lit(0))))
-        if nan_indicator:
-            out.append((c, f"{c}_nan", F.col(c).isNull().cast("int")))
-    return out
-
-
 def one_hot_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Indicators '<column>_<level>' plus '<column>_nan', one row per row and indicator."""
-    vocab = fit_vocabulary(df, columns)
-    inds = one_hot_columns(vocab)
-    return df.select(F.col(key).alias("id"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(name).alias("indicator"), expr.alias("value"))
-        for c, name, expr in inds])).alias("_e")).select("id", "_e.column_name", "_e.indicator", "_e.value")
+    """Indicators '<column>_<level>' plus '<column>_nan', one row per row and indicator.
+
+    The levels stay a table that the rows are joined with, so a column may
+    have any number of them."""
+    names = F.explode(F.array(*[F.lit(c) for c in columns]))
+    levels = (_stack_columns(df, columns).select("column_name", F.col("value").alias("level"))
+              .union(df.select(names, F.lit(None).cast("string"))).distinct())
+    rows = df.select(F.col(key).alias("id"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("own")) for c in columns])).alias("_e"))
+    return rows.select("id", "_e.*").join(levels, "column_name").select(
+        "id", "column_name", F.concat_ws("_", "column_name", F.coalesce("level", F.lit("nan"))).alias("indicator"),
+        F.col("own").eqNullSafe(F.col("level")).cast("int").alias("value"))
 
 
 def one_hot_decode(df: DataFrame, key: str, columns: Sequence[str], sep: str = "_") -> DataFrame:
@@ -277,16 +252,13 @@ def house_features(df: DataFrame, key: str = "id", target: str = "sale_price", r
     rared = rare_encode(filled, strings)
     nums = numeric_columns(rared, exclude=[key, target])
     clipped = outlier_clip(rared, nums, keep=[key, target] + strings).checkpoint(eager=True)
-    vocab = fit_vocabulary(clipped, strings)
-    inds = one_hot_columns(vocab)
+    indicators = one_hot_long(clipped, key, strings)
     scaled_cols = distinct_at_least(clipped, nums, 2)
     scaled = min_max_scale(clipped, scaled_cols, keep=[key, target] + strings + [c for c in nums if c not in scaled_cols])
-    feats = ([(c, F.col(c).cast("double")) for c in nums]
-             + [(name, expr.cast("double")) for _c, name, expr in inds]
-             + [(target, F.col(target).cast("double"))])
-    return scaled.select(F.col(key).alias("id"), F.explode(F.array(*[
-        F.struct(F.lit(name).alias("feature"), expr.alias("value")) for name, expr in feats])).alias("_f")).select(
-        "id", "_f.feature", "_f.value")
+    numbers = scaled.select(F.col(key).alias("id"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in [*nums, target]])).alias("_f"))
+    return numbers.select("id", "_f.feature", "_f.value").union(
+        indicators.select("id", "indicator", F.col("value").cast("double")))
 
 
 def is_integer_type(dt: T.DataType) -> bool:

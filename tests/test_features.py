@@ -22,6 +22,26 @@ def test_one_hot_has_nan_indicator(spark):
     assert all(sum(r.value for r in got if r.id == i) == 1 for i in (1, 2))
 
 
+def test_one_hot_over_several_columns_with_nulls(spark):
+    df = spark.createDataFrame([(1, "b", None), (2, None, "x"), (2, None, "x")], "id long, c string, d string")
+    got = sorted((r.id, r.indicator, r.value) for r in features.one_hot_long(df, "id", ["c", "d"]).collect())
+    first = [(1, "c_b", 1), (1, "c_nan", 0), (1, "d_nan", 1), (1, "d_x", 0)]
+    second = [(2, "c_b", 0), (2, "c_nan", 1), (2, "d_nan", 0), (2, "d_x", 1)]
+    assert got == sorted(first + 2 * second)
+
+
+def test_house_features_hold_every_level_and_scaled_numbers(spark, small_dir):
+    houses = spark.read.parquet(f"{small_dir}/house_sales.parquet")
+    got = features.house_features(houses).checkpoint()
+    n = houses.count()
+    per_feature = got.groupBy("feature").agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    for r in per_feature.where("feature <> 'sale_price'").collect():
+        assert r.n == n, r.feature
+        assert r.lo is None or 0 <= r.lo <= r.hi <= 1 or r.lo == r.hi, r.feature
+    zones = got.where("feature LIKE 'ms_zoning_%'").groupBy("id").agg(F.sum("value").alias("set"))
+    assert zones.where("set <> 1").isEmpty()
+
+
 def test_one_hot_decode_round_trip_and_all_zero(spark):
     df = spark.createDataFrame([(1, 1, 0, 0, 1), (2, 0, 1, 0, 0), (3, 0, 0, 0, 0)],
                                "id long, a_A_1 int, a_A_2 int, b_B_1 int, b_B_2 int")
