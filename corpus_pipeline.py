@@ -26,10 +26,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.similar_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that share an id count as one document, of which one row stays."""
+    groups = write_table(jaccard_join.similar_groups(docs), work_path(spark, "groups"))
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    single = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each reads what the one before wrote."""
+    """Apply all stages to the documents of ``sf_dir``; each reads what the one before wrote.
+
+    Documents without an id can't be told apart and are left out.  Other columns
+    may have any names; all stages but the last hand them on."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = write_table(stage(spark, docs, sf_dir), work_path(spark, "stage"))

@@ -35,7 +35,7 @@ def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
 
     The texts stay where they are: only the counts, one row per language, are sent round.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) * F.col("n")
     return labelled.join(F.broadcast(counts), "lang").where(draw < per_language * 1_000_000).select("lang", "text")

@@ -96,9 +96,11 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Returns the columns of ``docs``.  ``doc_id`` must be unique.  Where a use
     takes only a part of the words, the text ends after them.
     """
-    uses = plan.select(F.col("doc_id").alias("of"), "size", F.explode("passes").alias("use"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(F.col("use.words") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("use.words").cast("int")), ""))
-    return (docs.join(uses, F.col("doc_id") == F.col("of")).withColumn("text", text)
-            .orderBy("use.moment", "doc_id").select(*docs.columns))
+    uses = plan.select("doc_id", "size", F.explode("passes").alias("use")).alias("plan")
+    docs = docs.alias("docs")
+    taken = F.col("plan.use.words")
+    words = F.regexp_extract_all("docs.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    text = F.when(taken == F.col("plan.size"), F.col("docs.text")).otherwise(
+        F.array_join(F.slice(words, F.lit(1), taken.cast("int")), ""))
+    return (docs.join(uses, F.col("docs.doc_id") == F.col("plan.doc_id")).orderBy("plan.use.moment", "plan.doc_id")
+            .select(*[text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]))
