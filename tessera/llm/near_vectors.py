@@ -1,7 +1,7 @@
 """Groups of near-duplicate vectors by inverted lists and product quantisation.
 
 Vectors are filed under their nearest coarse centre; what remains is coded by
-subspace.  Every vector looks into the lists of several near centres, estimates
+subspace.  Every vector looks into all lists that can hold a near one, estimates
 distances from tables of code distances, and only pairs that the estimate leaves
 possible are compared exactly.
 """
@@ -37,6 +37,7 @@ def _nearest(x: np.ndarray, centres: np.ndarray, k: int = 1) -> np.ndarray:
 
 
 def _k_means(x: np.ndarray, k: int, rounds: int = 6) -> np.ndarray:
+    x = np.unique(x, axis=0)  # copies would start as equal centres and stay equal
     centres = x[np.random.default_rng(0).permutation(len(x))[:k]].copy()
     for _ in range(rounds):
         at = _nearest(x, centres)[:, 0]
@@ -70,12 +71,13 @@ class Index:
         return codes.astype(np.uint8), np.linalg.norm(rest - told, axis=1)
 
     def distances(self, rest: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distances of uncoded vectors to coded ones, summed from tables."""
-        total = np.zeros((len(rest), len(codes)))
+        """Distances of coded vectors (rows) to uncoded ones, summed from tables; off by less than 0.005."""
+        total = np.zeros((len(codes), len(rest)), np.float32)
         for i, (d, w) in enumerate(zip(self.spaces, self.words)):
-            table = ((rest[:, None, d] - w) ** 2).sum(2)
-            total += table[:, codes[:, i]]
-        return np.sqrt(total)
+            part = rest[:, d]
+            table = (w * w).sum(1)[:, None] + (part * part).sum(1) - 2 * w @ part.T
+            total += table.astype(np.float32)[codes[:, i]]
+        return np.sqrt(np.maximum(total, 0, out=total), out=total)
 
 
 def _star(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,20 +96,24 @@ def _star(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
 
 
-def near_groups(vectors: DataFrame, least: float = 0.9, probes: int = 8) -> DataFrame:
+def near_groups(vectors: DataFrame, least: float = 0.9, members: int = CELL) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
     Vectors link when their cosine is at least ``least``; n_links counts the
     linked ids and component_id is the smallest id that links lead to; kept marks
-    that one.  Each vector is compared with the lists of its ``probes`` nearest
-    centres, so links across far lists may be missed; none is invented.  Long
-    lists are cut into cells, each compared in a task of its own, and only one
-    row per vector leaves a cell.  NULL, zero or non-finite vectors, and those of
-    another length than most, link with nothing.
+    that one.  No link is missed: a vector skips a list only if the list's radius
+    or the border between the two lists puts all its members out of reach.  In
+    evenly spread vectors that rules out few lists, so the comparisons then grow
+    with the square of their number.  Lists have about ``members`` vectors while
+    1,024 lists are enough.  Long lists are cut into cells, each compared in a
+    task of its own, and only one row per vector leaves a cell.  NULL, zero or
+    non-finite vectors, and those of another length than most, link with nothing.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = vectors.select("vec_id", F.col("embedding").cast(kind).alias("v"))
     good = rows.where(all_finite("v")).where(F.exists("v", lambda x: x != 0)).where("vec_id IS NOT NULL")
     width = dimension(good, "v")
     good = write_table(good.where(F.size("v") == width).dropDuplicates(["vec_id"]), work_path(spark, "vectors"))
@@ -119,58 +125,83 @@ def near_groups(vectors: DataFrame, least: float = 0.9, probes: int = 8) -> Data
     draw = F.pmod(F.xxhash64("vec_id", F.lit("index")), F.lit(1_000_000)) * n
     sample = good.where(draw < SAMPLE * 1_000_000).select("v").toArrow()["v"]
     sample = matrix(sample, width) if len(sample) else matrix(good.limit(1).select("v").toArrow()["v"], width)
-    index = Index.fit(_unit(sample), min(LISTS, -(-n // 100)))
+    index = Index.fit(_unit(sample), min(LISTS, -(-n // members)))
+    reach = np.sqrt(2 - 2 * least)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, x = batch.column(0).to_numpy(), _unit(matrix(batch.column(1), width))
-            for start in range(0, len(ids), 1000):
-                own, part = ids[start:start + 1000], x[start:start + 1000]
-                near = _nearest(part, index.centres, probes)
-                k = near.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(own, k)), pa.array(near.ravel()), pa.array(np.tile(np.arange(k) == 0, len(own))),
-                     pa.ListArray.from_arrays(np.arange(len(own) * k + 1, dtype=np.int32) * width,
-                                              np.repeat(part, k, 0).ravel())], ["vec_id", "list", "home", "v"])
-
-    filed = write_table(good.mapInArrow(file, "vec_id long, list long, home boolean, v array<double>"),
+            x = _unit(matrix(batch.column(1), width))
+            home = np.zeros(len(x), np.int32)
+            for start in range(0, len(x), 1000):
+                home[start:start + 1000] = _nearest(x[start:start + 1000], index.centres)[:, 0]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(home), pa.array(np.linalg.norm(x - index.centres[home], axis=1))],
+                ["vec_id", "v", "home", "off"])
+
+    filed = write_table(good.select("vec_id", "v").mapInArrow(file, f"vec_id long, v {kind}, home int, off double"),
                         work_path(spark, "filed"))
-    cuts = filed.groupBy("list").agg(F.ceil(F.count_if("home") / CELL).alias("across"), F.ceil(F.count("*") / (4 * CELL))
-                                     .alias("down")).where("across > 0")
+    radius = np.full(len(index.centres), -np.inf)
+    for home, off in filed.groupBy("home").agg(F.max("off")).collect():
+        radius[home] = off
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the lists, from the vector's own one on, that can hold a near vector."""
+        centres, order = index.centres, np.arange(len(index.centres))
+        square = (centres * centres).sum(1)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                x, home = _unit(matrix(part.column(1), width)), part.column(2).to_numpy()
+                far = np.maximum(1 + square - 2 * x @ centres.T, 0)
+                own = centres[home]
+                between = np.sqrt(np.maximum(square + square[home][:, None] - 2 * own @ centres.T, 0))
+                possible = ((np.sqrt(far) <= radius + reach + 1e-6) & (order > home[:, None])
+                            & (far - far[np.arange(len(x)), home][:, None] <= 2 * reach * between + 1e-6))
+                possible[np.arange(len(x)), home] = True
+                ends = np.concatenate(([0], np.cumsum(possible.sum(1)))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.ListArray.from_arrays(ends, np.nonzero(possible)[1].astype(np.int32))],
+                    ["vec_id", "v", "home", "lists"])
+
+    asking = filed.select("vec_id", "v", "home").mapInArrow(ask, f"vec_id long, v {kind}, home int, lists array<int>")
+    asked = asking.select("home", F.explode("lists").alias("list"))
+    cuts = write_table(asked.groupBy("list").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("list")) / CELL).alias("across"),
+        F.ceil(F.count("*") / (4 * CELL)).alias("down")), work_path(spark, "cuts"))
     draw = F.xxhash64("vec_id")
-    member = F.when(F.col("home"), F.transform(F.sequence(F.lit(1), "down"), lambda j: F.struct(
+    member = F.when(F.col("home") == F.col("list"), F.transform(F.sequence(F.lit(1), "down"), lambda j: F.struct(
         F.pmod(draw, "across").alias("i"), (j - 1).alias("j"), F.lit(True).alias("member"))))
-    asking = F.transform(F.sequence(F.lit(1), "across"), lambda i: F.struct(
+    question = F.transform(F.sequence(F.lit(1), "across"), lambda i: F.struct(
         (i - 1).alias("i"), F.pmod(draw, "down").alias("j"), F.lit(False).alias("member")))
-    cells = (filed.join(cuts, "list")
-             .select("list", "vec_id", "v", F.explode(F.concat(F.coalesce(member, F.array()), asking)).alias("cell"))
-             .select("list", "cell.i", "cell.j", "cell.member", "vec_id", "v"))
-    reach = np.sqrt(2 - 2 * least)
+    cells = (asking.select("vec_id", "v", "home", F.explode("lists").alias("list")).join(F.broadcast(cuts), "list")
+             .withColumn("cell", F.explode(F.concat(F.coalesce(member, F.array()), question)))
+             .select("list", "cell.i", "cell.j", "cell.member", "home", "vec_id", "v"))
 
     def compare(cell: pa.Table) -> pa.Table:
-        own = cell["member"].to_numpy()
-        ids, x = cell["vec_id"].to_numpy(), matrix(cell["v"], width)
-        centre = index.centres[cell["list"][0].as_py()]
-        m_ids, m = ids[own], x[own]
-        q_ids, q = ids[~own], x[~own]
-        out = []
-        codes, error = index.encode(m - centre)
-        for start in range(0, len(q) if len(m) else 0, _AT_ONCE):
-            part = q[start:start + _AT_ONCE]
-            a, b = np.nonzero(index.distances(part - centre, codes) <= reach + error + 1e-9)
+        own, ids, x = cell["member"].to_numpy(), cell["vec_id"].to_numpy(), _unit(matrix(cell["v"], width))
+        at = cell["list"][0].as_py()
+        inside = cell["home"].to_numpy() == at
+        centre, held, others = index.centres[at], np.flatnonzero(own), np.flatnonzero(~own)
+        codes, error = index.encode(x[held] - centre)
+        limit = (reach + error + 0.005).astype(np.float32)[:, None]
+        count, stars = np.zeros(len(ids), np.int64), [(ids[:0], ids[:0])]
+        for start in range(0, len(others) if len(held) else 0, _AT_ONCE):
+            part = others[start:start + _AT_ONCE]
+            b, a = np.nonzero(index.distances(x[part] - centre, codes) <= limit)
+            a, b = part[a], held[b]
+            new = ~inside[a] | (ids[a] < ids[b])  # pairs inside a list meet twice
+            a, b = a[new], b[new]
             ok = np.zeros(len(a), bool)
-            for at in range(0, len(a), 50_000):
-                some = slice(at, at + 50_000)
-                ok[some] = np.einsum("ij,ij->i", part[a[some]], m[b[some]]) >= least
-            a, b = q_ids[start + a[ok]], m_ids[b[ok]]
-            a, b = a[a != b], b[a != b]
-            node, root = _star(a, b)
-            asked, links = np.unique(a, return_counts=True)
-            count = np.zeros(len(node), np.int64)
-            count[np.searchsorted(node, asked)] = links
-            out.append(pa.table({"vec_id": node, "n": count, "root": root}))
-        kind = pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("root", pa.int64())])
-        return pa.concat_tables([kind.empty_table(), *(t.cast(kind) for t in out)])
+            for i in range(0, len(a), 50_000):
+                some = slice(i, i + 50_000)
+                ok[some] = np.einsum("ij,ij->i", x[a[some]], x[b[some]]) >= least
+            a, b = a[ok], b[ok]
+            count += np.bincount(np.concatenate((a, b)), minlength=len(ids))
+            stars.append(_star(ids[a], ids[b]))
+        node, root = _star(*map(np.concatenate, zip(*stars)))
+        total, linked = np.zeros(len(node), np.int64), count > 0
+        np.add.at(total, np.searchsorted(node, ids[linked]), count[linked])
+        return pa.table({"vec_id": node, "n": total, "root": root})
 
     found = write_table(cells.groupBy("list", "i", "j").applyInArrow(compare, "vec_id long, n long, root long"),
                         work_path(spark, "near"))

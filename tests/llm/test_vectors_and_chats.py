@@ -55,13 +55,35 @@ def test_near_groups_match_brute_force(vectors):
     near = (unit @ unit.T >= 0.9) & (ids[:, None] != ids)
     got = {r.vec_id: r for r in near_groups(vectors).collect()}
     assert len(got) == vectors.count()
-    assert sum(got[i].n_links for i in ids) >= 0.9 * near.sum() > 1000
-    assert all(got[i].n_links <= n for i, n in zip(ids, near.sum(1)))
+    assert [got[i].n_links for i in ids] == near.sum(1).tolist() and near.sum() > 1000
     assert all((r.n_links, r.component_id) == (0, i) for i, r in got.items() if i not in set(ids))
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
     assert near_groups(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("options", [{}, {"members": 50}])
+def test_near_groups_find_every_link_of_a_dense_group(spark, options):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(4000, 16))
+    x[::3] = x[0] + 0.25 * random.normal(size=x[::3].shape)  # a third lie close together,
+    x[::12] = x[0]  # some of them as exact copies
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    got = {r.vec_id: r for r in near_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                            **options).collect()}
+    assert [got[i].n_links for i in range(len(x))] == (near.sum(1) - 1).tolist()
+    edges = np.argwhere(near)
+    root = np.arange(len(x))
+    while (low := np.minimum(root[edges[:, 0]], root[edges[:, 1]])).size:
+        new = root.copy()
+        np.minimum.at(new, edges[:, 0], low)
+        if (new == root).all():
+            break
+        root = new
+    assert [got[i].component_id for i in range(len(x))] == root.tolist()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3), (200, 201)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
