@@ -3,7 +3,8 @@
 A logistic regression over word pairs and triples names the licence family of a
 paragraph or calls it unknown.  It is trained here, on altered copies of known
 notices against paragraphs of the documents themselves.  A paragraph counts as
-found only if it also holds most of one of the family's notices.
+found only if it also holds most of one of the family's notices.  Notices may be
+wrapped over several lines and stand inside longer paragraphs.
 """
 
 from __future__ import annotations
@@ -112,6 +113,59 @@ class Classifier:
         family = self.families[best - 1]
         return family, float(p[best] / p.sum()), max(len(held & g) / len(g) for f, g in self.notices if f == family)
 
+    def find(self, text: bytes, likely: float, share: float) -> Iterator[tuple[int, str, float, float]]:
+        """First line, family, probability and notice share of every notice in a prepared text.
+
+        Runs of lines start at each line with words of a notice and grow, up to a
+        blank line or about twice the longest notice, until they hold a notice.
+        """
+        lines = text.split(b"\n")
+        words = [_words(line) for line in lines]
+        marked = {}  # grams of notices that start in a line
+        for i, own in enumerate(words):
+            after = words[i + 1][:2] if own and i + 1 < len(words) else []
+            if len(after) == 1 and i + 2 < len(words):
+                after = after + words[i + 2][:1]
+            own = own + after
+            if any(map(self.grams.__contains__, zip(own, own[1:]))):
+                marked[i] = _grams(own) & self.grams.keys()
+        sizes = [len(g) for _, g in self.notices]
+        fewest, most = share * min(sizes), max(sizes)  # a notice has about twice as many grams as words
+
+        def hit(start: int, last: int) -> tuple[str, float, float] | None:
+            found = self(b" ".join(lines[start:last + 1]))
+            return found if found and found[1] >= likely and found[2] >= share else None
+
+        free = 0
+        for start in marked:
+            if start < free:
+                continue
+            held, n, best, last = set(), 0, None, start
+            while last < len(lines) and words[last]:
+                n += len(words[last])
+                if last > start and n > most:
+                    break
+                held |= marked.get(last, set())
+                if len(held) >= fewest and any(len(held & g) >= share * len(g) for _, g in self.notices):
+                    if best := hit(start, last):
+                        break
+                last += 1
+            if not best:
+                continue
+            # Take in the rest of the notice, then leave out lines before it.
+            while last + 1 < len(lines) and words[last + 1]:
+                more = hit(start, last + 1)
+                if not more or more[0] != best[0] or more[2] <= best[2]:
+                    break
+                best, last = more, last + 1
+            while start < last:
+                less = hit(start + 1, last)
+                if not less or less[0] != best[0] or less[2] < best[2]:
+                    break
+                best, start = less, start + 1
+            yield start, *best
+            free = last + 1
+
 
 def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int = 300) -> Classifier:
     """Fit on ``copies`` altered copies of each notice and about ``negatives`` documents' first lines of words.
@@ -161,9 +215,10 @@ def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int =
 def license_notices(docs: DataFrame, model: Classifier, likely: float = 0.5, share: float = 0.6) -> DataFrame:
     """(doc_id, line, family, probability, notice_share) of every licence notice in ``docs`` (doc_id, text).
 
-    Lines of a text count from 0.  A line is reported if its family is at least
-    ``likely`` and it holds ``share`` of the word pairs and triples of one of the
-    family's notices.  NULL, empty and notice-free texts give no row.
+    ``line`` is the notice's first line, counted from 0.  Lines without a blank
+    one between them are reported if their family is at least ``likely`` and they
+    hold ``share`` of the word pairs and triples of one of the family's notices.
+    NULL, empty and notice-free texts give no row.
     """
     ship_package(docs.sparkSession)
 
@@ -171,9 +226,7 @@ def license_notices(docs: DataFrame, model: Classifier, likely: float = 0.5, sha
         for batch in batches:
             found = []
             for doc_id, text in columns(batch, "doc_id", "text"):
-                for i, line in enumerate(_prepared(text).split(b"\n")):
-                    if (hit := model(line)) and hit[1] >= likely and hit[2] >= share:
-                        found.append((doc_id, i, *hit))
+                found += [(doc_id, *hit) for hit in model.find(_prepared(text), likely, share)]
             kinds = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], k) for i, k in enumerate(kinds)],
                                              ["doc_id", "line", "family", "probability", "notice_share"])

@@ -201,6 +201,29 @@ def test_license_notices(spark, corpus):
     assert set(got) == want and got[-1, 1] == "MIT" and got[-5, 0] == "CC-BY-NC"
 
 
+def test_wrapped_license_notices(spark, corpus):
+    # Usual notices wrapped at 80 characters, in documents made up for this test.
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    plain = "The river rises in the hills\nand flows under the old bridge of the town."
+    rows = [(1, f"Title\n\n{mit}\n\nMore."), (2, f"{plain}\n{bsd}\n{plain}"),
+            (3, f"/*\n * A tool.\n *\n{gpl}\n */\n{plain}"), (4, f"{mit}\n\n{bsd}\n{gpl}"), (5, "\n".join([plain] * 50))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = licenses.license_notices(df, licenses.train(corpus.select("doc_id", "text"))).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in got) == [
+        (1, 2, "MIT"), (2, 2, "BSD"), (3, 3, "GPL"), (4, 0, "MIT"), (4, 7, "BSD"), (4, 9, "GPL")]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (jaccard_join.similar_groups(none), token_counts.token_counts(none), packing.pack(none),
