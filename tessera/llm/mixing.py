@@ -58,8 +58,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), trends: Sequence[
     used, repeats counted), passes (for every use its moment between 0 and 1
     and its words) and position, the moment of the first use.  A source is read
     in a fixed pseudo-random order, again from the start after its last
-    document, until its target is met to the word; so at most one document of
-    each source is used in part.  A source's weight at moment t is proportional
+    document, until its target is met.  Documents are used whole: the one at
+    which the target is reached counts if that comes nearer to the target than
+    leaving it out.  A source's weight at moment t is proportional
     to 1 + trend * (2 t - 1), the ``trends`` being taken in turn like the
     weights.  NULL texts have size 0 and are not used; sources may be NULL.
     """
@@ -76,7 +77,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), trends: Sequence[
 
     def one_pass(k):
         at = F.col("before") + k * F.col("source_size")  # words of the source used earlier
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - at.cast("long")))
+        words = F.when(2 * at + F.col("size") <= 2 * F.col("target"), F.col("size")).otherwise(0)
         due = F.least(F.lit(1.0), at / F.col("target"))
         slope = 1 - F.col("trend")
         moment = 2 * due / (slope + F.sqrt(slope * slope + 4 * F.col("trend") * due))
@@ -93,14 +94,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), trends: Sequence[
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of ``docs`` as often and in the order that ``plan`` (from ``mix``) uses them.
 
-    Returns the columns of ``docs``.  ``doc_id`` must be unique.  Where a use
-    takes only a part of the words, the text ends after them.
+    Returns the columns of ``docs``.  ``doc_id`` must be unique.
     """
-    uses = plan.select("doc_id", "size", F.explode("passes").alias("use")).alias("plan")
+    uses = plan.select("doc_id", F.explode("passes").alias("use")).alias("plan")
     docs = docs.alias("docs")
-    taken = F.col("plan.use.words")
-    words = F.regexp_extract_all("docs.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(taken == F.col("plan.size"), F.col("docs.text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), taken.cast("int")), ""))
     return (docs.join(uses, F.col("docs.doc_id") == F.col("plan.doc_id")).orderBy("plan.use.moment", "plan.doc_id")
-            .select(*[text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]))
+            .select(*[F.col(f"docs.`{c}`") for c in docs.columns]))

@@ -35,8 +35,12 @@ def test_stages_hand_on_all_columns_and_single_rows(spark, folder):
         if name == "near duplicates":
             assert len(ids) == len(kept)
             texts = docs
-    words = F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
-    assert abs(docs.agg(words).first()[0] - 1.5 * texts.agg(words).first()[0]) <= 10
+    whole = {r.doc_id: r.text for r in texts.collect()}
+    assert all(r.text == whole[r.doc_id] for r in docs.collect())
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    words = F.sum(size)
+    half = sum(r[1] for r in texts.groupBy("source").agg(F.max(size) / 2).collect())
+    assert abs(docs.agg(words).first()[0] - 1.5 * texts.agg(words).first()[0]) <= half + 1
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.where("piece = 0").count() == docs.count()
 

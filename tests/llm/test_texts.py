@@ -145,24 +145,26 @@ def _targets(sizes, weights=(3, 1, 2)):
 def test_mix_meets_its_targets(table, request):
     df = request.getfixturevalue(table)
     size = {r.doc_id: len(re.findall(mixing.WORD, r.text or "")) for r in df.collect()}
-    sizes, taken = defaultdict(int), defaultdict(int)
+    sizes, taken, longest = defaultdict(int), defaultdict(int), defaultdict(int)
     for r in df.collect():
         sizes[r.source] += size[r.doc_id]
     want, got = _targets(sizes), mixing.mix(df).collect()
     for r in got:
         assert r.size == size[r.doc_id] and r.taken <= 2 * r.size and r.source_size == sizes[r.source]
         assert r.target == pytest.approx(want[r.source])
-        assert all(0 <= p.moment <= 1 for p in r.passes)
+        assert all(0 <= p.moment <= 1 and p.words == r.size for p in r.passes)
+        longest[r.source] = max(longest[r.source], r.size)
         taken[r.source] += r.taken
-    assert all(abs(taken[s] - want[s]) <= 1 for s in want)
+    assert all(abs(taken[s] - want[s]) <= longest[s] / 2 + 1e-6 for s in want)
     key = lambda r: (r.doc_id, r.taken, str(r.position))
     assert sorted(map(key, got)) == sorted(map(key, mixing.mix(df).collect()))
 
 
 def test_training_order_repeats_texts(corpus):
     plan = mixing.mix(corpus)
-    words = sum(len(re.findall(mixing.WORD, r.text)) for r in mixing.training_order(corpus, plan).collect())
-    assert words == plan.agg(F.sum("taken")).first()[0]
+    texts, got = {r.doc_id: r.text for r in corpus.collect()}, mixing.training_order(corpus, plan).collect()
+    assert all(r.text == texts[r.doc_id] for r in got)
+    assert sum(len(re.findall(mixing.WORD, r.text)) for r in got) == plan.agg(F.sum("taken")).first()[0]
 
 
 def test_languages_of_held_out_rows(spark, mid_dir, corpus):
