@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (jaccard_join, language, licenses, mixing, near_vectors, packing, quality,
+from tessera.llm import (jaccard_join, language, licenses, mixing, near_vectors, packing, quality, sharding,
                          token_counts as counting, top_k)
 from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table
@@ -70,3 +70,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(measured.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
     return quality.score(measured, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 24 shuffled shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs, ["doc_id", "text_crc32", "size"], 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
