@@ -133,80 +133,157 @@ def shift(mask: np.ndarray, dy: int, dx: int) -> np.ndarray:
     return out
 
 
-# ------------------------------------------------------------- volumes
-
-
-def face_shift(vol: np.ndarray, axis: int, step: int) -> np.ndarray:
-    """vol shifted so that out[p] = vol[p + step along axis]; outside unset."""
-    out = np.zeros_like(vol)
-    src = [slice(None)] * vol.ndim
-    dst = [slice(None)] * vol.ndim
-    n = vol.shape[axis]
-    if step > 0:
-        src[axis], dst[axis] = slice(step, n), slice(0, n - step)
-    else:
-        src[axis], dst[axis] = slice(0, n + step), slice(-step, n)
-    out[tuple(dst)] = vol[tuple(src)]
+def percentile(img: np.ndarray, size: int, p: float, cells: int = 4_000_000) -> np.ndarray:
+    """The value at position floor(n * p / 100) of the n = size * size sorted values around each pixel.
+
+    Every column keeps a histogram of its last ``size`` rows; running sums of
+    these give the histogram of any window, so the cost per pixel depends on the
+    number of distinct values and not on the window.  Strips of columns keep the
+    histograms below ``cells`` counts."""
+    r, n = size // 2, size * size
+    rank = min(int(n * p // 100), n - 1)
+    values, level = np.unique(img, return_inverse=True)
+    level = np.pad(level.reshape(img.shape), r, mode="symmetric")
+    ny, nx = img.shape
+    out = np.empty(img.shape)
+    width = max(1, cells // len(values) - 2 * r)
+    for left in range(0, nx, width):
+        strip = level[:, left:min(left + width, nx) + 2 * r]
+        at = np.arange(strip.shape[1])
+        columns = np.zeros((len(at) + 1, len(values)), np.int64)  # an empty one in front
+        for y in range(ny + 2 * r):
+            np.add.at(columns, (at + 1, strip[y]), 1)
+            if y >= 2 * r:
+                summed = np.cumsum(columns, axis=0)
+                below = np.cumsum(summed[size:] - summed[:-size], axis=1)
+                out[y - 2 * r, left:left + width] = values[(below <= rank).sum(axis=1)]
+                np.add.at(columns, (at + 1, strip[y - 2 * r]), -1)
     return out
 
 
-def dilate(m: np.ndarray) -> np.ndarray:
-    out = m.copy()
-    for axis in range(3):
-        for step in (-1, 1):
-            out |= face_shift(m, axis, step)
-    return out
+# ------------------------------------------------------------- stacks of planes
+
+
+def spread(distance: np.ndarray, axis: int) -> np.ndarray:
+    """The smallest ``distance[q] + |p - q|`` for every position p along an axis."""
+    shape = [1] * distance.ndim
+    shape[axis] = -1
+    at = np.arange(distance.shape[axis]).reshape(shape)
+    before = at + np.minimum.accumulate(distance - at, axis=axis)
+    after = np.flip(np.minimum.accumulate(np.flip(distance + at, axis), axis=axis), axis) - at
+    return np.minimum(before, after)
+
+
+def dilate(mask: np.ndarray, present: np.ndarray, steps: int) -> np.ndarray:
+    """``steps`` dilations over face neighbours: all voxels within that city-block distance.
+
+    Absent planes are never set, so nothing spreads through them."""
+    distance = spread(spread(np.where(mask, 0, mask.size + steps), 1), 2)
+    for stack in np.split(np.arange(len(mask)), np.flatnonzero(np.diff(present)) + 1):
+        if present[stack[0]]:
+            distance[stack] = spread(distance[stack], 0)
+    return (distance <= steps) & present[:, None, None]
+
 
+def erode(mask: np.ndarray, steps: int, axes: tuple[int, ...]) -> np.ndarray:
+    """``steps`` erosions over the face neighbours along ``axes``; everything outside is unset."""
+    padding = [(1, 1) if axis in axes else (0, 0) for axis in range(3)]
+    distance = np.where(np.pad(mask, padding), mask.size + steps, 0)
+    for axis in axes:
+        distance = spread(distance, axis)
+    inside = tuple(slice(before, before + n) for (before, _), n in zip(padding, mask.shape))
+    return distance[inside] > steps
 
-def erode(m: np.ndarray) -> np.ndarray:
-    out = m.copy()
+
+def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes the smallest node it is linked with by edges a - b, over any number of them."""
+    root = np.arange(count)
+    while a.size:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while not np.array_equal(further := root[root], root):
+            root = further
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
+def first_voxels(mask: np.ndarray) -> np.ndarray:
+    """For each set voxel, in raster order, the flat index of the first voxel of its face-connected component."""
+    number = np.cumsum(mask).reshape(mask.shape) - 1
+    ends = []
     for axis in range(3):
-        for step in (-1, 1):
-            out &= face_shift(m, axis, step)
+        here, there = np.moveaxis(mask, axis, 0)[:-1], np.moveaxis(mask, axis, 0)[1:]
+        both, ids = here & there, np.moveaxis(number, axis, 0)
+        ends.append((ids[:-1][both], ids[1:][both]))
+    a, b = (np.concatenate(side) for side in zip(*ends))
+    return np.flatnonzero(mask)[smallest_reachable(int(mask.sum()), a, b)]
+
+
+def nearest_on_lines(squared: np.ndarray, step: float) -> np.ndarray:
+    """The smallest ``squared[q] + ((p - q) * step) ** 2`` for every position p of each row.
+
+    The lower envelope of one parabola per position, built and read in one pass
+    each.  All rows advance together; each parabola is added and dropped once,
+    so time and memory grow with the number of positions."""
+    rows, n = squared.shape
+    place = np.zeros((rows, n + 1), np.int64)  # vertex of each parabola of the envelope
+    begin = np.full((rows, n + 2), np.inf)  # where it becomes the lowest
+    top = np.full(rows, -1)
+    for q in range(n):
+        open_ = np.flatnonzero(np.isfinite(squared[:, q]))
+        while open_.size:
+            last = place[open_, top[open_]]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cross = ((squared[open_, q] - squared[open_, last]) / step ** 2 + q * q - last * last) / (2 * (q - last))
+            cross[top[open_] < 0] = -np.inf
+            hidden = (top[open_] >= 0) & (cross <= begin[open_, top[open_]])
+            done = open_[~hidden]
+            top[done] += 1
+            place[done, top[done]], begin[done, top[done]] = q, cross[~hidden]
+            open_ = open_[hidden]
+            top[open_] -= 1
+    begin[np.arange(rows), top + 1] = np.inf
+    out = np.full((rows, n), np.inf)
+    some = np.flatnonzero(top >= 0)
+    at = np.zeros(len(some), np.int64)
+    for p in range(n):
+        behind = np.flatnonzero(begin[some, at + 1] <= p)
+        while behind.size:
+            at[behind] += 1
+            behind = behind[begin[some[behind], at[behind] + 1] <= p]
+        q = place[some, at]
+        out[some, p] = squared[some, q] + ((p - q) * step) ** 2
     return out
 
 
-def close(m: np.ndarray) -> np.ndarray:
-    return erode(dilate(m))
-
-
-def label_components(m: np.ndarray) -> np.ndarray:
-    """Face-connected components numbered 1, 2, ... by first voxel in raster
-    (z, y, x) order; 0 where unset.  Labels start as flat indices and take the
-    minimum over set face neighbours until nothing changes."""
-    big = np.iinfo(np.int64).max
-    lab = np.where(m, np.arange(m.size, dtype=np.int64).reshape(m.shape), big)
-    while True:
-        new = lab.copy()
-        for axis in range(3):
-            for step in (-1, 1):
-                nb = face_shift(np.where(m, lab, big), axis, step)
-                if step > 0:
-                    nb[tuple(slice(None) if a != axis else slice(m.shape[axis] - step, None) for a in range(3))] = big
-                else:
-                    nb[tuple(slice(None) if a != axis else slice(0, -step) for a in range(3))] = big
-                new = np.minimum(new, np.where(m, nb, big))
-        if np.array_equal(new, lab):
-            break
-        lab = new
-    out = np.zeros(m.shape, dtype=np.int64)
-    roots = np.unique(lab[m])
-    if roots.size:
-        out[m] = np.searchsorted(roots, lab[m]) + 1
-    return out
+def plane_distances(mask: np.ndarray, dy: float, dx: float) -> np.ndarray:
+    """Squared distance from each pixel to the nearest unset one of the plane, infinite if there is none."""
+    along_rows = nearest_on_lines(np.where(mask, np.inf, 0.0), dx)
+    return nearest_on_lines(along_rows.T.copy(), dy).T
+
+
+class ShiftOverlaps:
+    """Overlap of a moving mask with a fixed one for all shifts at once, added up over planes.
+
+    The Fourier transform of a plane turns the sums over all shifted positions
+    into products; one transform back gives the counts for every shift."""
+
+    def __init__(self, ny: int, nx: int):
+        self.shape, self.size, self.fixed = (2 * ny - 1, 2 * nx - 1), (ny, nx), 0
+        self.inside = np.fft.rfft2(np.ones((ny, nx)), self.shape)
+        self.both = np.zeros(self.inside.shape, complex)
+        self.moving = np.zeros(self.inside.shape, complex)
 
+    def add(self, moving: np.ndarray, fixed: np.ndarray) -> None:
+        turned = np.conj(np.fft.rfft2(moving, self.shape))
+        self.both += turned * np.fft.rfft2(fixed, self.shape)
+        self.moving += turned
+        self.fixed += int(fixed.sum())
 
-def squared_edt(mask: np.ndarray, spacing) -> np.ndarray:
-    """Exact squared Euclidean distance from each voxel to the nearest unset
-    voxel of the volume (inf if none), by three separable min-plus passes."""
-    d = np.where(mask, np.inf, 0.0)
-    for axis in (2, 1, 0):
-        n = d.shape[axis]
-        if n == 1:
-            continue
-        moved = np.moveaxis(d, axis, -1)
-        idx = np.arange(n)
-        gap = ((idx[:, None] - idx[None, :]) * spacing[axis]) ** 2
-        best = np.min(moved[..., None, :] + gap, axis=-1)
-        d = np.moveaxis(best, -1, axis)
-    return d
+    def iou(self) -> np.ndarray:
+        """Intersection over union at [dy + ny - 1, dx + nx - 1]; 0 where both masks are empty."""
+        counts = [np.rint(np.fft.irfft2(f, self.shape)) for f in (self.both, self.moving * self.inside)]
+        both, kept = (np.roll(c, (self.size[0] - 1, self.size[1] - 1), (0, 1)) for c in counts)
+        union = kept + self.fixed - both
+        return np.divide(both, union, out=np.zeros(self.shape), where=union > 0)

@@ -5,8 +5,8 @@ header tags).  ``image_slices``: one decoded plane per (image_id, t, z) as a
 row-major pixel array.  ``voxels``: the long table (image_id, t, z, y, x, v).
 
 In-plane filters run on slice rows (a slice stays one row, so no shuffle is
-needed); 3-D operations run per volume (image_id, t); whole-collection
-measurements are ordinary aggregates and joins over the voxel table.
+needed); whole-collection measurements are ordinary aggregates and joins over the
+voxel table.  ``volumes`` holds the operations that look across planes.
 """
 
 from __future__ import annotations
@@ -143,78 +143,11 @@ def zoom(valid: DataFrame, fy: float, fx: float) -> DataFrame:
     return map_slices_resized(valid, lambda img, _r: K.zoom(img, fy, fx))
 
 
-# ------------------------------------------------------------ volume maps
-
-
-def map_volumes(valid: DataFrame, fn: Callable[[np.ndarray, pd.Series], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fn(volume, header)`` to every (image_id, t); missing planes are
-    zero.  A group is one volume, whose size the image header fixes."""
-    ship_package(valid.sparkSession)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        vol = np.zeros((int(head.nz), int(head.ny), int(head.nx)))
-        present = np.zeros(int(head.nz), dtype=bool)
-        for z, pixels in zip(pdf["z"], pdf["pixels"]):
-            vol[int(z)] = np.asarray(pixels, dtype=float).reshape(int(head.ny), int(head.nx))
-            present[int(z)] = True
-        out = fn(vol, head, present)
-        out.insert(0, "t", np.int32(head.t))
-        out.insert(0, "image_id", np.int64(head.image_id))
-        return out
-
-    return (valid.select("image_id", "t", "z", "nz", "ny", "nx", "dz", "dy", "dx", "pixels")
-            .groupBy("image_id", "t").applyInPandas(run, schema))
-
-
-def _voxel_frame(present: np.ndarray, shape, **cols) -> pd.DataFrame:
-    zz, yy, xx = np.mgrid[0:shape[0], 0:shape[1], 0:shape[2]]
-    keep = np.broadcast_to(present[:, None, None], shape).ravel()
-    data = {"z": zz.ravel()[keep].astype(np.int32), "y": yy.ravel()[keep].astype(np.int32),
-            "x": xx.ravel()[keep].astype(np.int32)}
-    for k, v in cols.items():
-        data[k] = np.asarray(v).ravel()[keep]
-    return pd.DataFrame(data)
-
-
-def mask_morphology(valid: DataFrame, threshold: float = 145.0) -> DataFrame:
-    def fn(vol, _head, present):
-        m = vol >= threshold
-        d = K.dilate(m)
-        return _voxel_frame(present, vol.shape, mask=m, dilated=d, closed=K.erode(d))
-    return map_volumes(valid, fn, "image_id long, t int, z int, y int, x int, mask boolean, dilated boolean, "
-                                  "closed boolean")
-
-
-def segment(vol: np.ndarray, present: np.ndarray, median_threshold: float = 60.0) -> np.ndarray:
-    """Labels of the closed bright mask; an object never runs through an absent plane."""
-    med = np.stack([K.median_max_mean(vol[z])[0] for z in range(vol.shape[0])])
-    return K.label_components(K.close(med > median_threshold) & present[:, None, None])
-
-
-def label_components(valid: DataFrame, median_threshold: float = 60.0) -> DataFrame:
-    """Median filter, threshold, closing, then face-connected labels per volume."""
-    def fn(vol, _head, present):
-        lab = segment(vol, present, median_threshold)
-        frame = _voxel_frame(present, vol.shape, label=lab)
-        return frame[frame["label"] > 0].astype({"label": np.int32})
-    return map_volumes(valid, fn, "image_id long, t int, z int, y int, x int, label int")
-
-
-def distance_transform(valid: DataFrame, threshold: float = 145.0) -> DataFrame:
-    def fn(vol, head, present):
-        m = vol >= threshold
-        outside = present[:, None, None] & ~m
-        cols = ["max_distance", "z", "y", "x"]
-        if not m.any() or not outside.any():
-            return pd.DataFrame({c: pd.Series(dtype="float64" if c == "max_distance" else "int32") for c in cols})
-        d = np.sqrt(K.squared_edt(~outside, (float(head.dz), float(head.dy), float(head.dx))))
-        d = np.where(m, d, -1.0)
-        flat = int(np.argmax(d))  # first maximum in (z, y, x) order
-        z, y, x = np.unravel_index(flat, d.shape)
-        return pd.DataFrame({"max_distance": [float(d.ravel()[flat])], "z": [np.int32(z)], "y": [np.int32(y)],
-                             "x": [np.int32(x)]})
-    return map_volumes(valid, fn, "image_id long, t int, max_distance double, z int, y int, x int")
+def percentile_filter(valid: DataFrame, size: int = 3, p: float = 60.0) -> DataFrame:
+    """The ``p``-th percentile of the size x size square around every voxel, in its slice."""
+    if size % 2 == 0 or size < 1 or not 0 <= p <= 100:
+        raise ValueError("size must be odd and p between 0 and 100")
+    return map_slices(valid, lambda img, _r: {"v": K.percentile(img, size, p)}, ["v"])
 
 
 # ------------------------------------------------------ table operations

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import volumes
 from tessera.operators import voxels as vx
 from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table
@@ -48,7 +49,7 @@ def threshold_mask(spark, data_dir):
 
 
 def mask_morphology(spark, data_dir):
-    return vx.mask_morphology(valid(spark, data_dir))
+    return volumes.mask_morphology(valid(spark, data_dir))
 
 
 def convolve(spark, data_dir):
@@ -59,6 +60,11 @@ def median_filter(spark, data_dir):
     return vx.median_filter(valid(spark, data_dir))
 
 
+def percentile_filter(spark, data_dir, size: int = 3, p: float = 60.0):
+    """Every voxel as a percentile of the square around it, in its slice."""
+    return vx.percentile_filter(valid(spark, data_dir), size, p)
+
+
 def gaussian_filter(spark, data_dir):
     return vx.gaussian_filter(valid(spark, data_dir))
 
@@ -70,14 +76,14 @@ def sobel_magnitude(spark, data_dir):
 def label_components(spark, data_dir):
     """Labelled voxels, plus the number of components per image and time point
     written beside them."""
-    labels = write_table(vx.label_components(valid(spark, data_dir)), work_path(spark, "labels"))
+    labels = write_table(volumes.label_components(valid(spark, data_dir)), work_path(spark, "labels"))
     counts = labels.groupBy("image_id", "t").agg(F.max("label").alias("components"))
     write_table(counts, work_path(spark, "label_counts"))
     return labels
 
 
 def _labels(spark, data_dir):
-    return write_table(vx.label_components(valid(spark, data_dir)), work_path(spark, "labels"))
+    return write_table(volumes.label_components(valid(spark, data_dir)), work_path(spark, "labels"))
 
 
 def select_object(spark, data_dir):
@@ -106,7 +112,7 @@ def center_of_mass(spark, data_dir):
 
 
 def distance_transform(spark, data_dir):
-    return vx.distance_transform(valid(spark, data_dir))
+    return volumes.distance_transform(valid(spark, data_dir))
 
 
 def _frames(spark, data_dir):
@@ -121,7 +127,7 @@ def ejection_fraction(spark, data_dir):
     """Ejection figures of cardiac series; the volume series is written."""
     imgs = images(spark, data_dir).where(F.col("modality") == "cardiac_mr")
     good = valid(spark, data_dir).where(F.col("modality") == "cardiac_mr")
-    labels = write_table(vx.label_components(good), work_path(spark, "labels"))
+    labels = write_table(volumes.label_components(good), work_path(spark, "labels"))
     vols = write_table(vx.region_volume(labels, imgs, good.select("image_id", "t").distinct()),
                        work_path(spark, "volume_series"))
     return vx.ejection_fraction(vols)
@@ -155,6 +161,25 @@ def best_registration(spark, data_dir):
     return vx.best_registration(valid(spark, data_dir).where(F.col("modality") == "cardiac_mr"))
 
 
+def align_series(spark, data_dir):
+    """Align the frames of each heart series with its first frame, over all shifts.
+
+    Shows the mean absolute difference before and after; the voxels of the
+    aligned series are written."""
+    series = valid(spark, data_dir).where(F.col("modality") == "cardiac_mr").select(
+        "image_id", "t", "z", "ny", "nx", "pixels")
+    moves = write_table(volumes.best_moves(series), work_path(spark, "moves"))
+    aligned = write_table(volumes.moved(series, moves), work_path(spark, "aligned_slices"))
+    write_table(vx.to_voxels(aligned), work_path(spark, "aligned_voxels"))
+
+    def errors(slices: DataFrame, name: str) -> DataFrame:
+        return vx.image_error(slices).select("image_id", "t", F.col("mae").alias(name))
+
+    return (moves.join(errors(series, "mae_before"), ["image_id", "t"], "left")
+            .join(errors(aligned, "mae_after"), ["image_id", "t"], "left")
+            .select("image_id", "t", "angle", "dy", "dx", "iou", "mae_before", "mae_after"))
+
+
 # ---------------------------------------------------------------- SQL
 # DuckDB statements over ``images`` and ``image_slices`` stating what the jobs return.
 

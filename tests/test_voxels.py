@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import deque
 
 import numpy as np
+import pytest
 
 from tessera.operators import voxel_kernels as K
 from tessera.operators import voxels as vx
@@ -39,37 +39,19 @@ def test_gaussian_keeps_constant_and_sobel_zero():
     assert np.allclose(K.sobel(img)[2], 0.0)
 
 
-def test_labels_match_breadth_first_search():
-    rng = np.random.default_rng(4)
-    m = rng.random((3, 8, 8)) > 0.55
-    got = K.label_components(m)
-    seen = np.zeros(m.shape, int)
-    label = 0
-    for flat in range(m.size):
-        p = np.unravel_index(flat, m.shape)
-        if m[p] and not seen[p]:
-            label += 1
-            queue = deque([p])
-            seen[p] = label
-            while queue:
-                z, y, x = queue.popleft()
-                for dz, dy, dx in [(1, 0, 0), (-1, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0, -1)]:
-                    q = (z + dz, y + dy, x + dx)
-                    if all(0 <= q[i] < m.shape[i] for i in range(3)) and m[q] and not seen[q]:
-                        seen[q] = label
-                        queue.append(q)
-    assert (got == seen).all()
-
-
-def test_distance_transform_matches_brute_force():
-    rng = np.random.default_rng(1)
-    m = rng.random((3, 6, 5)) > 0.3
-    spacing = (2.0, 1.0, 0.5)
-    got = np.sqrt(K.squared_edt(m, spacing))
-    bg = np.argwhere(~m)
-    for p in np.argwhere(m):
-        want = min(math.sqrt(sum(((p[i] - q[i]) * spacing[i]) ** 2 for i in range(3))) for q in bg)
-        assert abs(got[tuple(p)] - want) < 1e-9
+@pytest.mark.parametrize("size, p", [(1, 50), (3, 0), (3, 60), (3, 100), (5, 37.5), (9, 50), (15, 90)])
+def test_percentiles_match_sorting(size, p):
+    img = np.random.default_rng(size).integers(0, 40, (6, 11)).astype(float)
+    padded = np.pad(img, size // 2, mode="symmetric")
+    windows = np.lib.stride_tricks.sliding_window_view(padded, (size, size)).reshape(6, 11, -1)
+    want = np.sort(windows, axis=-1)[..., min(int(size * size * p // 100), size * size - 1)]
+    assert (K.percentile(img, size, p) == want).all()
+    assert (K.percentile(img, size, p, cells=200) == want).all()
+
+
+def test_percentile_golden():
+    img = np.array([[93, 36, 87], [18, 49, 51], [45, 32, 63]], float)
+    assert K.percentile(img, 3, 60)[1, 1] == 51
 
 
 def test_rotation_by_zero_is_identity_and_quarter_turn():
@@ -92,20 +74,6 @@ def test_slice_jobs_on_tables(spark, small_dir):
     assert good.count() + bad.count() > 0
 
 
-def _with_a_gap(spark, planes, nz):
-    rows = [(1, 0, z, nz, 4, 4, 1.0, 1.0, 1.0, [200] * 16) for z in planes]
-    return spark.createDataFrame(rows, "image_id long, t int, z int, nz int, ny int, nx int, dz double, dy double, "
-                                       "dx double, pixels array<smallint>")
-
-
-def test_absent_planes_separate_objects_and_are_no_background(spark):
-    from tessera.operators.voxels import distance_transform, label_components
-    volume = _with_a_gap(spark, [0, 1, 2, 4, 5, 6], 7)
-    assert distance_transform(volume).count() == 0
-    labels = {r.z: r.label for r in label_components(volume).collect()}
-    assert {labels[z] for z in labels if z < 3}.isdisjoint({labels[z] for z in labels if z > 3})
-
-
 def test_objects_are_measured_alone_and_together(spark):
     rows = [(1, 0, 0, 0, 0, 2.0, 1), (1, 0, 0, 0, 1, 6.0, 1), (1, 0, 1, 3, 3, 2.0, 2), (1, 0, 1, 3, 4, 300.0, 2),
             (2, 0, 0, 0, 0, 0.0, 1), (1, 0, 2, 0, 0, 9.0, None)]
