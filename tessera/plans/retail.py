@@ -93,6 +93,11 @@ def invoice_baskets(spark: SparkSession, data_dir: str, country: str = "France")
     return baskets.invoice_baskets(lines(spark, data_dir), country)
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str, country: str = "France", min_support: float = 0.01) -> DataFrame:
+    """Product sets bought together in one country, without those that a larger set already tells."""
+    return baskets.closed_itemsets(baskets.invoice_baskets(lines(spark, data_dir), country), min_support)
+
+
 def common_itemsets(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
                     min_support: float = 0.011) -> DataFrame:
     """All product sets on at least 1.1 % of the invoices of the country with most of them."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
-from tessera.operators.baskets import association_rules, frequent_itemsets, recommend_from_rules
+import pytest
+
+from tessera.operators.baskets import association_rules, closed_itemsets, frequent_itemsets, recommend_from_rules
 
 
 def _baskets(spark, rows):
@@ -56,3 +58,24 @@ def test_recommendations_take_best_lift_then_item(spark):
     got = {(r.stock_code, r.rank): (r.recommended, r.lift) for r in recommend_from_rules(rules, 2).collect()}
     assert got[("a", 1)] == ("d", 3.0) and got[("a", 2)] == ("b", 2.0)
     assert got[("c", 1)] == ("a", 3.0) and got[("c", 2)] == ("b", 3.0)
+
+
+@pytest.mark.parametrize("branch_baskets", [20_000, 12, 0])
+def test_closed_sets_tell_the_support_of_every_set(spark, branch_baskets):
+    rng = random.Random(5)
+    items = ["", " ", "a", "b", "ab", "é", "c", "d"]
+    rows = [rng.sample(items, rng.randint(0, 6)) for _ in range(70)] + [["a", "b"]] * 6 + [["c", "d", "é"]] * 4
+    baskets = [frozenset(b) for b in rows]
+    support = {frozenset(c): sum(set(c) <= b for b in baskets) for k in range(1, 9) for c in itertools.combinations(items, k)}
+    support = {s: n for s, n in support.items() if n >= 3}
+    want = {s: n for s, n in support.items() if not any(s < t and m == n for t, m in support.items())}
+    got = closed_itemsets(_baskets(spark, rows), 3 / len(rows), branch_baskets).collect()
+    assert {frozenset(r.items): r.baskets for r in got} == want and len(got) == len(want)
+    assert all(r.items == sorted(r.items) and r.size == len(r.items) and r.support == r.baskets / len(rows) for r in got)
+    assert all(max(r.baskets for r in got if s <= set(r.items)) == n for s, n in support.items())
+
+
+def test_closed_sets_of_single_baskets_and_of_none(spark):
+    got = closed_itemsets(_baskets(spark, [["1", "2", "3"], ["1", "2", "3", "4"], ["1"] + [str(i) for i in range(100, 160)]]), 0.01)
+    assert sorted((r.size, r.baskets) for r in got.collect()) == [(1, 3), (3, 2), (4, 1), (61, 1)]
+    assert closed_itemsets(_baskets(spark, []), 0.01).count() == 0
