@@ -91,40 +91,6 @@ def auc_value(pred: DataFrame, label: str, score: str) -> float | None:
     return metrics.auc(pred, label, score)
 
 
-# ------------------------------------------------------ boosting rounds
-
-
-def staged_validation_loss(model, valid: DataFrame) -> list[float]:
-    """Log loss of the model truncated to 1, 2, ... trees on ``valid``
-    (MLlib's logistic loss is twice the log loss)."""
-    return [v / 2.0 for v in model.evaluateEachIteration(valid)]
-
-
-def early_stopping(train: DataFrame, valid: DataFrame, label: str, max_rounds: int = 1000, patience: int = 30,
-                   step: float = 0.1, depth: int = 3, seed: int = SEED):
-    """Boost until the validation loss has not improved for ``patience``
-    rounds, and return the losses, the best round and the model of that many
-    rounds.  Trees do not depend on the total round count, so models of
-    64, 128, ... rounds are prefixes of one another; the search doubles
-    until the stopping round is inside the trained range."""
-    rounds = min(64, max_rounds)
-    while True:
-        model = GBTClassifier(labelCol=label, maxIter=rounds, stepSize=step, maxDepth=depth, seed=seed).fit(train)
-        losses = staged_validation_loss(model, valid)
-        best, stop = 0, None
-        for i in range(1, len(losses)):
-            if losses[i] < losses[best]:
-                best = i
-            if i - best >= patience:
-                stop = i
-                break
-        if stop is not None or rounds >= max_rounds:
-            m = (stop + 1) if stop is not None else len(losses)
-            kept = GBTClassifier(labelCol=label, maxIter=best + 1, stepSize=step, maxDepth=depth, seed=seed)
-            return losses[:m], best + 1, kept.fit(train)
-        rounds = min(rounds * 2, max_rounds)
-
-
 def feature_importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
     imp = model.featureImportances.toArray()
     total = float(imp.sum())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import features as feat
-from tessera.operators import frame, metrics, models
+from tessera.operators import boosting, frame, metrics, models
 from tessera.plans import cover as cover_plan
 from tessera.plans import housing
 from tessera.session import work_path, write_table
@@ -144,12 +144,14 @@ def kfold_oof_predictions(spark: SparkSession, data_dir: str, k: int = 5, seed:
 
 
 def early_stopping_fit(spark: SparkSession, data_dir: str, max_rounds: int = 1000, patience: int = 30) -> DataFrame:
+    """The validation loss of every boosting round; training stops by itself and the best round's trees are saved."""
     labelled, _ = _binary(spark, data_dir)
-    split = frame.holdout_split(labelled, "id", [0.8, 0.2], ["train", "valid"], 1).cache()
-    losses, best, _model = models.early_stopping(split.where("split = 'train'"), split.where("split = 'valid'"),
-                                                 "label", max_rounds, patience)
-    split.unpersist()
-    return spark.createDataFrame([(i + 1, float(v), i + 1 == best) for i, v in enumerate(losses)],
+    split = frame.holdout_split(labelled, "id", [0.8, 0.2], ["train", "valid"], 1).select("label", "features", "split")
+    fitted = boosting.boost(split, "label", [0.0, 1.0], max_rounds=max_rounds, patience=patience, step=0.1, depth=3)
+    base = work_path(spark, "early_stopping")
+    for number, trees in enumerate(fitted.rounds, 1):
+        trees[1].write().overwrite().save(f"{base}/round{number}")
+    return spark.createDataFrame([(i + 1, float(v), i + 1 == fitted.best) for i, v in enumerate(fitted.losses)],
                                  "round int, validation_loss double, is_best boolean")
 
 
@@ -358,26 +360,23 @@ def multiclass_baseline(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
     split = frame.stratified_split(data, "id", "cover_type", 0.2, seed)
     weighted = feat.balanced_weights(split, "cover_type").cache()
     train = weighted.where("split = 'train'")
+    classes = list(range(1, 8))
+    boosted = boosting.boost(weighted.select("split", "cover_type", "features"), "cover_type", classes, max_rounds=10, seed=seed)
+    forest = RandomForestClassifier(numTrees=30, maxDepth=10, seed=seed, weightCol="weight").fit(train).transform(weighted)
     fitted = {
-        "boosted_trees": OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=4, seed=seed), parallelism=4).fit(train),
-        "balanced_forest": RandomForestClassifier(numTrees=30, maxDepth=10, seed=seed, weightCol="weight").fit(train),
+        "boosted_trees": boosted.rows.withColumn("prediction", boosting.most_likely(classes)),
+        "balanced_forest": _class_predictions(forest).withColumn("probabilities", vector_to_array("probability")),
     }
     out, reports = None, None
-    for name, model in fitted.items():
-        pred = _class_predictions(model.transform(weighted)).withColumnRenamed("cover_type", "label_class")
-        base = pred.select("split", F.col("label_class").alias("label"), "prediction",
-                           *(["probability"] if "probability" in pred.columns else []))
+    for name, pred in fitted.items():
+        base = pred.select("split", F.col("cover_type").alias("label"), "prediction", "probabilities")
         mm = metrics.macro_metrics(base.select("split", "label", "prediction"))
-        if "probability" in pred.columns:
-            probs = base.withColumn("probs", vector_to_array("probability"))
-            aucs = None
-            for s in ("train", "test"):
-                a = metrics.multiclass_auc(probs.where(F.col("split") == s), "label", "probs", list(range(1, 8)))
-                a = a.where("mode = 'ovr'").select(F.lit(s).alias("split"), F.col("auc").alias("ovr_auc"))
-                aucs = a if aucs is None else aucs.unionByName(a)
-            mm = mm.join(aucs, "split", "left")
-        else:
-            mm = mm.withColumn("ovr_auc", F.lit(None).cast("double"))
+        aucs = None
+        for s in ("train", "test"):
+            a = metrics.multiclass_auc(base.where(F.col("split") == s), "label", "probabilities", classes)
+            a = a.where("mode = 'ovr'").select(F.lit(s).alias("split"), F.col("auc").alias("ovr_auc"))
+            aucs = a if aucs is None else aucs.unionByName(a)
+        mm = mm.join(aucs, "split", "left")
         mm = mm.select(F.lit(name).alias("model"), "split", "accuracy", "macro_precision", "macro_recall",
                        "macro_f1", "ovr_auc")
         rep = metrics.classification_report(base.where("split = 'test'")).withColumn("model", F.lit(name))
@@ -389,6 +388,28 @@ def multiclass_baseline(spark: SparkSession, data_dir: str, seed: int = 1) -> Da
     return out
 
 
+def cover_type_scoring(spark: SparkSession, data_dir: str, max_rounds: int = 1000, patience: int = 30, seed: int = 1) -> DataFrame:
+    """Class probabilities and predicted cover type of a held-back fifth of the plots.
+
+    Trees are boosted on three fifths until another fifth stops improving.  The
+    losses of all rounds and the test metrics are written."""
+    data, _ = _cover_prepared(spark, data_dir)
+    classes = sorted(r[0] for r in data.select("cover_type").distinct().collect())
+    split = frame.holdout_split(data, "id", [0.6, 0.2, 0.2], ["train", "valid", "test"], seed)
+    fitted = boosting.boost(split.select("id", "split", "cover_type", "features"), "cover_type", classes,
+                            max_rounds=max_rounds, patience=patience, seed=seed)
+    scored = write_table(
+        fitted.rows.where("split = 'test'").select("id", "cover_type", boosting.most_likely(classes).alias("prediction"), "probabilities"),
+        work_path(spark, "cover_type_scores"))
+    write_table(spark.createDataFrame(list(enumerate(fitted.losses, 1)), "round int, validation_loss double"),
+                work_path(spark, "cover_type_losses"))
+    auc = metrics.multiclass_auc(scored, "cover_type", "probabilities", classes)
+    accuracy = scored.agg(F.avg((F.col("cover_type") == F.col("prediction")).cast("double")).alias("value"))
+    write_table(auc.select(F.concat("mode", F.lit("_auc")).alias("metric"), F.col("auc").alias("value"))
+                .union(accuracy.select(F.lit("accuracy"), "value")), work_path(spark, "cover_type_report"))
+    return scored
+
+
 # ---------------------------------------------------------------- search
 
 

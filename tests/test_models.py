@@ -5,18 +5,62 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 
-from tessera.operators.models import early_stopping
-from tessera.plans.modelling import house_price_scoring
+from tessera.operators import boosting
+from tessera.plans.modelling import cover_type_scoring, early_stopping_fit, house_price_scoring
 
 
-def test_early_stopping_returns_the_best_round(spark):
+def _points(spark, n=600):
+    """Three classes by angle, with a few wrong labels."""
     random = np.random.default_rng(0)
-    x = random.normal(size=(400, 2))
-    rows = [(float(a), float(b), float(a + random.normal() > 0)) for a, b in x]
-    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
-        spark.createDataFrame(rows, "a double, b double, label double"))
-    losses, best, model = early_stopping(df.limit(200), df.limit(200), "label", max_rounds=6, patience=2)
-    assert model.getNumTrees == best == int(np.argmin(losses)) + 1
+    x = random.normal(size=(n, 2))
+    angle = np.floor((np.arctan2(x[:, 1], x[:, 0]) + np.pi) / (2 * np.pi) * 3).clip(0, 2).astype(int)
+    label = np.where(random.random(n) < 0.05, random.integers(0, 3, n), angle)
+    rows = [(i, float(a), float(b), int(y) * 10, ["train", "valid", "test"][i % 3]) for i, ((a, b), y) in enumerate(zip(x, label))]
+    return VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(rows, "id long, a double, b double, label int, split string"))
+
+
+def _loss(rows, classes):
+    return -np.mean([np.log(r.probabilities[classes.index(r.label)]) for r in rows])
+
+
+def test_boosting_stops_by_itself_and_keeps_the_best_round(spark):
+    rows = _points(spark)
+    fitted = boosting.boost(rows, "label", [0, 10, 20], patience=3, depth=3)
+    assert fitted.best == int(np.argmin(fitted.losses)) + 1 == len(fitted.rounds) == len(fitted.losses) - 3
+    scored = fitted.rows.withColumn("prediction", boosting.most_likely([0, 10, 20])).collect()
+    assert np.isclose(_loss([r for r in scored if r.split == "valid"], [0, 10, 20]), min(fitted.losses))
+    assert all(np.isclose(sum(r.probabilities), 1) for r in scored) and len(scored) == 600
+    assert np.mean([r.prediction == r.label for r in scored if r.split == "test"]) > 0.85
+    again = boosting.boost(rows, "label", [0, 10, 20], patience=3, depth=3)
+    assert again.losses == fitted.losses
+
+
+def test_two_classes_need_one_tree_a_round(spark):
+    rows = _points(spark).where("label < 20")
+    fitted = boosting.boost(rows, "label", [0, 10], max_rounds=12, patience=30, depth=2)
+    assert len(fitted.losses) == 12 and all(list(trees) == [1] for trees in fitted.rounds)
+    assert min(fitted.losses) < 0.4 < fitted.losses[0]
+
+
+def test_early_stopping_lists_the_rounds(spark, small_dir):
+    got = early_stopping_fit(spark, small_dir, patience=4).orderBy("round").collect()
+    assert [r.round for r in got] == list(range(1, len(got) + 1))
+    best = [r.round for r in got if r.is_best]
+    assert best == [len(got) - 4] and min(got, key=lambda r: r.validation_loss).round == best[0]
+
+
+def test_cover_types_are_predicted_better_than_by_their_shares(spark, mid_dir):
+    got = cover_type_scoring(spark, mid_dir, max_rounds=8).toPandas()
+    n = spark.read.parquet(f"{mid_dir}/cover_task.parquet").count()
+    assert abs(len(got) - 0.2 * n) <= 4 * np.sqrt(0.16 * n) + 1
+    probabilities = np.stack(got["probabilities"])
+    classes = sorted(spark.read.parquet(f"{mid_dir}/cover_task.parquet").toPandas()["cover_type"].unique())
+    assert np.allclose(probabilities.sum(1), 1) and (got["prediction"] == np.array(classes)[probabilities.argmax(1)]).all()
+    shares = got["cover_type"].value_counts(normalize=True)
+    assert (got["prediction"] == got["cover_type"]).mean() > shares.max()
+    true = probabilities[np.arange(len(got)), [classes.index(c) for c in got["cover_type"]]]
+    assert -np.log(true).mean() < -(shares * np.log(shares)).sum()
 
 
 def test_house_prices_are_predicted_better_than_by_their_mean(spark, mid_dir):
