@@ -53,7 +53,7 @@ def bin_by_edges(c: str | Column, edges: Sequence[float | None], labels: Sequenc
     if len(edges) != len(labels) + 1:
         raise ValueError("need one more edge than labels")
     if edges[0] is None:
-        return F.lit(None)
+        return F.when(F.lit(False), F.lit(labels[0]))  # NULL of the labels' type
     expr = None
     for upper, label in zip(edges[1:], labels):
         cond = c <= F.lit(upper)

@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import elapsed_days, scale_min_max
+from tessera.functions.columns import bin_by_edges, elapsed_days, scale_min_max
 from tessera.session import checkpoint_dir, ship_package
 from tessera.operators import likelihood
 from tessera.operators.optimize import minimize_bfgs
-from tessera.operators.stats import clip, global_row_number, outlier_fences, quantile_bins
+from tessera.operators.stats import clip, exact_quantiles, global_row_number, outlier_fences, quantile_bins
 
 LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date",
                 "price", "customer_id", "country"]
@@ -75,8 +75,9 @@ def rfm_scores(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     checkpoint_dir(lines.sparkSession)
     per_customer = per_customer.checkpoint(eager=True)
     ranked = global_row_number(per_customer, ["frequency", "customer_id"], "_rank")
-    n = ranked.count()
-    binned = quantile_bins(ranked, "recency", [5, 4, 3, 2, 1], "recency_score")
+    n = per_customer.count()
+    edges = exact_quantiles(per_customer, ["recency"], [i / 5 for i in range(6)])["recency"]
+    binned = ranked.withColumn("recency_score", bin_by_edges("recency", edges, [5, 4, 3, 2, 1]))
     if n > 1:
         f_score = F.greatest(F.lit(1), F.ceil((F.col("_rank") - 1) * 5.0 / (n - 1)))
     else:

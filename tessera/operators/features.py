@@ -113,12 +113,15 @@ def one_hot_decode(df: DataFrame, key: str, columns: Sequence[str], sep: str = "
     return df.select(key, *outs)
 
 
-def distinct_at_least(df: DataFrame, columns: Sequence[str], threshold: int) -> list[str]:
-    """Columns with more than ``threshold`` distinct non-NULL values (one job)."""
-    rows = (_stack_columns(df, columns, "double").where(F.col("value").isNotNull())
-            .select("column_name", "value").distinct().groupBy("column_name").count().collect())
-    many = {r["column_name"] for r in rows if r["count"] > threshold}
-    return [c for c in columns if c in many]
+def more_than_two_values(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Columns in which some value lies between the smallest and the largest."""
+    if not columns:
+        return []
+    values = [F.col(c).cast("double") for c in columns]
+    ends = df.agg(*[f(v).alias(f"{n}{i}") for i, v in enumerate(values) for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    between = df.agg(*[F.max((v > F.lit(ends[f"lo{i}"])) & (v < F.lit(ends[f"hi{i}"]))).alias(f"b{i}")
+                       for i, v in enumerate(values)]).first()
+    return [c for i, c in enumerate(columns) if between[f"b{i}"]]
 
 
 def min_max_scale(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -253,7 +256,7 @@ def house_features(df: DataFrame, key: str = "id", target: str = "sale_price", r
     nums = numeric_columns(rared, exclude=[key, target])
     clipped = outlier_clip(rared, nums, keep=[key, target] + strings).checkpoint(eager=True)
     indicators = one_hot_long(clipped, key, strings)
-    scaled_cols = distinct_at_least(clipped, nums, 2)
+    scaled_cols = more_than_two_values(clipped, nums)
     scaled = min_max_scale(clipped, scaled_cols, keep=[key, target] + strings + [c for c in nums if c not in scaled_cols])
     numbers = scaled.select(F.col(key).alias("id"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in [*nums, target]])).alias("_f"))

@@ -1,112 +1,145 @@
 """Exact k-nearest-neighbour search without comparing all pairs.
 
-Reference rows are grouped into balls around seeded pivot rows.  A first,
-cheap pass searches each query's nearest balls and gives an upper bound on
-its k-th distance; the exact pass then visits only the balls that can hold a
-closer row (pivot distance minus ball radius within the bound) and, inside
-them, only rows that pass the triangle-inequality test on their own pivot
-distance.  The result equals brute force, ties broken by the smaller key,
-while the work follows the local density of the data.  Distances are
-computed with NumPy in Arrow batches; joins and top-k run in Spark.
+Reference rows are arranged in a tree of balls: every ball with more than a few
+thousand rows is split around some of its own rows, so dense regions get more and
+smaller balls.  Queries go down the tree together, one level a step.  The sizes of
+the balls bound the distance of the k-th neighbour, and a ball that lies farther
+away is left with all that it contains.  Only the rows of the last balls are
+compared, with NumPy.  The result equals brute force, ties broken by the smaller key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir, ship_package
-
-
-def _pivot_distances(df: DataFrame, cols: Sequence[str], pivots: np.ndarray, keep: Sequence[str],
-                     nearest: int | None = None) -> DataFrame:
-    """Per row: the distance to every pivot (as an array) or, with
-    ``nearest``, the ids of its nearest pivots."""
-    cols, keep = list(cols), list(keep)
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{c}` {fields[c]}" for c in keep) + ", _pd array<double>"
-
-    def run(batches):
-        for pdf in batches:
-            X = pdf[cols].to_numpy(dtype=float)
-            d = np.sqrt(((X[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
-            out = pdf[keep].copy()
-            out["_pd"] = list(d)
-            yield out
-
-    return df.select(*keep, *[c for c in cols if c not in keep]).mapInPandas(run, schema)
+from tessera.session import ship_package, work_path, write_table
+
+LEAF_ROWS = 2000  # a ball with more distinct rows is split
+FAN = 32  # balls that a split makes
+LEVELS = 12  # deeper balls stay whole; ids of balls fill a long integer by then
+GROUP_QUERIES = 5000  # queries compared with one ball in one task
+ROUNDING = 1 + 1e-9  # bounds and distances are computed in different ways
+
+
+def _distance(a: Column, b: Column) -> Column:
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s))
+
+
+def _ball_tree(rows: DataFrame, leaf_rows: int, seed: int) -> tuple[DataFrame, list[DataFrame]]:
+    """(rows with their last ``ball``, one table of balls per level).
+
+    ``rows`` has row_key and at.  A level lists parent, ball, centre, radius and
+    size of the balls that the splits of the level before have made."""
+    spark = rows.sparkSession
+    rows = write_table(rows.withColumn("ball", F.lit(0).cast("long")), work_path(spark, "balls"))
+    levels: list[DataFrame] = []
+    while len(levels) < LEVELS:
+        large = rows.groupBy("ball").count().where(F.col("count") > leaf_rows).select("ball")
+        if large.isEmpty():
+            break
+        order = Window.partitionBy("ball").orderBy(F.xxhash64("row_key", F.lit(seed + len(levels))), "row_key")
+        centres = (rows.join(large, "ball", "left_semi").withColumn("number", F.row_number().over(order))
+                   .where(F.col("number") <= FAN).groupBy("ball")
+                   .agg(F.array_sort(F.collect_list(F.struct("number", "at"))).alias("centres")))
+        nearest = F.array_min(F.transform("centres", lambda c: F.struct(
+            _distance(c["at"], F.col("at")).alias("far"), c["number"].alias("number"), c["at"].alias("centre"))))
+        dealt = rows.join(centres, "ball", "left").withColumn("nearest", nearest)
+        dealt = write_table(dealt.select(
+            *[c for c in rows.columns if c != "ball"], F.when(F.col("nearest").isNotNull(), F.col("ball")).alias("parent"),
+            F.coalesce(F.col("ball") * (FAN + 1) + F.col("nearest.number"), F.col("ball")).alias("ball"),
+            F.col("nearest.far").alias("far"), F.col("nearest.centre").alias("centre")), work_path(spark, "balls"))
+        levels.append(dealt.where("parent IS NOT NULL").groupBy("parent", "ball").agg(
+            F.first("centre").alias("centre"), (F.max("far") * ROUNDING).alias("radius"), F.count("*").alias("size")))
+        rows = dealt.select(*rows.columns)
+    return rows, levels
+
+
+def _within_reach(reached: DataFrame, k: int) -> DataFrame:
+    """Drop balls that lie beyond the nearest ones that hold ``k`` rows together; those are marked ``enough``."""
+    w = Window.partitionBy("query_key").orderBy(F.col("far") + F.col("radius"), "ball").rowsBetween(Window.unboundedPreceding, 0)
+    all_ = Window.partitionBy("query_key")
+    return (reached.withColumn("held", F.sum("size").over(w))
+            .withColumn("enough", F.col("held") - F.col("size") < k)
+            .withColumn("reach", F.max(F.when(F.col("enough"), F.col("far") + F.col("radius"))).over(all_))
+            .where(F.col("far") - F.col("radius") <= F.col("reach") * ROUNDING).drop("held", "reach"))
+
+
+def _compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The k nearest rows (and ties) in the given balls, as (query_key, row_key, distance).
+
+    A ball with very many queries is compared with them in several tasks."""
+    counts = queries.groupBy("ball").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("groups"))
+    dealt = queries.join(counts, "ball").withColumn("group", F.pmod(F.xxhash64("query_key"), F.col("groups")).cast("int"))
+    copied = rows.join(counts, "ball").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    keys = {name: df.schema[name].dataType.simpleString() for df, name in [(queries, "query_key"), (rows, "row_key")]}
+
+    def compare(near: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        places = np.stack(near["at"]) if len(near) else np.empty((0, 0))
+        for start in range(0, len(asked) if len(near) else 0, 500):
+            part = asked.iloc[start:start + 500]
+            squares = np.zeros((len(part), len(near)))
+            for a, b in zip(np.stack(part["at"]).T, places.T):
+                squares += (a[:, None] - b) ** 2
+            distance = np.sqrt(squares)
+            last = np.partition(distance, k - 1, axis=1)[:, k - 1] if k < len(near) else np.full(len(part), np.inf)
+            q, r = np.nonzero(distance <= last[:, None])
+            found.append(pd.DataFrame({"query_key": part["query_key"].to_numpy()[q], "row_key": near["row_key"].to_numpy()[r],
+                                       "distance": distance[q, r]}))
+        return pd.concat(found) if found else pd.DataFrame({"query_key": [], "row_key": [], "distance": []})
+
+    return (copied.select("ball", "group", "row_key", "at").groupBy("ball", "group")
+            .cogroup(dealt.select("ball", "group", "query_key", "at").groupBy("ball", "group"))
+            .applyInPandas(compare, f"query_key {keys['query_key']}, row_key {keys['row_key']}, distance double"))
 
 
 def knn_neighbours(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[str], k: int = 5,
-                   pivots: int | None = None, seed: int = 7, extra: Sequence[str] = ()) -> DataFrame:
+                   leaf_rows: int = LEAF_ROWS, seed: int = 7, extra: Sequence[str] = ()) -> DataFrame:
     """The k nearest reference rows (Euclidean, ties by smaller key) of every
-    query row: (query key, rank, neighbour key, distance, *extra)."""
+    query row: (query key, rank, neighbour key, distance, *extra).
+
+    ``key`` is unique in either table.  Of reference rows at the same place only
+    the k with the smallest keys can be neighbours; the others are left out first,
+    so a ball can always be split.  With many features distances hardly differ and
+    most balls stay in reach: bound the reference rows then.
+    """
     spark = ref.sparkSession
     ship_package(spark)
-    checkpoint_dir(spark)
-    feats = list(features)
-    n_ref = ref.count()
-    n_piv = pivots or max(1, min(1024, int(math.sqrt(max(n_ref, 1)))))
-    # seeded pivot sample: a bounded number of reference rows on the Spark driver
-    frac = min(1.0, 3.0 * n_piv / max(n_ref, 1))
-    sample = (ref.where(F.rand(seed) < frac).orderBy(F.xxhash64(F.col(key), F.lit(seed))).limit(n_piv)
-              .select(*feats).collect())
-    if not sample:
-        return spark.createDataFrame([], f"{key} long, rank int, neighbour long, distance double")
-    P = np.array([[float(v) for v in row] for row in sample])
-
-    r_cols = [key, *feats, *extra]
-    r_rows = _pivot_distances(ref.select(*r_cols), feats, P, r_cols)
-    refs = (r_rows.withColumn("_pid", F.array_position(F.col("_pd"), F.array_min("_pd")).cast("int") - 1)
-            .withColumn("_dp", F.array_min("_pd")).drop("_pd")
-            .select(F.col(key).alias("_rk"), *[F.col(c).alias(f"_r_{c}") for c in feats], *extra, "_pid", "_dp"))
-    refs = refs.checkpoint(eager=True)
-    radius = refs.groupBy("_pid").agg(F.max("_dp").alias("_rad"))  # one row per pivot
-    rad = np.full(len(P), -np.inf)
-    for r in radius.collect():
-        rad[r["_pid"]] = r["_rad"]
-
-    q_rows = _pivot_distances(qry.select(key, *feats), feats, P, [key, *feats])
-    queries = q_rows.select(F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{c}") for c in feats], "_pd") \
-        .checkpoint(eager=True)
-
-    def dist(prefix_a: str, prefix_b: str):
-        s = None
-        for c in feats:
-            d = F.col(f"{prefix_a}{c}") - F.col(f"{prefix_b}{c}")
-            s = d * d if s is None else s + d * d
-        return F.sqrt(s)
-
-    # pass 1: an upper bound from the balls of the nearest pivots that hold at least k rows together
-    probe_n = min(len(P), 3)
-    near = queries.select("_qk", *[f"_q_{c}" for c in feats], F.slice(
-        F.transform(F.array_sort(F.transform("_pd", lambda d, i: F.struct(d.alias("d"), i.alias("i")))),
-                    lambda s: s["i"]), 1, probe_n).alias("_near"))
-    first = (near.select("*", F.explode("_near").alias("_pid")).drop("_near")
-             .join(refs.select("_rk", "_pid", *[f"_r_{c}" for c in feats]), "_pid")
-             .select("_qk", "_rk", dist("_q_", "_r_").alias("_d")))
-    w = Window.partitionBy("_qk").orderBy("_d", "_rk")
-    bound = (first.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
-             .groupBy("_qk").agg(F.max("_d").alias("_ub"), F.count(F.lit(1)).alias("_cnt"))
-             .select("_qk", F.when(F.col("_cnt") >= min(k, n_ref), F.col("_ub"))
-                     .otherwise(F.lit(float("inf"))).alias("_ub")))
-    # pass 2: every ball that can hold a row within the bound, and the rows in it that can
-    rad_arr = F.array(*[F.lit(float(v)) for v in rad]).cast("array<double>")
-    qb = queries.join(bound, "_qk", "left").withColumn(
-        "_ub", F.coalesce("_ub", F.lit(float("inf"))) * (1 + 1e-9) + 1e-12)  # distances from NumPy and Spark may differ
-    balls = qb.select("*", F.posexplode("_pd").alias("_pid", "_dq")) \
-        .where(F.col("_dq") - F.element_at(rad_arr, F.col("_pid") + 1) <= F.col("_ub"))
-    cand = (balls.join(refs, "_pid")
-            .where(F.abs(F.col("_dq") - F.col("_dp")) <= F.col("_ub"))
-            .select("_qk", "_rk", *extra, dist("_q_", "_r_").alias("_d"), "_ub")
-            .where(F.col("_d") <= F.col("_ub")))
-    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select(F.col("_qk").alias(key), F.col("rank").cast("int"), F.col("_rk").alias("neighbour"),
-                      F.col("_d").alias("distance"), *extra)
+    at = F.array(*[F.col(c).cast("double") for c in features])
+    same_place = Window.partitionBy("at").orderBy("row_key")
+    rows = (ref.select(F.col(key).alias("row_key"), at.alias("at")).withColumn("copy", F.row_number().over(same_place))
+            .where(F.col("copy") <= k).drop("copy"))
+    rows, levels = _ball_tree(rows, leaf_rows, seed)
+    reached = qry.select(F.col(key).alias("query_key"), at.alias("at"), F.lit(0).cast("long").alias("ball"), F.lit(0.0).alias("far"),
+                         F.lit(float("inf")).alias("radius"), F.lit(k).cast("long").alias("size"), F.lit(True).alias("enough"))
+    for level in levels:
+        inside = level.select(F.col("parent").alias("ball"), F.struct("ball", "centre", "radius", "size").alias("inner"))
+        down = reached.join(inside, "ball", "left")
+
+        def inner(name: str, down: DataFrame = down) -> Column:
+            return F.coalesce(F.col(f"inner.{name}"), F.col(name)).alias(name)
+
+        reached = _within_reach(down.select("query_key", "at", inner("ball"), F.coalesce(
+            _distance(F.col("inner.centre"), F.col("at")), F.col("far")).alias("far"), inner("radius"), inner("size")), k)
+    reached = write_table(reached, work_path(spark, "reached"))
+    first = write_table(_compared(rows, reached.where("enough"), k), work_path(spark, "nearest"))
+    w = Window.partitionBy("query_key").orderBy("distance", "row_key")
+    bound = (first.withColumn("rank", F.row_number().over(w)).where(F.col("rank") == k)
+             .select("query_key", F.col("distance").alias("bound")))
+    rest = reached.where("NOT enough").join(bound, "query_key", "left").where(
+        F.col("bound").isNull() | (F.col("far") - F.col("radius") <= F.col("bound") * ROUNDING))
+    found = (first.union(_compared(rows, rest, k)).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+             .select(F.col("query_key").alias(key), F.col("rank").cast("int"), F.col("row_key").alias("neighbour"), "distance"))
+    if not extra:
+        return found
+    return found.join(ref.select(F.col(key).alias("neighbour"), *extra), "neighbour").select(
+        key, "rank", "neighbour", "distance", *extra)
 
 
 def knn_classify(ref: DataFrame, qry: DataFrame, key: str, features: Sequence[str], label: str,

@@ -146,30 +146,35 @@ def auc(df: DataFrame, label: str, score: str) -> float | None:
 def multiclass_auc(df: DataFrame, label: str, probs: str, classes: Sequence[int]) -> DataFrame:
     """Macro one-vs-rest and one-vs-one AUC.
 
-    ``probs`` is an array whose element i is the probability of classes[i].
-    Every binary sub-problem becomes one group of a long table and all AUCs
-    are computed together; one-vs-one averages both directions of a pair."""
-    present = sorted(r[0] for r in df.select(label).distinct().collect() if r[0] in set(classes))
-    idx = {c: i for i, c in enumerate(classes)}
-    tasks = []
-    for k in present:
-        tasks.append(F.struct(F.lit("ovr").alias("mode"), F.lit(str(k)).alias("task"), F.lit(k).alias("dir"),
-                              (F.col(label) == k).cast("int").alias("_y"),
-                              F.col(probs)[idx[k]].alias("_score"), F.lit(True).alias("_in")))
-    for i, a in enumerate(present):
-        for b in present[i + 1:]:
-            for pos in (a, b):
-                tasks.append(F.struct(F.lit("ovo").alias("mode"), F.lit(f"{a}-{b}").alias("task"),
-                                      F.lit(pos).alias("dir"), (F.col(label) == pos).cast("int").alias("_y"),
-                                      F.col(probs)[idx[pos]].alias("_score"),
-                                      F.col(label).isin(a, b).alias("_in")))
+    ``probs`` is an array whose element i is the probability of classes[i].  For
+    each class, its probability orders the rows once; running counts of all
+    classes along that order give the AUC against every other class and against
+    all of them together.  One-vs-one averages both directions of a pair."""
     spark = df.sparkSession
-    if not tasks:
+    present = sorted(r[0] for r in df.select(label).distinct().collect() if r[0] in set(classes))
+    scores = F.explode(F.array(*[F.struct(F.lit(i).alias("_k"), F.col(probs)[list(classes).index(c)].cast("double").alias("_s"))
+                                 for i, c in enumerate(present)])) if present else None
+    if len(present) < 2:
         return spark.createDataFrame([], "mode string, auc double")
-    long = df.select(F.explode(F.array(*tasks)).alias("_t")).select("_t.*").where("_in")
-    aucs = grouped_auc(long, ["mode", "task", "dir"], "_y", "_score")
-    per_task = aucs.groupBy("mode", "task").agg(F.avg("auc").alias("auc"))
-    return per_task.groupBy("mode").agg(F.avg("auc").alias("auc"))
+    names = [f"n{i}" for i in range(len(present))]
+    points = (df.where(F.col(label).isin(present)).select(label, scores.alias("_e")).select(label, "_e.*").where("_s IS NOT NULL")
+              .groupBy("_k", "_s").agg(*[F.count_if(F.col(label) == c).alias(n) for c, n in zip(present, names)]))
+    own = F.array(*names)[F.col("_k")]
+    ordered = running_sums(points, ["_k"], "_s", names).groupBy("_k").agg(
+        *[F.sum(n).alias(n) for n in names], *[F.sum(own * (F.col(f"cum_{n}") - F.col(n) / 2)).alias(f"won_{n}") for n in names])
+    rows = {r["_k"]: r for r in ordered.collect()}  # one row per class
+
+    def auc(k: int, others: Sequence[int]) -> float | None:
+        r = rows.get(k)
+        pairs = r[names[k]] * sum(r[names[j]] for j in others) if r else 0
+        return sum(r[f"won_{names[j]}"] for j in others) / pairs if pairs else None
+
+    every = range(len(present))
+    found = {"ovr": [auc(k, [j for j in every if j != k]) for k in every],
+             "ovo": [auc(*p) for k in every for j in range(k) for p in ((k, [j]), (j, [k]))]}
+    means = [(mode, sum(known) / len(known) if (known := [v for v in values if v is not None]) else None)
+             for mode, values in found.items()]
+    return spark.createDataFrame(means, "mode string, auc double")
 
 
 def log_loss(df: DataFrame, label: str, prob_true: Column) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearReg
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators import knn, metrics
+from tessera.operators import frame, knn, metrics
 
 SEED = 1
+REFERENCE_ROWS = 20_000  # labelled rows that kNN over many features compares with
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -70,9 +71,13 @@ def regressor_families(label: str, seed: int = SEED) -> dict[str, Callable]:
 
 
 def knn_scores(train: DataFrame, test: DataFrame, key: str, features: Sequence[str], label: str,
-               k: int = 5) -> DataFrame:
-    """kNN class prediction and positive-vote share (a score for AUC)."""
-    nb = knn.knn_neighbours(train, test, key, features, k, extra=[label])
+               k: int = 5, reference_rows: int = REFERENCE_ROWS) -> DataFrame:
+    """kNN class prediction and positive-vote share (a score for AUC).
+
+    With dozens of features no row can be ruled out unseen, so the search takes
+    at most ``reference_rows`` of the training rows, drawn at random."""
+    drawn = frame.sample_n(train, key, reference_rows, SEED)
+    nb = knn.knn_neighbours(drawn, test, key, features, k, extra=[label])
     return nb.groupBy(key).agg(F.avg(F.col(label).cast("double")).alias("score")).select(
         key, "score", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 

@@ -327,12 +327,16 @@ def numeric_histograms(df: DataFrame, bins: int = 10, cat_length: int = 10,
     ``cat_length`` distinct values, NULL counting as one; empty bins kept."""
     cand = [f.name for f in df.schema.fields
             if not isinstance(f.dataType, T.StringType) and f.name not in excluded]
-    wide = df.agg(*[(F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}")
-                    for i, c in enumerate(cand)],
+    if not cand:
+        return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, count long")
+    wide = df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cand)],
                   *[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cand)],
                   *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cand)]).first()
-    cols = [(c, wide[f"lo{i}"], wide[f"hi{i}"]) for i, c in enumerate(cand)
-            if (wide[f"d{i}"] or 0) >= cat_length and wide[f"lo{i}"] is not None]
+    # the sketch is within a few percent; columns near the limit or below it are counted exactly
+    near = [(i, c) for i, c in enumerate(cand) if wide[f"d{i}"] < 3 * cat_length]
+    few = df.agg(F.lit(0), *[(F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"n{i}") for i, c in near]).first()
+    scarce = {c for i, c in near if (few[f"n{i}"] or 0) < cat_length}
+    cols = [(c, wide[f"lo{i}"], wide[f"hi{i}"]) for i, c in enumerate(cand) if c not in scarce and wide[f"lo{i}"] is not None]
     spark = df.sparkSession
     grid_rows = []
     for c, lo, hi in cols:

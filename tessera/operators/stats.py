@@ -18,23 +18,40 @@ from tessera.functions.columns import bin_by_edges, col_
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Linearly interpolated quantiles (as pandas computes them) of several columns.
 
-    All columns are stacked into one (column, value) -> count histogram; running
-    counts over its ranges point to the few order statistics that the quantiles
-    need.  No task ever holds a whole column, and only those values are collected.
+    All columns are stacked into one (column, value) -> count histogram, which is
+    written in ranges.  The size of each range tells which few of them hold the
+    order statistics that the quantiles need; only these are numbered.  No task
+    ever holds a whole column, and only those values are collected.
     """
+    from tessera.session import work_path, write_table
     if not columns:
         return {}
+    spark = df.sparkSession
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)]))
         .alias("_e")).select("_e.*").where("_v IS NOT NULL")
-    cum = running_sums(stacked.groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_c")), ["_i"], "_v", ["_c"])
-    sizes = {r[0]: int(r[1]) for r in cum.groupBy("_i").agg(F.max("cum__c")).collect()}  # one row per column
-    places = {i: [p * (n - 1) for p in probs] for i, n in sizes.items()}
-    ranks = sorted({(i, f(h)) for i, hs in places.items() for h in hs for f in (math.floor, math.ceil)})
-    if not ranks:
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hist = write_table(stacked.groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(ranges, "_i", "_v")
+                       .withColumn("_b", F.spark_partition_id()), work_path(spark, "histogram"))
+    sizes: dict[int, list[tuple[int, int]]] = {}
+    for i, b, n in sorted(hist.groupBy("_i", "_b").agg(F.sum("_c")).collect()):  # one row per range and column
+        sizes.setdefault(i, []).append((b, n))
+    places = {i: [p * (sum(n for _, n in parts) - 1) for p in probs] for i, parts in sizes.items()}
+    wanted = []
+    for i, hs in places.items():
+        for rank in sorted({f(h) for h in hs for f in (math.floor, math.ceil)}):
+            before = 0
+            for b, n in sizes[i]:
+                if rank < before + n:
+                    wanted.append((i, b, rank, rank - before))
+                    break
+                before += n
+    if not wanted:
         return {c: [None] * len(probs) for c in columns}
-    wanted = F.broadcast(df.sparkSession.createDataFrame(ranks, "_i int, _r long"))  # two rows per quantile
-    found = (cum.join(wanted, "_i").where((F.col("cum__c") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("cum__c")))
+    ranks = F.broadcast(spark.createDataFrame(wanted, "_i int, _b int, _r long, _at long"))  # two rows per quantile
+    w = Window.partitionBy("_i", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    summed = hist.join(ranks.select("_i", "_b").distinct(), ["_i", "_b"], "left_semi").withColumn("_cum", F.sum("_c").over(w))
+    found = (summed.join(ranks, ["_i", "_b"]).where((F.col("_cum") - F.col("_c") <= F.col("_at")) & (F.col("_at") < F.col("_cum")))
              .select("_i", "_r", "_v").collect())
     value = {(i, r): v for i, r, v in found}
 

@@ -46,11 +46,11 @@ def valid_slices(slices: DataFrame, images: DataFrame) -> tuple[DataFrame, DataF
                                                       reason.alias("reason"))
 
 
-def to_voxels(valid: DataFrame) -> DataFrame:
-    """One row per pixel: y = i div nx, x = i mod nx, v as double."""
-    return valid.select("image_id", "t", "z", "nx", F.posexplode("pixels").alias("i", "p")).select(
+def to_voxels(valid: DataFrame, *keep: str) -> DataFrame:
+    """One row per pixel: y = i div nx, x = i mod nx, v as double, and the columns to ``keep``."""
+    return valid.select("image_id", "t", "z", "nx", *keep, F.posexplode("pixels").alias("i", "p")).select(
         "image_id", "t", "z", (F.col("i") / F.col("nx")).cast("int").alias("y"),
-        (F.col("i") % F.col("nx")).cast("int").alias("x"), F.col("p").cast("double").alias("v"))
+        (F.col("i") % F.col("nx")).cast("int").alias("x"), F.col("p").cast("double").alias("v"), *keep)
 
 
 # ------------------------------------------------------------ slice maps
@@ -170,20 +170,21 @@ def image_profile(voxels: DataFrame, images: DataFrame) -> DataFrame:
         (F.col("dy") / F.col("dx")).alias("aspect_yx"))
 
 
-def slice_volume(voxels: DataFrame, images: DataFrame, axis: str = "z", index: int | None = None,
-                 step: int | None = None, window: tuple[int, int, int, int] | None = None) -> DataFrame:
-    """A plane (default: the middle one of each image), every n-th plane, or a
-    (y0, y1, x0, x1) window."""
+def slice_volume(valid: DataFrame, axis: str = "z", index: int | None = None, step: int | None = None,
+                 window: tuple[int, int, int, int] | None = None) -> DataFrame:
+    """Voxels of one plane (default: the middle one of each image), of every
+    n-th plane, or of a (y0, y1, x0, x1) window.
+
+    Slices are chosen before their pixels become rows."""
     if window is not None:
         y0, y1, x0, x1 = window
-        return voxels.where((F.col("y") >= y0) & (F.col("y") < y1) & (F.col("x") >= x0) & (F.col("x") < x1))
-    if step is not None:
-        return voxels.where(F.col(axis) % step == 0)
-    if index is not None:
-        return voxels.where(F.col(axis) == index)
-    size = {"z": "nz", "y": "ny", "x": "nx", "t": "nt"}[axis]
-    mids = images.select("image_id", (F.col(size) / 2).cast("int").alias("_mid"))
-    return voxels.join(mids, "image_id").where(F.col(axis) == F.col("_mid")).select(*KEY, "v")
+        return to_voxels(valid).where((F.col("y") >= y0) & (F.col("y") < y1) & (F.col("x") >= x0) & (F.col("x") < x1))
+    middle = (F.col({"z": "nz", "y": "ny", "x": "nx", "t": "nt"}[axis]) / 2).cast("int")
+    chosen = F.col(axis) % step == 0 if step is not None else F.col(axis) == F.col("_at")
+    slices = valid.withColumn("_at", middle if index is None else F.lit(index))
+    if axis in ("z", "t"):
+        return to_voxels(slices.where(chosen))
+    return to_voxels(slices, "_at").where(chosen).drop("_at")
 
 
 def intensity_histogram(voxels: DataFrame, lo: float = 0.0, hi: float = 255.0, bins: int = 256) -> DataFrame:

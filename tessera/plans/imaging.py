@@ -37,7 +37,7 @@ def image_profile(spark, data_dir):
 
 
 def slice_volume(spark, data_dir):
-    return vx.slice_volume(voxels(spark, data_dir), images(spark, data_dir))
+    return vx.slice_volume(valid(spark, data_dir))
 
 
 def intensity_histogram(spark, data_dir):

@@ -208,8 +208,9 @@ def regressor_leaderboard(spark: SparkSession, data_dir: str, seed: int = 12345)
     tr = train.select("id", "sale_price", *names)
     te = test.select("id", "sale_price", *names)
     cols = list(names)
-    p_tr = knn.knn_regress(tr, tr, "id", cols, "sale_price").join(tr.select("id", "sale_price"), "id")
-    p_te = knn.knn_regress(tr, te, "id", cols, "sale_price").join(te.select("id", "sale_price"), "id")
+    known = frame.sample_n(tr, "id", models.REFERENCE_ROWS, seed)
+    p_tr = knn.knn_regress(known, tr, "id", cols, "sale_price").join(tr.select("id", "sale_price"), "id")
+    p_te = knn.knn_regress(known, te, "id", cols, "sale_price").join(te.select("id", "sale_price"), "id")
     rows.append({"name": "k_nearest_neighbours", "rmse_train": models.rmse_value(p_tr, "sale_price"),
                  "rmse_test": models.rmse_value(p_te, "sale_price")})
     split.unpersist()

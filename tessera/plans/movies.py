@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import recommend
+from tessera.operators import factors, frame, recommend
 from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table
 
@@ -27,6 +27,26 @@ def item_based_recommendations(spark, data_dir, seed_title: str = SEED_TITLE, mi
     return recommend.item_based(user_title_ratings(spark, data_dir, min_ratings), seed_title)
 
 
+def film_recommendations(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
+    """Ten films for every user (part 'recommend'), and predictions of held-back ratings (part 'test').
+
+    A fifth of the user-film pairs is predicted by a model of the others; the
+    recommendations come from a model of all pairs and are written."""
+    films = read_table(spark, data_dir, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
+    pairs = write_table(read_table(spark, data_dir, "ratings").where("rating IS NOT NULL AND user_id IS NOT NULL")
+                        .join(films, "movie_id", "left_semi").groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")),
+                        work_path(spark, "user_film_ratings"))
+    split = frame.holdout_split(pairs, F.concat_ws("-", "user_id", "movie_id"), [0.8, 0.2], ["train", "test"], seed)
+    columns = ["part", "user_id", "movie_id", "title", "rank", "rating", "prediction"]
+    model = factors.fit_ratings(split.where("split = 'train'").drop("split"), seed=seed)
+    tested = (factors.predict_ratings(model, split.where("split = 'test'")).join(films, "movie_id")
+              .withColumn("part", F.lit("test")).withColumn("rank", F.lit(None).cast("int")))
+    best = (factors.recommend_unseen(factors.fit_ratings(pairs, seed=seed), pairs, k).join(films, "movie_id")
+            .withColumn("part", F.lit("recommend")).withColumn("rating", F.lit(None).cast("double")))
+    best = write_table(best.select(*columns), work_path(spark, "recommendations"))
+    return tested.select(*columns).union(best)
+
+
 def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films, ratings and mean rating per year of release and genre group."""
     genres = F.split("genres", "[|]")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,22 @@ def retail_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.outlier_report(read_table(spark, data_dir, "retail_lines"), ["quantity", "price"])
 
 
+def segment_moves(spark: SparkSession, data_dir: str, earlier: dt.datetime = dt.datetime(2010, 12, 11)) -> DataFrame:
+    """Customers and their revenue by RFM segment at an ``earlier`` date and now.
+
+    A segment is NULL where the customer had no revenue yet or has none left.
+    Both segments of every customer are written."""
+    now = customers.rfm_scores(lines(spark, data_dir))
+    before = customers.rfm_scores(lines(spark, data_dir).where(F.col("invoice_date") < F.lit(earlier).cast("timestamp_ntz")), earlier)
+
+    def named(scores: DataFrame, when: str) -> DataFrame:
+        return scores.select("customer_id", F.col("rfm_segment").alias(f"segment_{when}"), F.col("monetary").alias(f"monetary_{when}"))
+
+    moves = write_table(named(before, "before").join(named(now, "now"), "customer_id", "full"), work_path(spark, "segment_moves"))
+    return moves.groupBy("segment_before", "segment_now").agg(
+        F.count("*").alias("customers"), F.sum("monetary_before").alias("monetary_before"), F.sum("monetary_now").alias("monetary_now"))
+
+
 def cltv_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cltv_historical(lines(spark, data_dir))
 

@@ -129,3 +129,21 @@ def test_rfm_scores_skip_cancellations(spark):
     assert out[10].recency == 10 and out[10].frequency == 1 and out[10].monetary == 2.0
     assert out[10].recency_score == 5 and out[12].recency_score == 1
     assert np.isfinite(out[12].monetary) and F is not None
+
+
+def test_segment_moves_add_up(spark, mid_dir):
+    from tessera.plans import retail
+    moves = retail.segment_moves(spark, mid_dir).toPandas()
+    scores = retail.rfm_segments(spark, mid_dir).toPandas()
+    assert not (moves["segment_before"].isna() & moves["segment_now"].isna()).any()
+    now = moves[moves["segment_now"].notna()]
+    assert now["customers"].sum() == len(scores)
+    assert abs(now["monetary_now"].sum() - scores["monetary"].sum()) < 1e-4
+    assert moves.loc[moves["segment_before"].isna(), "monetary_before"].isna().all()
+    assert (moves["segment_before"].notna() & moves["segment_now"].notna()).any()
+
+
+def test_segments_are_text_where_no_value_is_known(spark):
+    from tessera.functions.columns import bin_by_edges
+    df = spark.createDataFrame([(None,)], "v double").select(bin_by_edges("v", [None] * 3, ["a", "b"]).alias("bin"))
+    assert df.dtypes == [("bin", "string")] and df.first()[0] is None

@@ -64,3 +64,15 @@ def test_margins_count_unlisted_levels(spark):
     df = spark.createDataFrame([("x", "A", 1.0), ("x", "D", 9.0), ("y", "D", 4.0)], "k string, t string, v double")
     got = {r.k: (r.A, r.All) for r in pivot_margins(df, "k", "t", "v", ["A"]).collect()}
     assert got == {"x": (1.0, 5.0), "y": (0.0, 4.0), "All": (1.0, 14.0 / 3)}
+
+
+def test_samples_are_repeatable_and_a_shuffle_keeps_every_row(spark, small_dir):
+    from tessera.plans.cover import sample_rows
+    got = sample_rows(spark, small_dir).collect()
+    assert sorted(got) == sorted(sample_rows(spark, small_dir).collect())
+    ids = [r.id for r in spark.read.parquet(f"{small_dir}/cover_task.parquet").collect()]
+    by_mode = {m: [r for r in got if r.mode == m] for m in ("n", "frac", "shuffle")}
+    assert all(sorted(r.position for r in rows) == list(range(1, len(rows) + 1)) for rows in by_mode.values())
+    shuffled = [r.id for r in sorted(by_mode["shuffle"], key=lambda r: r.position)]
+    assert sorted(shuffled) == sorted(ids) and shuffled != sorted(ids)
+    assert len(by_mode["n"]) == min(1000, len(ids))

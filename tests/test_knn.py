@@ -1,4 +1,4 @@
-"""Grid k-nearest-neighbour search against brute force, ties by key."""
+"""K-nearest-neighbour search against brute force, ties by key."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tessera.operators.knn import knn_classify, knn_neighbours
+from tessera.operators.knn import _ball_tree, knn_classify, knn_neighbours
 
 
 def test_neighbours_match_brute_force(spark):
@@ -14,7 +14,7 @@ def test_neighbours_match_brute_force(spark):
     pts = [(i, *[round(rng.random(), 1) for _ in range(4)], rng.randint(1, 3)) for i in range(400)]
     df = spark.createDataFrame(pts, "id long, a double, b double, c double, d double, y int")
     ref, qry = df.where("id % 5 <> 0"), df.where("id % 5 = 0")
-    got = knn_neighbours(ref, qry, "id", ["a", "b", "c", "d"], k=5, pivots=12).collect()
+    got = knn_neighbours(ref, qry, "id", ["a", "b", "c", "d"], k=5, leaf_rows=20).collect()
     got_map = {}
     for r in got:
         got_map.setdefault(r.id, []).append((r.rank, r.neighbour))
@@ -41,7 +41,28 @@ def test_neighbours_on_a_line_with_repeated_points(spark):
     df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)],
                                "id long, " + ", ".join(f"{c} double" for c in cols))
     got = {}
-    for r in knn_neighbours(df, df.where("id < 200"), "id", cols, 5).collect():
+    for r in knn_neighbours(df, df.where("id < 200"), "id", cols, 5, leaf_rows=30).collect():
         got.setdefault(r.id, []).append(r.distance)
     for i in range(200):
         assert np.allclose(sorted(got[i]), np.sort(np.linalg.norm(x - x[i], axis=1))[:5])
+
+
+def test_dense_ball_among_far_points(spark):
+    random = np.random.default_rng(9)
+    x = np.concatenate([random.normal(size=(1500, 3)) * 1e-3, random.normal(size=(200, 3)) * 50, np.zeros((400, 3))])
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "id long, a double, b double, c double")
+    rows, levels = _ball_tree(df.selectExpr("id AS row_key", "array(a, b, c) AS at").where("id < 1700"), 50, 1)
+    assert len(levels) > 1 and rows.groupBy("ball").count().agg({"count": "max"}).first()[0] <= 50
+    got = {}
+    for r in knn_neighbours(df, df.where("id % 7 = 0"), "id", ["a", "b", "c"], 4, leaf_rows=50).collect():
+        got.setdefault(r.id, []).append((r.rank, r.neighbour))
+    assert len(got) == 300
+    for i, found in got.items():
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        assert [n for _, n in sorted(found)] == np.lexsort((np.arange(len(x)), d))[:4].tolist()
+
+
+def test_fewer_rows_than_neighbours(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, a double")
+    assert knn_neighbours(df, df, "id", ["a"], 5).count() == 4
+    assert knn_neighbours(df.where("id > 2"), df, "id", ["a"], 5).count() == 0

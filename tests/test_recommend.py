@@ -38,3 +38,27 @@ def test_title_search_takes_the_keyword_literally(films, ratings):
     table = recommend.user_title_ratings(films, ratings, min_ratings=0)
     assert [r.title for r in recommend.title_search(table, "3 (2").collect()] == ["Film 3 (2000)"]
     assert recommend.title_search(table, "Film .").isEmpty()
+
+
+def test_film_recommendations_beat_the_mean(spark, mid_dir):
+    import numpy as np
+    from tessera.plans.movies import film_recommendations
+    pairs = spark.read.parquet(f"{mid_dir}/ratings.parquet").toPandas().merge(
+        spark.read.parquet(f"{mid_dir}/movies.parquet").toPandas()[["movie_id"]].drop_duplicates()).groupby(
+        ["user_id", "movie_id"], as_index=False)["rating"].mean()
+    got = film_recommendations(spark, mid_dir).toPandas()
+    assert np.isfinite(got["prediction"]).all() and not got.duplicated(["part", "user_id", "movie_id"]).any()
+    test, best = got[got["part"] == "test"], got[got["part"] == "recommend"].sort_values(["user_id", "rank"])
+    n = len(pairs)
+    assert n >= 5000 and abs(len(test) - 0.2 * n) <= 4 * np.sqrt(0.16 * n) + 1
+    known = test.merge(pairs, on=["user_id", "movie_id"])
+    assert len(known) == len(test) and np.allclose(known["rating_x"], known["rating_y"])
+    others = pairs.merge(test[["user_id", "movie_id"]], how="left", indicator=True).query("_merge == 'left_only'")["rating"].mean()
+    error = np.sqrt(((test["prediction"] - test["rating"]) ** 2).mean())
+    assert error < np.sqrt(((others - test["rating"]) ** 2).mean())
+    films, seen = pairs["movie_id"].nunique(), pairs.groupby("user_id").size()
+    assert (best.groupby("user_id").size() == np.minimum(10, films - seen)).all() and set(best["user_id"]) == set(seen.index)
+    assert best.merge(pairs, on=["user_id", "movie_id"]).empty
+    assert (best.groupby("user_id")["prediction"].diff().dropna() <= 0).all()
+    means = pairs.groupby("movie_id")["rating"].mean()
+    assert best["movie_id"].map(means).mean() > pairs["rating"].mean()
