@@ -62,7 +62,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), trends: Sequence[
     which the target is reached counts if that comes nearer to the target than
     leaving it out.  A source's weight at moment t is proportional
     to 1 + trend * (2 t - 1), the ``trends`` being taken in turn like the
-    weights.  NULL texts have size 0 and are not used; sources may be NULL.
+    weights.  NULL texts have size 0 and are not used; a source without
+    words has target 0.  Sources may be NULL.
     """
     spark = docs.sparkSession
     sizes = write_table(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
@@ -78,7 +79,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), trends: Sequence[
     def one_pass(k):
         at = F.col("before") + k * F.col("source_size")  # words of the source used earlier
         words = F.when(2 * at + F.col("size") <= 2 * F.col("target"), F.col("size")).otherwise(0)
-        due = F.least(F.lit(1.0), at / F.col("target"))
+        due = F.least(F.lit(1.0), F.coalesce(F.try_divide(at, F.col("target")), F.lit(0.0)))
         slope = 1 - F.col("trend")
         moment = 2 * due / (slope + F.sqrt(slope * slope + 4 * F.col("trend") * due))
         return F.struct(F.coalesce(moment, F.lit(0.0)).alias("moment"), words.cast("long").alias("words"))

@@ -4,8 +4,8 @@ Lengths are the only thing that packing depends on, so it is decided on their
 histogram, whose size is the sequence length whatever the number of documents.
 Patterns of a few documents that fill a sequence are repeated as often as a
 non-negative least-squares fit to the histogram says; what rounding leaves over is
-packed best-fit, longest first.  Each document then finds its place by its rank
-among the documents of equal length.
+packed best-fit, longest first.  Each document then finds its place by its number
+in the order of lengths.
 """
 
 from __future__ import annotations
@@ -14,23 +14,25 @@ import functools
 import os
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.sharding import numbered
 from tessera.llm.words import columns
 from tessera.session import ship_package, work_path, write_table
 
 TOKENIZER = "word_bpe_49k.json"
 END = 1  # id that closes every document
-_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]?)")
+_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?]?)")
+# Byte-level tokenizers write bytes without a visible character as the code points from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 class _WordIds(dict):
@@ -38,12 +40,15 @@ class _WordIds(dict):
 
     The tokenizer lower-cases texts and splits them at white space and between
     letters and punctuation, so stretches and their parts encode independently.
+    A word of lower-case letters is a part by itself, which the model can encode
+    without those steps.
     """
 
     def __init__(self, spec: str, capacity: int = 600_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer, self.capacity = Tokenizer.from_str(spec), capacity
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.capacity:
@@ -51,6 +56,9 @@ class _WordIds(dict):
         plain = _PLAIN.fullmatch(word)
         if plain and (plain[2] or not word.islower()):
             ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        elif plain:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+            ids = np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
@@ -69,28 +77,24 @@ def token_ids(text: str | None, table: dict) -> bytes:
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str | None, size: int, with_ids: bool = False) -> DataFrame:
-    """Every document cut into pieces of at most ``size`` tokens.
-
-    ``part`` and ``rank`` number the pieces of equal length within each task.
-    """
+    """Every document cut into pieces of at most ``size`` tokens."""
     spec = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank", "ids"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, ranks, part = _word_ids(spec), defaultdict(count), TaskContext.get().partitionId()
+        table = _word_ids(spec)
         for batch in batches:
             rows = []
             for doc_id, text in columns(batch, "doc_id", "text"):
                 data = token_ids(text, table)
                 for i, at in enumerate(range(0, len(data), 4 * size)):
                     own = data[at:at + 4 * size]
-                    n = len(own) // 4
-                    rows.append((doc_id, i, at // 4, n, zlib.crc32(own), part, next(ranks[n]), own if with_ids else None))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+                    rows.append((doc_id, i, at // 4, len(own) // 4, zlib.crc32(own), own))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        step, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long, ids binary")
+        step, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def nnls(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -129,12 +133,57 @@ def patterns(units: int, most: int = 4) -> list[tuple[int, ...]]:
     return list(parts(units, units, most))
 
 
-def pack_histogram(lengths: dict[int, int], size: int, units: int = 64) -> list[tuple[tuple[int, ...], int]]:
-    """Sequences as (lengths in order, how many such), using every length as often as given."""
-    left = np.zeros(size + 1, np.int64)
-    for length, n in lengths.items():
-        left[length] = n
-    width = -(-size // units)
+class _Room:
+    """Open sequences as (lengths held, how many such), found by their free space."""
+
+    def __init__(self, size: int):
+        self.size, self.groups, self.free = size, [[] for _ in range(size + 1)], np.zeros(size + 1, bool)
+
+    def put(self, held: tuple[int, ...], n: int) -> None:
+        space = self.size - sum(held)
+        self.groups[space].append((held, n))
+        self.free[space] = True
+
+    def take(self, length: int) -> tuple[tuple[int, ...], int] | None:
+        """The sequences with the least space for ``length``."""
+        space = length + int(self.free[length:].argmax())
+        if not self.free[space]:
+            return None
+        found = self.groups[space].pop()
+        self.free[space] = bool(self.groups[space])
+        return found
+
+    def all(self) -> list[tuple[tuple[int, ...], int]]:
+        return [x for group in self.groups for x in group]
+
+
+def best_fit(left: np.ndarray, room: _Room) -> list[tuple[tuple[int, ...], int]]:
+    """Put what is ``left`` of each length into the fullest sequences that can hold it, longest first."""
+    size, left = room.size, left.copy()
+    for length in range(size, 0, -1):
+        while left[length]:
+            if found := room.take(length):
+                held, n = found
+                times = min(n, int(left[length]))
+                if n > times:
+                    room.put(held, n - times)
+                room.put((*held, length), times)
+            else:
+                fit = min(size // length, int(left[length]))
+                times = int(left[length]) // fit
+                room.put((length,) * fit, times)
+                times *= fit
+            left[length] -= times
+    return room.all()
+
+
+def by_patterns(left: np.ndarray, size: int, units: int) -> list[tuple[tuple[int, ...], int]]:
+    """Repeat fitted patterns of up to four lengths, then pack the rest best-fit.
+
+    Patterns are fitted in ``units`` steps of length.  Each takes the longest
+    piece left in its first step, and then the longest that leave room for the
+    shortest pieces of the steps to come."""
+    left, width = left.copy(), -(-size // units)
     bins = -(-np.arange(size + 1) // width)
     known = patterns(size // width) if size >= width else []
     a = np.zeros((bins[-1], len(known)))
@@ -142,69 +191,59 @@ def pack_histogram(lengths: dict[int, int], size: int, units: int = 64) -> list[
         for b in pattern:
             a[b - 1, j] += 1
     repeats = np.floor(nnls(a, np.bincount(bins, left)[1:]) + 1e-6).astype(int) if left.sum() else []
+    room = _Room(size)
 
-    tops = {}  # longest length still left in each bin
-    def longest(b: int, taken: Counter) -> int:
-        at = tops.get(b, min(b * width, size))
-        while at > (b - 1) * width and not left[at]:
-            at -= 1
-        tops[b] = at
-        while at > (b - 1) * width and left[at] <= taken[at]:
-            at -= 1
-        return at if at > (b - 1) * width else 0
-
-    room = [[] for _ in range(size + 1)]  # open sequences by free space
-    free = np.zeros(size + 1, bool)
-
-    def put(held: tuple[int, ...], n: int, space: int) -> None:
-        room[space].append((held, n))
-        free[space] = True
+    def longest(most: int, taken: Counter) -> int:
+        for at in np.flatnonzero(left[:most + 1])[::-1]:
+            if left[at] > taken[at]:
+                return int(at)
+        return 0
 
     for j in np.flatnonzero(repeats):
         n = repeats[j]
         while n > 0:
-            taken = Counter()
-            for b in known[j]:
-                taken[longest(b, taken)] += 1
-            if 0 in taken:  # a bin has run out: the rest of the pattern alone would waste a sequence
-                break
-            times = int(min(n, *(left[x] // k for x, k in taken.items())))
-            for x, k in taken.items():
-                left[x] -= times * k
-            held = tuple(sorted(taken.elements(), reverse=True))
-            put(held, times, size - sum(held))
-            n -= times
-    for length in range(size, 0, -1):
-        while left[length]:
-            space = length + int(free[length:].argmax())
-            if free[space]:
-                held, n = room[space].pop()
-                free[space] = bool(room[space])
-                times = min(n, int(left[length]))
-                if n > times:
-                    put(held, n - times, space)
-                put((*held, length), times, space - length)
-                left[length] -= times
+            taken, space = Counter(), size
+            for i, b in enumerate(known[j]):
+                later = sum((c - 1) * width + 1 for c in known[j][i + 1:])
+                length = longest(min(b * width, space) if i == 0 else space - later, taken)
+                if length <= (b - 1) * width:  # a step has run out: the rest of the pattern alone would waste a sequence
+                    break
+                taken[length] += 1
+                space -= length
             else:
-                fit = size // length
-                times = max(1, int(left[length]) // fit)
-                fit = min(fit, int(left[length]))
-                put((length,) * fit, times, size - fit * length)
-                left[length] -= fit * times
-    return [x for group in room for x in group]
+                times = int(min(n, *(left[x] // k for x, k in taken.items())))
+                for x, k in taken.items():
+                    left[x] -= times * k
+                room.put(tuple(sorted(taken.elements(), reverse=True)), times)
+                n -= times
+                continue
+            break
+    return best_fit(left, room)
+
+
+def pack_histogram(lengths: dict[int, int], size: int, units: int = 64) -> list[tuple[tuple[int, ...], int]]:
+    """Sequences as (lengths in order, how many such), using every length as often as given.
+
+    Where rounding makes the patterns need more sequences than best-fit alone, the latter is taken."""
+    left = np.zeros(size + 1, np.int64)
+    for length, n in lengths.items():
+        left[length] = n
+    return min(by_patterns(left, size, units), best_fit(left, _Room(size)), key=lambda packed: sum(n for _, n in packed))
 
 
-def _places(packed: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
-    """Rows (length, first rank, first sequence, offset), sorted: where the pieces of each length go."""
-    rows, used, sequence = [], Counter(), 0
+def _places(packed: list[tuple[tuple[int, ...], int]], lengths: dict[int, int]) -> np.ndarray:
+    """Rows (first number, first sequence, offset), sorted: where pieces go that are numbered by length."""
+    rows, sequence, used, total = [], 0, {}, 0
+    for length in sorted(lengths):
+        used[length], total = total, total + lengths[length]
     for held, n in packed:
         offset = 0
         for length in held:
-            rows.append((length, used[length], sequence, offset))
+            rows.append((used[length], sequence, offset))
             used[length] += n
             offset += length
         sequence += n
-    return np.array(sorted(rows), np.int64).reshape(-1, 4).T
+    return np.array(sorted(rows), np.int64).reshape(-1, 3).T
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 4096, with_ids: bool = False) -> DataFrame:
@@ -219,25 +258,19 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 4096, wi
     spark = docs.sparkSession
     ship_package(spark)
     cut = write_table(pieces(docs, tokenizer_dir, size, with_ids), work_path(spark, "pieces"))
-    counts = cut.groupBy("length", "part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = write_table(counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))),
-                         work_path(spark, "lengths"))
-    histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("n")).collect()}  # one row per length
-    length, first, sequence, offset = _places(pack_histogram(histogram, size))
-    most = max([1, *histogram.values()]) + 1
-    order = length * most + first
-    kept = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    lengths = {r[0]: r[1] for r in cut.groupBy("length").agg(F.count("*")).collect()}  # one row per length
+    first, sequence, offset = _places(pack_histogram(lengths, size), lengths)
+    kept = cut.columns
+    ordered, _ = numbered(cut, ["length", "doc_id", "piece"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
-            at = np.searchsorted(order, n * most + rank, "right") - 1
+            number = batch.column(batch.schema.get_field_index("number")).to_numpy()
+            at = np.searchsorted(first, number, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(batch.schema.get_field_index(c)) for c in kept),
-                 pa.array(sequence[at] + rank - first[at]), pa.array(offset[at])], [*kept, "sequence_id", "offset"])
+                 pa.array(sequence[at] + number - first[at]), pa.array(offset[at])], [*kept, "sequence_id", "offset"])
 
-    return (cut.join(counts.select("length", "part", "before"), ["length", "part"])
-            .withColumn("rank", F.col("rank") + F.col("before")).select(*kept, "rank")
-            .mapInArrow(step, "doc_id long, piece int, start long, length long, ids_crc32 long"
-                        + ", ids binary" * with_ids + ", sequence_id long, offset long"))
+    return ordered.select("row.*", "number").mapInArrow(
+        step, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        + ", ids binary" * with_ids + ", sequence_id long, offset long")
