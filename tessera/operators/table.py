@@ -110,6 +110,11 @@ def append(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def anti_join(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``a`` without a partner in ``b``; rows with a NULL key have none and stay."""
+    return a.join(b.select(*on).distinct(), list(on), "left_anti")
+
+
 def intersect_keys(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.intersect(b)
 

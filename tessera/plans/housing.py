@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import features, profile
+from tessera.operators import features, profile, table
 from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table
 
@@ -17,6 +17,26 @@ def houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "house_sales")
 
 
+def valuation_sheet(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` cheapest, middle and dearest sales with their sizes and qualities, for a look at the range of prices.
+
+    Houses without a garage have a garage area of 0; the kitchen's quality is spelled out."""
+    sales, _ = table.split_labeled(houses(spark, data_dir), TARGET)
+    chosen = ["id", "neighborhood", TARGET, "kitchen_qual", *table.slice_columns(sales, "overall_qual", "year_built").columns,
+              *table.select_like(sales, "area").columns]
+    sales = table.update_where(sales, F.col("garage_type").isNull(), "garage_area", 0.0).select(*chosen)
+    words = table.from_columns(spark, {"kitchen_qual": ["Ex", "Gd", "TA", "Fa", "Po"],
+                                       "kitchen": ["excellent", "good", "typical", "fair", "poor"]})
+    order = [TARGET, "id"]
+    start = max(sales.count() - n, 0) // 2
+    parts = {"cheapest": table.head(sales, n, order), "middle": table.slice_rows(sales, start, start + n, order),
+             "dearest": table.tail(sales, n, order)}
+    sheet = table.append([rows.withColumn("part", F.lit(part)) for part, rows in parts.items()])
+    sheet = table.clean_column_names(sheet.join(F.broadcast(words), "kitchen_qual", "left").drop("kitchen_qual"),
+                                     {"gr_liv_area": "living_area", "mas_vnr_area": "veneer_area"})
+    return table.sort(sheet, [TARGET, "id"], [False, True])
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_profile(houses(spark, data_dir))
 
@@ -182,6 +202,19 @@ def house_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL
 # DuckDB statements over ``house_sales`` stating what the jobs return.
 
+VALUATION_SHEET_SQL = """
+WITH s AS (SELECT *, row_number() OVER (ORDER BY sale_price, id) AS r, greatest(count(*) OVER () - 10, 0) AS rest
+           FROM house_sales WHERE sale_price IS NOT NULL),
+p AS (SELECT 'cheapest' AS part, * FROM s WHERE r <= 10
+      UNION ALL SELECT 'middle', * FROM s WHERE r > rest // 2 AND r <= rest // 2 + 10
+      UNION ALL SELECT 'dearest', * FROM s WHERE r > rest)
+SELECT id, neighborhood, sale_price, overall_qual, overall_cond, year_built, lot_area, mas_vnr_area AS veneer_area,
+       gr_liv_area AS living_area, CASE WHEN garage_type IS NULL THEN 0 ELSE garage_area END AS garage_area, part,
+       CASE kitchen_qual WHEN 'Ex' THEN 'excellent' WHEN 'Gd' THEN 'good' WHEN 'TA' THEN 'typical'
+                         WHEN 'Fa' THEN 'fair' WHEN 'Po' THEN 'poor' END AS kitchen
+FROM p
+"""
+
 SMALLEST_LOT_PER_NEIGHBORHOOD_SQL = """
 WITH r AS (SELECT neighborhood, id, lot_area, sale_price,
                   row_number() OVER (PARTITION BY neighborhood ORDER BY lot_area, id) AS rn,

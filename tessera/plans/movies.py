@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import factors, frame, recommend
+from tessera.operators import factors, frame, recommend, table
 from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table
 
@@ -47,6 +47,14 @@ def film_recommendations(spark: SparkSession, data_dir: str, k: int = 10, seed:
     return tested.select(*columns).union(best)
 
 
+def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that nobody has rated, and rated ids that the catalogue lacks, with their number of ratings."""
+    films, ratings = read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings")
+    unrated = table.anti_join(films, ratings, ["movie_id"]).select("movie_id", "title", F.lit("not rated").alias("gap"))
+    unknown = table.anti_join(ratings, films, ["movie_id"]).groupBy("movie_id").agg(F.count("*").alias("ratings"))
+    return table.append([unrated, unknown.withColumn("gap", F.lit("not in catalogue"))]).fillna(0, ["ratings"])
+
+
 def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films, ratings and mean rating per year of release and genre group."""
     genres = F.split("genres", "[|]")
@@ -118,6 +126,14 @@ SELECT CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, title COLLATE "C")
 FROM s ORDER BY corr DESC NULLS LAST, title COLLATE "C" LIMIT 10
 """
 
+CATALOGUE_GAPS_SQL = """
+SELECT movie_id, title, 'not rated' AS gap, 0 AS ratings FROM movies m
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id)
+UNION ALL
+SELECT movie_id, NULL, 'not in catalogue', count(*) FROM ratings r
+WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE r.movie_id = m.movie_id) GROUP BY movie_id
+"""
+
 RELEASE_YEAR_RATINGS_SQL = """
 WITH f AS (SELECT movie_id, try_cast(regexp_extract(title, '\\(([0-9]{4})\\)\\s*$', 1) AS INT) AS release_year,
              CASE WHEN list_contains(string_split(genres, '|'), 'Children') THEN 'Children'

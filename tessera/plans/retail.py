@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import case_map, regex_map, split_once
 from tessera.operators import baskets, customers, frame
 from tessera.session import work_path, write_table
 from tessera.sources.tables import read_table, table_path
@@ -40,6 +41,24 @@ def retail_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.outlier_report(read_table(spark, data_dir, "retail_lines"), ["quantity", "price"])
 
 
+CODE_KINDS = [("^[0-9]{5}$", "product"), ("^[0-9]{5}[A-Za-z]+$", "variant"), ("^gift_", "voucher")]
+CHARGES = {"POST": "postage", "DOT": "postage", "C2": "carriage", "M": "manual entry", "D": "discount", "S": "samples",
+           "AMAZONFEE": "fees", "BANK CHARGES": "fees"}
+
+
+def stock_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the lines are about: goods, vouchers by value, and charges, with their lines, units and revenue.
+
+    Codes of neither form count as 'other', with the charge that they stand for if it is known."""
+    sold = lines(spark, data_dir)
+    _, numbered = split_once("stock_code", "_")
+    _, value = split_once(numbered, "_")
+    kind = regex_map("stock_code", CODE_KINDS, "other").alias("kind")
+    return (sold.groupBy(kind, case_map("stock_code", CHARGES).alias("charge"), value.alias("voucher_value"))
+            .agg(F.count_distinct("stock_code").alias("codes"), F.count("*").alias("lines"), F.sum("quantity").alias("units"),
+                 F.sum(F.col("quantity") * F.col("price")).alias("revenue")))
+
+
 def segment_moves(spark: SparkSession, data_dir: str, earlier: dt.datetime = dt.datetime(2010, 12, 11)) -> DataFrame:
     """Customers and their revenue by RFM segment at an ``earlier`` date and now.
 
@@ -161,6 +180,18 @@ _COMPLETE_LINE = """invoice IS NOT NULL AND stock_code IS NOT NULL AND descripti
     AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND price IS NOT NULL
     AND customer_id IS NOT NULL AND country IS NOT NULL"""
 
+STOCK_CODE_GROUPS_SQL = """
+SELECT CASE WHEN regexp_matches(stock_code, '^[0-9]{5}$') THEN 'product'
+            WHEN regexp_matches(stock_code, '^[0-9]{5}[A-Za-z]+$') THEN 'variant'
+            WHEN starts_with(stock_code, 'gift_') THEN 'voucher' ELSE 'other' END AS kind,
+       CASE WHEN stock_code IN ('POST', 'DOT') THEN 'postage' WHEN stock_code = 'C2' THEN 'carriage'
+            WHEN stock_code = 'M' THEN 'manual entry' WHEN stock_code = 'D' THEN 'discount' WHEN stock_code = 'S' THEN 'samples'
+            WHEN stock_code IN ('AMAZONFEE', 'BANK CHARGES') THEN 'fees' END AS charge,
+       nullif(regexp_extract(stock_code, '^[^_]*_[^_]*_(.*)$', 1), '') AS voucher_value,
+       count(DISTINCT stock_code) AS codes, count(*) AS lines, sum(quantity) AS units, sum(quantity * price) AS revenue
+FROM retail_lines GROUP BY ALL
+"""
+
 RFM_SEGMENTS_SQL = f"""
 WITH kept AS (SELECT * FROM retail_lines WHERE {_COMPLETE_LINE} AND NOT contains(invoice, 'C')),
 per AS (

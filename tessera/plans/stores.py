@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import frame
+from tessera.operators import frame, table
 from tessera.sources.tables import read_table
 
 STORE_TYPES = ["A", "B", "C"]
@@ -25,6 +25,16 @@ def store_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("store", "department", "_f.type", "_f.date", "_f.weekly_sales", "_f.is_holiday")
 
 
+def store_range_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments that a store had both in the first and the last year on record, opened since, or closed."""
+    sales = weekly(spark, data_dir).select("store", "department", F.year("date").alias("year"))
+    ends = sales.agg(F.min("year").alias("first"), F.max("year").alias("last")).first()
+    before, after = (sales.where(F.col("year") == y).select("store", "department") for y in ends)
+    groups = {"kept": table.intersect_keys(before, after), "opened": table.except_keys(after, before),
+              "closed": table.except_keys(before, after)}
+    return table.append([keys.withColumn("status", F.lit(status)) for status, keys in groups.items()])
+
+
 def store_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.pivot_mean(weekly(spark, data_dir), "department", "type", "weekly_sales", STORE_TYPES, 0.0)
 
@@ -76,6 +86,14 @@ def store_axis_means(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL
 # DuckDB statements over ``store_weekly`` stating what the jobs return.
 
+STORE_RANGE_CHANGES_SQL = """
+WITH y AS (SELECT store, department, year(date) AS year FROM store_weekly),
+k AS (SELECT store, department, bool_or(year = (SELECT min(year) FROM y)) AS before,
+             bool_or(year = (SELECT max(year) FROM y)) AS after FROM y GROUP BY store, department)
+SELECT store, department, CASE WHEN before AND after THEN 'kept' WHEN after THEN 'opened' ELSE 'closed' END AS status
+FROM k WHERE before OR after
+"""
+
 STORE_FIRST_ROWS_SQL = """
 SELECT store, department, arg_min(type, date) AS type, min(date) AS date,
        arg_min(weekly_sales, date) AS weekly_sales, arg_min(is_holiday, date) AS is_holiday

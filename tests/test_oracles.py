@@ -23,6 +23,10 @@ CASES = [
     (retail.invoice_baskets, retail.INVOICE_BASKETS_SQL),
     (retail.duplicate_count, retail.DUPLICATE_COUNT_SQL),
     (stores.store_first_rows, stores.STORE_FIRST_ROWS_SQL),
+    (retail.stock_code_groups, retail.STOCK_CODE_GROUPS_SQL),
+    (stores.store_range_changes, stores.STORE_RANGE_CHANGES_SQL),
+    (movies.catalogue_gaps, movies.CATALOGUE_GAPS_SQL),
+    (housing.valuation_sheet, housing.VALUATION_SHEET_SQL),
     (stores.store_pivot, stores.STORE_PIVOT_SQL),
     (stores.store_pivot_margins, stores.STORE_PIVOT_MARGINS_SQL),
     (stores.store_summary_table, stores.STORE_SUMMARY_TABLE_SQL),
