@@ -101,3 +101,15 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     docs = docs.alias("docs")
     return (docs.join(uses, F.col("docs.doc_id") == F.col("plan.doc_id")).orderBy("plan.use.moment", "plan.doc_id")
             .select(*[F.col(f"docs.`{c}`") for c in docs.columns]))
+
+
+def with_stretches(docs: DataFrame, most: int = 16) -> DataFrame:
+    """(doc_id, text, stretch): which of up to ``most`` successive parts of the training order each row is from.
+
+    ``docs`` is a written result of ``training_order``, whose files follow the
+    order by name.  Rows that come from no file are one stretch."""
+    named = docs.select("doc_id", "text", F.input_file_name().alias("file"))
+    files = sorted(r[0] for r in named.select("file").distinct().collect())  # one name per task that wrote
+    table = docs.sparkSession.createDataFrame(
+        [(name, i * most // max(len(files), most)) for i, name in enumerate(files)], "file string, stretch int")
+    return named.join(F.broadcast(table), "file").select("doc_id", "text", "stretch")

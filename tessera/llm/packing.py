@@ -29,6 +29,7 @@ from tessera.session import ship_package, work_path, write_table
 
 TOKENIZER = "word_bpe_49k.json"
 END = 1  # id that closes every document
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, row long"
 _PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?]?)")
 # Byte-level tokenizers write bytes without a visible character as the code points from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -77,24 +78,23 @@ def token_ids(text: str | None, table: dict) -> bytes:
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str | None, size: int, with_ids: bool = False) -> DataFrame:
-    """Every document cut into pieces of at most ``size`` tokens."""
+    """Every row of ``docs`` (doc_id, text, row, stretch) cut into pieces of at most ``size`` tokens."""
     spec = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "row", "stretch", *["ids"] * with_ids]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * with_ids]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _word_ids(spec)
         for batch in batches:
             rows = []
-            for doc_id, text in columns(batch, "doc_id", "text"):
+            for doc_id, text, row, stretch in columns(batch, "doc_id", "text", "row", "stretch"):
                 data = token_ids(text, table)
                 for i, at in enumerate(range(0, len(data), 4 * size)):
                     own = data[at:at + 4 * size]
-                    rows.append((doc_id, i, at // 4, len(own) // 4, zlib.crc32(own), own))
+                    rows.append((doc_id, i, at // 4, len(own) // 4, zlib.crc32(own), row, stretch, own))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        step, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
+    return docs.mapInArrow(step, PIECE + ", stretch int" + ", ids binary" * with_ids)
 
 
 def nnls(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -231,11 +231,11 @@ def pack_histogram(lengths: dict[int, int], size: int, units: int = 64) -> list[
     return min(by_patterns(left, size, units), best_fit(left, _Room(size)), key=lambda packed: sum(n for _, n in packed))
 
 
-def _places(packed: list[tuple[tuple[int, ...], int]], lengths: dict[int, int]) -> np.ndarray:
-    """Rows (first number, first sequence, offset), sorted: where pieces go that are numbered by length."""
-    rows, sequence, used, total = [], 0, {}, 0
+def _places(packed: list[tuple[tuple[int, ...], int]], lengths: dict[int, int], number: int, sequence: int) -> list[tuple[int, int, int]]:
+    """(first number, first sequence, offset) for pieces that are numbered by length from ``number`` on."""
+    rows, used = [], {}
     for length in sorted(lengths):
-        used[length], total = total, total + lengths[length]
+        used[length], number = number, number + lengths[length]
     for held, n in packed:
         offset = 0
         for length in held:
@@ -243,34 +243,45 @@ def _places(packed: list[tuple[tuple[int, ...], int]], lengths: dict[int, int])
             used[length] += n
             offset += length
         sequence += n
-    return np.array(sorted(rows), np.int64).reshape(-1, 3).T
+    return rows
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 4096, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 4096, with_ids: bool = False,
+         stretch: str | None = None) -> DataFrame:
     """Place every document of ``docs`` (doc_id, text) in sequences of at most ``size`` tokens.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
-    offset; ``with_ids`` adds the ids as little-endian 32-bit numbers, so that a
-    sequence is its pieces' ids in the order of their offsets.  Documents are cut
-    only where they are longer than a sequence.  NULL texts are empty and hold
-    the end id alone.  Repeated rows are packed each.
+    One row per piece: doc_id, piece, start, length, ids_crc32, row (a number
+    that tells repeated documents apart), sequence_id and offset; ``with_ids``
+    adds the ids as little-endian 32-bit numbers, so that a sequence is its
+    pieces' ids in the order of their offsets.  Documents are cut only where they
+    are longer than a sequence.  NULL texts are empty and hold the end id alone.
+    Repeated rows are packed each.  ``stretch`` names an integer column of few
+    values: no sequence mixes them, and sequences are numbered in their order.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    cut = write_table(pieces(docs, tokenizer_dir, size, with_ids), work_path(spark, "pieces"))
-    lengths = {r[0]: r[1] for r in cut.groupBy("length").agg(F.count("*")).collect()}  # one row per length
-    first, sequence, offset = _places(pack_histogram(lengths, size), lengths)
-    kept = cut.columns
-    ordered, _ = numbered(cut, ["length", "doc_id", "piece"])
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"),
+                       (F.col(stretch) if stretch else F.lit(0)).cast("int").alias("stretch"))
+    cut = write_table(pieces(rows, tokenizer_dir, size, with_ids), work_path(spark, "pieces"))
+    lengths: dict[int, dict[int, int]] = {}
+    for part, length, n in cut.groupBy("stretch", "length").agg(F.count("*")).collect():  # one row per stretch and length
+        lengths.setdefault(part, {})[length] = n
+    places, number, sequences = [], 0, 0
+    for _, held in sorted(lengths.items()):
+        packed = pack_histogram(held, size)
+        places += _places(packed, held, number, sequences)
+        number, sequences = number + sum(held.values()), sequences + sum(n for _, n in packed)
+    first, sequence, offset = np.array(sorted(places), np.int64).reshape(-1, 3).T
+    kept = [c for c in cut.columns if c != "stretch"]
+    ordered, _ = numbered(cut, ["stretch", "length", "doc_id", "piece"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = batch.column(batch.schema.get_field_index("number")).to_numpy()
-            at = np.searchsorted(first, number, "right") - 1
+            own = batch.column(batch.schema.get_field_index("number")).to_numpy()
+            at = np.searchsorted(first, own, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(batch.schema.get_field_index(c)) for c in kept),
-                 pa.array(sequence[at] + number - first[at]), pa.array(offset[at])], [*kept, "sequence_id", "offset"])
+                 pa.array(sequence[at] + own - first[at]), pa.array(offset[at])], [*kept, "sequence_id", "offset"])
 
     return ordered.select("row.*", "number").mapInArrow(
-        step, "doc_id long, piece int, start long, length long, ids_crc32 long"
-        + ", ids binary" * with_ids + ", sequence_id long, offset long")
+        step, PIECE + ", ids binary" * with_ids + ", sequence_id long, offset long")

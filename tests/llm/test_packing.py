@@ -62,3 +62,28 @@ def test_a_source_without_words_takes_nothing(spark):
     got = {r.doc_id: r for r in mixing.mix(docs).collect()}
     assert len(got) == 4 and [(got[i].target, got[i].taken) for i in (1, 2)] == [(0.0, 0), (0.0, 0)]
     assert got[3].taken > 0
+
+
+def test_stretches_are_packed_apart_and_in_order(spark):
+    docs = spark.createDataFrame([(i % 50, "word " * (i % 90), i // 40) for i in range(200)], "doc_id long, text string, of int")
+    got = packing.pack(docs, size=64, with_ids=True, stretch="of").collect()
+    texts = {(r.doc_id, len(r.text.split())): r.of for r in docs.collect()}
+    assert len({r.row for r in got}) == 200
+    rows: dict = {}
+    for r in got:
+        rows.setdefault(r.row, []).append(r)
+    stretch = {row: texts[p[0].doc_id, sum(r.length for r in p) - 1] for row, p in rows.items()}
+    sequences: dict = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, set()).add(stretch[r.row])
+    assert all(len(s) == 1 for s in sequences.values())
+    order = [min(sequences[s]) for s in sorted(sequences)]
+    assert order == sorted(order) and set(order) == set(range(5)) and sorted(sequences) == list(range(len(order)))
+
+
+def test_stretches_follow_the_written_order(spark, tmp_path):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS text").repartitionByRange(40, "doc_id")
+    docs.write.parquet(str(tmp_path / "docs"))
+    got = mixing.with_stretches(spark.read.parquet(str(tmp_path / "docs")), 8).orderBy("doc_id").collect()
+    parts = [r.stretch for r in got]
+    assert len(parts) == 1000 and parts == sorted(parts) and set(parts) == set(range(8))

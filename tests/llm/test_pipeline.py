@@ -49,3 +49,8 @@ def test_pipeline_of_no_documents(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text.", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").collect() == docs.collect()
