@@ -19,7 +19,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that can be told."""
+    """Drop documents whose text is in no language that can be told.
+
+    Without a single labelled document there is nothing to tell languages by, and all stay."""
+    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+        return docs
     found = language.identify(docs, language.train(docs))
     told = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
     return docs.join(told.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
@@ -42,8 +46,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in training sequences of 4096 tokens."""
-    return packing.pack(docs)
+    """Training sequences of 4096 tokens, packed within successive stretches of the training order.
+
+    Each row holds token ids and their place; ``row`` tells the uses of a document apart."""
+    return packing.pack(mixing.with_stretches(docs), with_ids=True, stretch="stretch")
 
 
 STAGES = [
