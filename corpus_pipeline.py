@@ -46,10 +46,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 4096 tokens, packed within successive stretches of the training order.
+    """The place of every document in training sequences of 4096 tokens, packed within stretches of the training order.
 
-    Each row holds token ids and their place; ``row`` tells the uses of a document apart."""
-    return packing.pack(mixing.with_stretches(docs), with_ids=True, stretch="stretch")
+    ``row`` tells the uses of a document apart."""
+    return packing.pack(mixing.with_stretches(docs), stretch="stretch")
 
 
 STAGES = [
