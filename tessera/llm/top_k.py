@@ -3,7 +3,8 @@
 Queries and candidates are scored block by block.  Instead of keeping scores, each
 pass counts them in bins of one global histogram per query and then looks only
 into the bin that holds the k-th best, until that bin is a single value.  A last
-pass takes the scores from there up, ties going to the smaller id.
+pass takes the scores from there up, ties going to the smaller id.  Queries are
+sent to the candidates in rounds of a fixed size, so candidates never move.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tessera.session import ship_package, work_path, write_table
 
 BLOCK = 4096  # vectors in a block
 BINS = 256
+ROUND = 64 << 20  # bytes of queries sent to every task at a time
 _AT_ONCE = 256  # queries scored at a time inside a task
 
 
@@ -31,8 +33,8 @@ def quantised(vectors: DataFrame, scale: int) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, name: str, n: int) -> DataFrame:
-    """Rows of (vec_id, v) gathered in blocks of about ``BLOCK``, sorted by id."""
-    of = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-n // BLOCK)))).cast("int")
+    """Rows of (vec_id, v) gathered in ``n`` blocks of about equal size, sorted by id."""
+    of = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     held = F.sort_array(F.collect_list(F.struct("vec_id", "v")))
     return (rows.groupBy(of.alias(name)).agg(held.alias("held"))
             .select(name, F.col("held.vec_id").alias(f"{name}_ids"), F.flatten("held.v").alias(f"{name}_values")))
@@ -60,25 +62,39 @@ def matrix_of(values: pa.Array, rows: int) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, block: int = BLOCK,
+          round_bytes: int = ROUND) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` best partners among all other vectors.
 
     ``vectors`` has (vec_id, embedding); scores are inner products of the
     components floor(scale * x).  Vectors that are NULL, hold NULL or non-finite
     components or have another length than most take no part.  A repeated
     query id is answered once; rows of the query's own id are no partners.
+    Each round broadcasts at most ``round_bytes`` of queries, or one ``block`` of them.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = write_table(quantised(vectors, scale), work_path(spark, "quantised"))
     asked = rows.where(is_query).groupBy("vec_id").agg(F.min("v").alias("v"))
-    n, n_asked = rows.count(), asked.count()
-    norm = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()[0] or 0.0
+    n, n_asked = (max(1, -(-df.count() // block)) for df in (rows, asked))
+    norm, width = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)),
+                           F.max(F.size("v"))).first()
     queries = write_table(_blocks(asked, "q", n_asked), work_path(spark, "queries"))
-    cells = (_blocks(rows, "c", n).withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(max(1, -(-n_asked // BLOCK)) - 1))))
-             .join(queries, "q"))
-    cells = write_table(cells, work_path(spark, "cells"))
+    candidates = write_table(_blocks(rows, "c", n), work_path(spark, "candidates"))
+    at_once = max(1, round_bytes // (8 * block * (width or 1)))
+    best = work_path(spark, "best")
+    for first in range(0, n_asked, at_once):
+        some = range(first, min(first + at_once, n_asked))
+        found = _best(queries.where(F.col("q").between(some[0], some[-1])), candidates, some, k, norm or 0.0)
+        found.write.mode("append").parquet(best)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (spark.read.parquet(best).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
 
+def _best(queries: DataFrame, candidates: DataFrame, blocks: range, k: int, norm: float) -> DataFrame:
+    """(query_id, vec_id, score) with the ``k`` best of each query in the given blocks, and some ties of the k-th."""
+    spark = queries.sparkSession
     top = int(norm) + 1  # no score lies outside -top..top
     width = 1
     while width * BINS <= 2 * top:  # powers of BINS, so that finer bins fill a coarser one exactly
@@ -89,7 +105,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     def with_state(state: DataFrame) -> DataFrame:
         held = F.sort_array(F.collect_list(F.struct("query_id", "low", "need")))
         state = state.groupBy("q").agg(held.alias("held")).select("q", "held.low", "held.need")
-        return cells.join(state, "q").select("q_ids", "q_values", "c_ids", "c_values", "low", "need")
+        asked = F.broadcast(queries.join(state, "q"))  # a few blocks of queries
+        return (candidates.withColumn("q", F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))).join(asked, "q")
+                .select("q_ids", "q_values", "c_ids", "c_values", "low", "need"))
 
     while True:
         def count(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
@@ -132,7 +150,4 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
                     [pa.array(cell["q_ids"][start + query]), pa.array(cell["c_ids"][at]), pa.array(scores[query, at])],
                     ["query_id", "vec_id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (with_state(state).mapInArrow(take, "query_id long, vec_id long, score long")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return with_state(state).mapInArrow(take, "query_id long, vec_id long, score long")
