@@ -26,7 +26,7 @@ from tessera.session import ship_package
 TOKENIZER = "byte_bpe_50k.json"
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED = "assistant"
-BLOCK = 1_000_000  # characters after which a very long conversation goes on in another row
+PIECE = 1_000_000  # characters that the tokenizer gets at a time in very long conversations
 _OPEN, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 _RENDERED = re.compile(re.escape(TURN) + "(.*?)" + re.escape(TEXT) + "(.*?)" + re.escape(END), re.DOTALL)
 
@@ -71,89 +71,85 @@ def loss_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, list[tuple[str, str]]]]:
-    """Turns by conversation from sorted rows; very long conversations come in several blocks."""
-    now, block, turns, size = None, 0, [], 0
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bool, list[tuple[str, str]]]]:
+    """(conv_id, whether it ends here, turns) from sorted rows, at most about ``PIECE`` characters at a time."""
+    now, turns, size = None, [], 0
     for batch in batches:
         for conv, role, text in columns(batch, "conv_id", "role", "text"):
-            if turns and (conv != now or size >= BLOCK):
-                yield now, block, turns
-                block, turns, size = (block + 1 if conv == now else 0), [], 0
-            elif conv != now:
-                block = 0
+            if turns and (conv != now or size >= PIECE):
+                yield now, conv != now, turns
+                turns, size = [], 0
             now = conv
             turns.append((role or "", text or ""))
             size += len(text or "")
     if turns:
-        yield now, block, turns
+        yield now, True, turns
 
 
 def format_conversations(chats: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Training rows (conv_id, block, text, input_ids, loss_mask) from rows of (conv_id, turn, role, text).
-
-    Turns are taken in the order of ``turn``, NULL first, equal ones by role and
-    text; NULL roles and texts are empty, and rows without a conv_id form one
-    conversation.  Only text of the role 'assistant' counts for the loss.  A
-    conversation is one row unless it exceeds a million characters; then it goes
-    on in further blocks, cut between turns.
+    """Training rows (conv_id, text, input_ids, loss_mask) from rows of (conv_id, turn, role, text).
+
+    Every conversation is one row.  Turns are taken in the order of ``turn``, NULL
+    first, equal ones by role and text; NULL roles and texts are empty, and rows
+    without a conv_id form one conversation.  Only text of the role 'assistant'
+    counts for the loss.  Very long conversations reach the tokenizer in pieces
+    cut before a control string, where no token can cross, so the ids are those
+    of the whole text.
     """
     ship_package(chats.sparkSession)
     spec = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(spec)
-        for conv, block, turns in _blocks(batches):
+        tokenizer, texts, ids, masks = encoder(spec), [], [], []
+        for conv, ends, turns in _pieces(batches):
             text, spans = render(turns)
             coded = tokenizer.encode(text, add_special_tokens=False)
-            mask = loss_mask(np.array(coded.offsets, np.int64).reshape(-1, 2), spans)
-            yield pa.RecordBatch.from_pylist(
-                [{"conv_id": conv, "block": block, "text": text, "input_ids": coded.ids, "loss_mask": mask.tolist()}],
-                pa.schema([("conv_id", pa.int64()), ("block", pa.int32()), ("text", pa.string()),
-                           ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))]))
+            texts.append(text)
+            ids.append(np.array(coded.ids, np.int32))
+            masks.append(loss_mask(np.array(coded.offsets, np.int64).reshape(-1, 2), spans))
+            if ends:
+                size = np.array([0, sum(map(len, ids))], np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([conv], pa.int64()), pa.array(["".join(texts)]),
+                     *(pa.ListArray.from_arrays(size, np.concatenate(x)) for x in (ids, masks))],
+                    ["conv_id", "text", "input_ids", "loss_mask"])
+                texts, ids, masks = [], [], []
 
     return (chats.select("conv_id", "turn", "role", "text").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text")
-            .mapInArrow(step, "conv_id long, block int, text string, input_ids array<int>, loss_mask array<boolean>"))
+            .mapInArrow(step, "conv_id long, text string, input_ids array<int>, loss_mask array<boolean>"))
 
 
 def read_back(formatted: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """What the training rows say, by conversation: turns, loss text and their digests.
+    """What each training row says: its turns, its loss text and their digests.
 
     Turns are parsed from the text; the loss text is decoded from the tokens
-    under the mask.  ``formatted`` must come straight from
-    ``format_conversations``, whose blocks of a conversation follow each other.
+    under the mask.
     """
     spec = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, found = encoder(spec), []
-
-        def rows():
-            return pa.RecordBatch.from_pylist(
-                [{"conv_id": c, "n_turns": n, "turns_sha256": t.hexdigest(), "loss_chars": k,
-                  "loss_sha256": s.hexdigest(), "formatted_chars": size} for c, n, t, k, s, size in found],
-                pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
-                           ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]))
+    def digests(conv: int | None, text: str, ids: np.ndarray, mask: np.ndarray) -> tuple:
+        n, chars, turns, loss = 0, 0, hashlib.sha256(), hashlib.sha256()
+        for turn in _RENDERED.finditer(text):
+            n += 1
+            turns.update(f"{unescape(turn[1])}\n{unescape(turn[2])}\n".encode())
+        edges = np.flatnonzero(np.diff(np.concatenate(([0], mask.astype(np.int8), [0]))))
+        for start, end in edges.reshape(-1, 2):
+            said = unescape(encoder(spec).decode(ids[start:end].tolist(), skip_special_tokens=False))
+            chars += len(said)
+            loss.update(said.encode())
+        return conv, n, turns.hexdigest(), chars, loss.hexdigest(), len(text)
 
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                            ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
         for batch in batches:
-            for conv, block, text, ids, mask in columns(batch, "conv_id", "block", "text", "input_ids", "loss_mask"):
-                if not found or conv != found[-1][0] or block == 0:
-                    if len(found) >= 1000:
-                        yield rows()
-                        found = []
-                    found.append([conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0])
-                now = found[-1]
-                for role, said in _RENDERED.findall(text):
-                    now[1] += 1
-                    now[2].update(f"{unescape(role)}\n{unescape(said)}\n".encode())
-                edges = np.flatnonzero(np.diff(np.concatenate(([0], np.array(mask, np.int8), [0]))))
-                for start, end in edges.reshape(-1, 2):
-                    said = unescape(tokenizer.decode(ids[start:end], skip_special_tokens=False))
-                    now[3] += len(said)
-                    now[4].update(said.encode())
-                now[5] += len(text)
-        if found:
-            yield rows()
+            conv, text, ids, mask = (batch.column(batch.schema.get_field_index(c))
+                                     for c in ("conv_id", "text", "input_ids", "loss_mask"))
+            found = [digests(conv[i].as_py(), text[i].as_py(), ids[i].values.to_numpy(),
+                             mask[i].values.to_numpy(zero_copy_only=False)) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(schema)],
+                                             schema=schema)
 
     return formatted.mapInArrow(step, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                                       "loss_sha256 string, formatted_chars long")

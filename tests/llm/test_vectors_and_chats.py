@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,14 +35,15 @@ def _valid(vectors, zero):
     return np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
 
 
-def test_top_k_matches_brute_force(vectors):
+@pytest.mark.parametrize("options", [{}, {"block": 5, "round_bytes": 5 * 16 * 8}])
+def test_top_k_matches_brute_force(vectors, options):
     ids, x = _valid(vectors, True)
     z, want = np.floor(256 * x).astype(np.int64), []
     for i in np.flatnonzero(ids % 50 == 0):
         scores = z @ z[i]
         best = [j for j in np.lexsort((ids, -scores)) if j != i][:5]
         want += [(ids[i], rank, ids[j], scores[j]) for rank, j in enumerate(best, 1)]
-    assert sorted(map(tuple, top_k(vectors, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
+    assert sorted(map(tuple, top_k(vectors, F.col("vec_id") % 50 == 0, **options).collect())) == sorted(want)
 
 
 def test_top_k_with_few_or_no_candidates(vectors):
@@ -112,9 +115,17 @@ def test_conversations_read_back(spark, request, folder):
                                   hashlib.sha256(said.encode()).hexdigest())
 
 
-def test_long_conversations_go_on_in_blocks(spark):
-    rows = [(1, i, "assistant" if i % 2 else "user", "word " * 50_000) for i in range(10)] + [(2, 0, "assistant", "b")]
+def test_very_long_conversations_are_one_row(spark):
+    # Made up for this test: 2.5 million characters, encoded in pieces.
+    turns = [("assistant" if i % 2 else "user", f"word {i} <|end|> " * 15_000) for i in range(10)]
+    rows = [(1, i, *turn) for i, turn in enumerate(turns)] + [(2, 0, "assistant", "b")]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    assert chat.format_conversations(chats).where("conv_id = 1").count() > 1
-    got = {r.conv_id: r for r in chat.conversation_digests(chats).collect()}
-    assert (got[1].n_turns, got[1].loss_chars, got[2].loss_chars) == (10, 5 * 250_000, 1)
+    formatted = chat.format_conversations(chats)
+    (long,) = formatted.where("conv_id = 1").collect()
+    text, spans = chat.render(turns)
+    coded = chat.encoder(Path(os.environ["TOKENIZER_DIR"], chat.TOKENIZER).read_text()).encode(
+        text, add_special_tokens=False)
+    assert (long.text, long.input_ids) == (text, coded.ids)
+    assert long.loss_mask == chat.loss_mask(np.array(coded.offsets), spans).tolist()
+    got = {r.conv_id: r for r in chat.read_back(formatted).collect()}
+    assert (got[1].n_turns, got[1].loss_chars, got[2].loss_chars) == (10, 5 * 15_000 * 15, 1)
