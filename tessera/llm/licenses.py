@@ -1,14 +1,16 @@
 """Find licence notices in documents, paragraph by paragraph.
 
 A logistic regression over word pairs and triples names the licence family of a
-paragraph or calls it unknown.  It is trained here, on altered copies of known
-notices against paragraphs of the documents themselves.  A paragraph counts as
-found only if it also holds most of one of the family's notices.  Notices may be
-wrapped over several lines and stand inside longer paragraphs.
+passage or calls it unknown.  It is trained here, on altered copies of known
+notices against the documents' own passages about licences that hold none.  A
+notice counts as found only if the passage also holds most of one that is usual
+for the family.  Notices may be wrapped over several lines, follow each other in
+one line and stand inside longer paragraphs.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,6 +54,11 @@ NOTICES = {
         "Public License as published by the Free Software Foundation.",
         "Released under the GPL version 2 or later.",
     ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
@@ -63,6 +70,18 @@ NOTICES = {
         "Licensed under the Mozilla Public License 2.0.",
     ),
 }
+# Identifiers of the families' licences in SPDX tags.
+SPDX = {
+    "Apache-2.0": ("Apache-2.0",),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "CC-BY": ("CC-BY-4.0",),
+    "CC-BY-NC": ("CC-BY-NC-4.0",),
+    "CC-BY-SA": ("CC-BY-SA-4.0",),
+    "GPL": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "ISC": ("ISC",),
+    "MIT": ("MIT",),
+    "MPL-2.0": ("MPL-2.0",),
+}
 # Sentences about licences that name none.
 NAMELESS = (
     "See the license file for the terms of use.",
@@ -70,7 +89,11 @@ NAMELESS = (
     "Released under the terms below.",
     "All rights reserved. No license is granted.",
     "A license may be needed to use this software.",
+    "SPDX-License-Identifier: Proprietary",
+    "SPDX-License-Identifier: LicenseRef-Terms",
 )
+DENIED = ("Licensed", "Released")  # a notice that begins so says the opposite after "not"
+GAP = 8  # words without a word pair of any notice that end a passage
 _BLANKS = bytes(32 if i < 128 and not chr(i).isalnum() and i not in b"\n." else i for i in range(256))
 
 
@@ -96,92 +119,104 @@ class Classifier:
     notices: list[tuple[str, frozenset]]
     heat: float = 1.0
 
-    def logits(self, found: list[int]) -> np.ndarray:
-        return self.weights[found].sum(0) + self.weights[-1]
-
-    def __call__(self, line: bytes) -> tuple[str, float, float] | None:
-        """Family, probability and share of its closest notice, of one prepared line."""
-        words = _words(line)
-        if not any(map(self.grams.__contains__, zip(words, words[1:]))):
-            return None
-        held = _grams(words) & self.grams.keys()
-        z = self.logits([self.grams[g] for g in held]) / self.heat
-        p = np.exp(z - z.max())
-        best = int(p.argmax())
-        if best == 0:
-            return None
-        family = self.families[best - 1]
-        return family, float(p[best] / p.sum()), max(len(held & g) / len(g) for f, g in self.notices if f == family)
-
-    def find(self, text: bytes, likely: float, share: float) -> Iterator[tuple[int, str, float, float]]:
-        """First line, family, probability and notice share of every notice in a prepared text.
-
-        Runs of lines start at each line with words of a notice and grow, up to a
-        blank line or about twice the longest notice, until they hold a notice.
-        """
-        lines = text.split(b"\n")
-        words = [_words(line) for line in lines]
-        marked = {}  # grams of notices that start in a line
-        for i, own in enumerate(words):
-            after = words[i + 1][:2] if own and i + 1 < len(words) else []
-            if len(after) == 1 and i + 2 < len(words):
-                after = after + words[i + 2][:1]
-            own = own + after
-            if any(map(self.grams.__contains__, zip(own, own[1:]))):
-                marked[i] = _grams(own) & self.grams.keys()
-        sizes = [len(g) for _, g in self.notices]
-        fewest, most = share * min(sizes), max(sizes)  # a notice has about twice as many grams as words
-
-        def hit(start: int, last: int) -> tuple[str, float, float] | None:
-            found = self(b" ".join(lines[start:last + 1]))
-            return found if found and found[1] >= likely and found[2] >= share else None
-
-        free = 0
-        for start in marked:
-            if start < free:
+    def __post_init__(self) -> None:
+        self.holds = np.zeros((len(self.grams), len(self.notices)), np.int32)
+        for i, (_, held) in enumerate(self.notices):
+            self.holds[[self.grams[g] for g in held], i] = 1
+        self.sizes = self.holds.sum(0)
+        self.family = np.array([self.families.index(f) + 1 for f, _ in self.notices])
+
+    def find(self, text: bytes, likely: float, share: float) -> Iterator[tuple[int, int, str, float, float]]:
+        """Line, word in it, family, probability and notice share of every notice in a prepared text."""
+        words, starts = [], []
+        for line in text.split(b"\n"):
+            starts.append(len(words))
+            words += _words(line) or ([b""] * GAP if words and words[-1] else [])  # a blank line ends a passage
+        marks = [i for i, pair in enumerate(zip(words, words[1:])) if pair in self.grams]
+        fewest, first = share * self.sizes.min(), 0
+        for last in range(1, len(marks) + 1):
+            if last < len(marks) and marks[last] - marks[last - 1] <= GAP:
                 continue
-            held, n, best, last = set(), 0, None, start
-            while last < len(lines) and words[last]:
-                n += len(words[last])
-                if last > start and n > most:
-                    break
-                held |= marked.get(last, set())
-                if len(held) >= fewest and any(len(held & g) >= share * len(g) for _, g in self.notices):
-                    if best := hit(start, last):
-                        break
-                last += 1
-            if not best:
+            passage = [(i, [g for n in (2, 3) if (g := self.grams.get(tuple(words[i:i + n]))) is not None])
+                       for i in marks[first:last]]
+            first = last
+            if len({g for _, found in passage for g in found}) < fewest:
                 continue
-            # Take in the rest of the notice, then leave out lines before it.
-            while last + 1 < len(lines) and words[last + 1]:
-                more = hit(start, last + 1)
-                if not more or more[0] != best[0] or more[2] <= best[2]:
-                    break
-                best, last = more, last + 1
-            while start < last:
-                less = hit(start + 1, last)
-                if not less or less[0] != best[0] or less[2] < best[2]:
+            for at, *hit in self._notices(passage, likely, share):
+                line = bisect.bisect_right(starts, at) - 1
+                yield line, at - starts[line], *hit
+
+    def _notices(self, passage: list[tuple[int, list[int]]], likely: float,
+                 share: float) -> Iterator[tuple[int, str, float, float]]:
+        """The notices in a passage, given as (position, known grams that start there).
+
+        From each start the passage grows word by word.  The classifier names the
+        family, and the family's closest notice says where the notice begins and
+        ends.  What the classifier rejects although it looks like a notice is left out whole.
+        """
+        most, start = 4 * len(max((g for _, g in self.notices), key=len)) // 5, 0
+        while start < len(passage):
+            seen, z, count = set(), self.weights[-1].copy(), np.zeros(len(self.notices), np.int32)
+            best, rejected, begin = None, None, passage[start][0]
+            for end in range(start, len(passage)):
+                at = passage[end][0]
+                if at - begin > most or best and at - passage[best[1]][0] > GAP:
                     break
-                best, start = less, start + 1
-            yield start, *best
-            free = last + 1
+                new = [g for g in passage[end][1] if g not in seen]
+                if not new:
+                    continue
+                seen.update(new)
+                z += self.weights[new].sum(0)
+                count += self.holds[new].sum(0)
+                alike = count >= share * self.sizes
+                if not alike.any():
+                    continue
+                p = np.exp((z - z.max()) / self.heat)
+                family = int(p.argmax())
+                p = float(p[family] / p.sum())
+                own = np.where(alike & (self.family == family), count, 0)
+                closest = int(own.argmax())
+                if family == 0 or p < likely or not own[closest]:
+                    rejected = end
+                    continue
+                if best and own[closest] <= best[2]:
+                    continue
+                left, from_ = {g for g in seen if self.holds[g, closest]}, end + 1
+                while left:
+                    from_ -= 1
+                    left.difference_update(passage[from_][1])
+                if best and from_ > best[1]:
+                    break  # the next notice
+                best = from_, end, own[closest], family, p, own[closest] / self.sizes[closest]
+                begin = passage[from_][0]
+            if best:
+                yield passage[best[0]][0], self.families[best[3] - 1], best[4], float(best[5])
+                start = best[1] + 1
+            else:
+                start = (start if rejected is None else rejected) + 1
 
 
 def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int = 300) -> Classifier:
-    """Fit on ``copies`` altered copies of each notice and about ``negatives`` documents' first lines of words.
+    """Fit on ``copies`` altered copies of each notice and about ``negatives`` passages about licences that hold none.
 
-    The documents are drawn by a hash of their id.  Probabilities are
-    calibrated by one temperature on copies that the fit didn't see.
+    The passages are drawn by a hash from all places in the texts that speak of
+    licences, copyright or permission.  Probabilities are calibrated by one
+    temperature on copies that the fit didn't see.
     """
     random = np.random.default_rng(0)
     families = sorted(NOTICES)
-    notices = [(f, _words(_prepared(t))) for f in families for t in NOTICES[f]]
-    grams = {g: i for i, g in enumerate(sorted(set().union(*(_grams(w) for _, w in notices))))}
-    n = max(1, docs.count())
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("lines")), F.lit(1_000_000)) * n
-    some = docs.where("text IS NOT NULL").where(draw < negatives * 1_000_000)
-    plain = [_words(_prepared(r[0])) for r in some.select(F.element_at(F.split("text", "\n"), 1)).collect()]
-    plain = [w for w in plain if len(_grams(w) & grams.keys()) < 3] or [[b"text"]]
+    texts = [(f, t) for f in families for t in (*NOTICES[f], *(f"SPDX-License-Identifier: {i}" for i in SPDX[f]))]
+    notices = [(f, _words(_prepared(t))) for f, t in texts]
+    denied = [[b"not", *_words(_prepared(t))] for _, t in texts if t.startswith(DENIED)]
+    grams = set().union(*(_grams(w) for _, w in notices), *(_grams(w[:3]) for w in denied))
+    grams = {g: i for i, g in enumerate(sorted(grams))}
+    about = F.expr(r"regexp_extract_all(text, '(?i)(?:released|licen[cs]|copyright|permi(?:t|ssion))[^\\n]{0,150}', 0)")
+    hard = docs.select("doc_id", F.posexplode(about).alias("place", "passage"))
+    draw = F.pmod(F.xxhash64("doc_id", "place"), F.lit(1_000_000)) * max(1, hard.count())
+    plain = [_words(_prepared(r[0])) for r in hard.where(draw < negatives * 1_000_000).select("passage").collect()]
+    known = [_grams(n) for _, n in notices]
+    plain = [w for w in plain if all(len(held & n) < 0.4 * len(n) for held in [_grams(w)] for n in known)]
+    plain = plain or [[b"text"]]
 
     def altered(words: list[bytes]) -> list[bytes]:
         kept = [w for w in words if random.random() > 0.08]
@@ -190,6 +225,7 @@ def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int =
 
     rows = [(families.index(f) + 1, altered(w) if i else w) for f, w in notices for i in range(copies)]
     rows += [(0, altered(_words(_prepared(t)))) for t in NAMELESS for _ in range(copies)] + [(0, w) for w in plain]
+    rows += [(0, w[:2] + altered(w[2:]) if i else w) for w in denied for i in range(copies)]
     x = np.zeros((len(rows), len(grams) + 1), np.float32)
     x[:, -1] = 1
     for i, (_, words) in enumerate(rows):
@@ -213,11 +249,12 @@ def train(docs: DataFrame, negatives: int = 2000, copies: int = 60, steps: int =
 
 
 def license_notices(docs: DataFrame, model: Classifier, likely: float = 0.5, share: float = 0.6) -> DataFrame:
-    """(doc_id, line, family, probability, notice_share) of every licence notice in ``docs`` (doc_id, text).
+    """(doc_id, line, word, family, probability, notice_share) of every licence notice in ``docs`` (doc_id, text).
 
-    ``line`` is the notice's first line, counted from 0.  Lines without a blank
-    one between them are reported if their family is at least ``likely`` and they
-    hold ``share`` of the word pairs and triples of one of the family's notices.
+    ``line`` and ``word`` say where the notice begins, counted from 0.  Passages
+    without a blank line in them are reported if their family is at least
+    ``likely`` and they hold ``share`` of the word pairs and triples of one of the
+    family's notices.  Notices may follow each other in one line.
     NULL, empty and notice-free texts give no row.
     """
     ship_package(docs.sparkSession)
@@ -227,9 +264,10 @@ def license_notices(docs: DataFrame, model: Classifier, likely: float = 0.5, sha
             found = []
             for doc_id, text in columns(batch, "doc_id", "text"):
                 found += [(doc_id, *hit) for hit in model.find(_prepared(text), likely, share)]
-            kinds = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], k) for i, k in enumerate(kinds)],
-                                             ["doc_id", "line", "family", "probability", "notice_share"])
+                                             ["doc_id", "line", "word", "family", "probability", "notice_share"])
 
     return (docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(step, "doc_id long, line int, family string, probability double, notice_share double"))
+            .mapInArrow(step, "doc_id long, line int, word int, family string, probability double, "
+                               "notice_share double"))

@@ -226,6 +226,32 @@ modification, are permitted provided that the following conditions are met:"""
         (1, 2, "MIT"), (2, 2, "BSD"), (3, 3, "GPL"), (4, 0, "MIT"), (4, 7, "BSD"), (4, 9, "GPL")]
 
 
+def test_every_license_notice_of_a_line(spark, corpus):
+    # Made up for this test.
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+           "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in "
+              "compliance with the License.")
+    texts = {
+        "The code is old. Licensed under the MIT License. The texts differ. Licensed under CC BY 4.0.": ["MIT", "CC-BY"],
+        "Licensed under the Apache License, Version 2.0. Released under the GPL version 2 or later.": ["Apache-2.0", "GPL"],
+        "Licensed under the MIT License. Licensed under CC BY-SA 4.0.": ["MIT", "CC-BY-SA"],
+        "Licensed under the MIT License. " * 40: ["MIT"] * 40,
+        f"{isc}\n\n{apache}": ["ISC", "Apache-2.0"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later\n# SPDX-License-Identifier: BSD-3-Clause": ["GPL", "BSD"],
+        "SPDX-License-Identifier: Proprietary": [],
+        "This course is not licensed under the MIT License.": [],
+        "It was not released under the BSD License, and permission to copy it was not given.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.license_notices(df, licenses.train(corpus.select("doc_id", "text"))).collect()
+    got = {i: [] for i in range(len(texts))}
+    for r in sorted(found):
+        got[r.doc_id].append(r.family)
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (jaccard_join.similar_groups(none), token_counts.token_counts(none), packing.pack(none),
