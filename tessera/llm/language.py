@@ -9,6 +9,7 @@ so a word always has the same code length and a text's is the sum of its words'.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -22,6 +23,8 @@ from tessera.session import ship_package
 
 ORDER = 4  # bytes of context before the predicted byte
 UNKNOWN = "und"
+FOREIGN = 50.0  # surplus bits from which a text is in none of the learned languages
+_LETTERS = re.compile(rb"[^0-9a-z\x80-\xff]*[a-z\x80-\xff]+[^0-9a-z\x80-\xff]*")
 
 
 def _windows(word: bytes) -> list[bytes]:
@@ -84,7 +87,7 @@ class CodeLengths:
                     tree[gram[start:-1]][gram[-1]] += n
             self.trees.append({context: (sum(c.values()) + len(c), len(c), c) for context, c in tree.items()})
         self.known: dict[bytes, np.ndarray] = {}
-        self.table = WordTable(len(self.languages), self._word)
+        self.table = WordTable(2 * len(self.languages), self._measures)
 
     def _byte(self, tree: dict, window: bytes) -> float:
         bits = 0.0
@@ -106,17 +109,24 @@ class CodeLengths:
             total += bits
         return total
 
+    def _measures(self, word: bytes) -> np.ndarray:
+        bits = self._word(word)
+        return np.concatenate((bits, (bits - 8 * len(word)) * (_LETTERS.fullmatch(word) is not None)))
+
     def __call__(self, text: bytes) -> np.ndarray:
-        return self.table.totals(text.lower().split())
+        """For each language the text's bits, and by how much its words of letters exceed their plain bytes."""
+        return self.table.totals(text.lower().split()).reshape(2, -1)
 
 
 def identify(docs: DataFrame, model: dict[str, dict[bytes, int]]) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text).
+    """(doc_id, lang_pred, score, surplus_bits) for every row of ``docs`` (doc_id, text), repeated ones too.
 
     ``lang_pred`` is the language with the shortest code for the whole text and
     ``score`` its probability if all languages are equally likely beforehand.
-    Texts that are NULL or hold no letter, and all texts if the model knows no
-    language, get 'und' with score 0.
+    ``surplus_bits`` is by how much that code of its words is longer than their
+    plain bytes: negative in learned languages, high in all others, near 0 in very
+    short texts.  Texts that are NULL or hold no letter, and all texts if the model
+    knows no language, get 'und' with score 0 and surplus 0.
     """
     ship_package(docs.sparkSession)
 
@@ -126,13 +136,15 @@ def identify(docs: DataFrame, model: dict[str, dict[bytes, int]]) -> DataFrame:
             found = []
             for (text,) in columns(batch, "text"):
                 if not lengths.languages or next(filter(str.isalpha, text or ""), None) is None:
-                    found.append((UNKNOWN, 0.0))
+                    found.append((UNKNOWN, 0.0, 0.0))
                     continue
-                bits = lengths(text.encode())
+                bits, surplus = lengths(text.encode())
                 best = int(bits.argmin())
-                found.append((lengths.languages[best], 1 / float(np.exp2(np.maximum(bits[best] - bits, -1000)).sum())))
+                found.append((lengths.languages[best], 1 / float(np.exp2(np.maximum(bits[best] - bits, -1000)).sum()),
+                              surplus[best]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x[0] for x in found], pa.string()),
-                                              pa.array([x[1] for x in found], pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+                                              *(pa.array([x[i] for x in found], pa.float64()) for i in (1, 2))],
+                                             ["doc_id", "lang_pred", "score", "surplus_bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(step, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(step, "doc_id long, lang_pred string, score double, "
+                                                          "surplus_bits double")

@@ -54,3 +54,16 @@ def test_pipeline_of_no_documents(spark, folder, tmp_path):
 def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame([(1, "Some text.", None), (2, None, None)], "doc_id long, text string, lang string")
     assert corpus_pipeline.known_language(spark, docs, "").collect() == docs.collect()
+
+
+def test_texts_in_other_languages_go(spark, mid_dir):
+    # Made up for this test, but for the labelled documents that the languages are learned from.
+    more = [(-1, "Съешь же ещё этих мягких французских булок, да выпей чаю."), (-3, "No"), (-4, "12:30"), (-5, None),
+            (-2, "A folyó a hegyekben ered, és a város régi hídja alatt folyik tovább.")]
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text", "lang")
+    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    every = docs.union(spark.createDataFrame(more, "doc_id long, text string").withColumn("lang", F.lit(None)))
+    kept = {r[0] for r in corpus_pipeline.known_language(spark, every, "").select("doc_id").collect()}
+    assert {i for i in kept if i < 0} == {-3}
+    letters = docs.where("text RLIKE '[A-Za-zÀ-ÿ]'")
+    assert kept - {-3} == {r[0] for r in letters.select("doc_id").collect()}
