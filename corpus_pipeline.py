@@ -19,13 +19,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that can be told.
+    """Drop documents without words and those in none of the labelled languages.
 
-    Without a single labelled document there is nothing to tell languages by, and all stay."""
+    Short texts that several of the languages share stay.  Without a single labelled document there is nothing to tell languages by, and all stay."""
     if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
         return docs
     found = language.identify(docs, language.train(docs))
-    told = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+    told = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("surplus_bits") < language.FOREIGN))
     return docs.join(told.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
