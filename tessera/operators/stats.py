@@ -136,6 +136,41 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str | Sequ
                        .alias(f"{prefix}{c}") for c in sums])
 
 
+def running_minimum(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str, out: str) -> DataFrame:
+    """Add the least value up to and including each row in its group's ascending ``order_col``.
+
+    Works over ranges like ``running_sums``, so a huge group spans many tasks."""
+    from tessera.session import work_path, write_table
+    groups = list(group_cols)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = write_table(df.repartitionByRange(n, *groups, order_col).withColumn("_b", F.spark_partition_id()),
+                         work_path(df.sparkSession, "ranges"))
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(*groups, "_b").agg(F.min(value_col).alias("_least")).select(
+        *[F.col(g).alias(f"_og_{g}") for g in groups], F.col("_b").alias("_ob"), F.min("_least").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    same = [F.col("_b") == F.col("_ob")] + [F.col(g).eqNullSafe(F.col(f"_og_{g}")) for g in groups]
+    return ranged.withColumn("_inside", F.min(value_col).over(inside)).join(before, same, "left").select(
+        *df.columns, F.least("_inside", "_before").alias(out))
+
+
+def equal_bins(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bins: int, out: str) -> DataFrame:
+    """Number each group's rows 1 to ``bins`` in the order of ``order_cols``, in bins whose sizes differ by one at most.
+
+    The larger bins come first, as with ``ntile``, but no task holds a whole group."""
+    groups = list(group_cols)
+    placed = running_sums(df.withColumn("_one", F.lit(1)), groups, order_cols, ["_one"])
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(g).alias(f"_og_{g}") for g in groups], F.floor(F.col("_n") / bins).alias("_size"),
+        (F.col("_n") % bins).alias("_larger"))
+    at = F.col("cum__one").cast("long") - 1
+    in_larger = F.col("_larger") * (F.col("_size") + 1)
+    number = F.when(at < in_larger, F.floor(at / (F.col("_size") + 1))).otherwise(
+        F.col("_larger") + F.floor(F.try_divide(at - in_larger, F.col("_size"))))
+    return placed.join(sizes, [F.col(g).eqNullSafe(F.col(f"_og_{g}")) for g in groups]).select(
+        *df.columns, (number + 1).cast("int").alias(out))
+
+
 def global_row_number(df: DataFrame, order_by: Sequence[str], out: str = "row_number") -> DataFrame:
     """1-based position of every row in the order of ``order_by`` (one key,
     unique; or two keys, the second unique within the first), without a

@@ -6,7 +6,10 @@ import statistics
 
 import pandas as pd
 
-from tessera.operators import tuning
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tessera.operators import stats, tuning
 
 
 def _brute_prune(trials: pd.DataFrame, steps: pd.DataFrame, warmup=10, startup=5):
@@ -49,3 +52,24 @@ def test_param_contour_cells(spark, small_dir):
     trials = spark.read.parquet(f"{small_dir}/trials.parquet")
     cells = tuning.param_contour(trials).collect()
     assert cells and all(c.param_x < c.param_y and c.trials >= 1 for c in cells)
+
+
+def test_equal_bins_match_ntile_and_running_minimum_matches_a_window(spark):
+    sizes = {"a": 103, "b": 5, "c": 3, None: 11}
+    rows = [(g, i, float((i * 37) % 101)) for g, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, x double")
+    order = Window.partitionBy("g").orderBy("i")
+    want = df.withColumn("bin", F.ntile(5).over(order)).withColumn("least", F.min("x").over(order)).collect()
+    got = stats.running_minimum(stats.equal_bins(df, ["g"], ["i"], 5, "bin"), ["g"], "i", "x", "least").collect()
+    assert len(got) == len(rows) and set(got) == set(want)
+
+
+def test_param_importance_finds_the_parameter_that_matters(spark):
+    trials = [("s", "minimize", i, {"x": str(i % 10), "kind": "ab"[i % 2], "same": "k"}, float(i % 10 // 2), 1.0, "COMPLETE")
+              for i in range(100)]
+    df = spark.createDataFrame(trials, "study string, direction string, trial int, params map<string,string>, "
+                                       "value double, duration_s double, state string")
+    got = {(r.target, r.param_name): r for r in tuning.param_importance(df).collect()}
+    assert abs(got["value", "x"].eta_squared - 1) < 1e-9 and got["value", "same"].eta_squared == 0
+    assert abs(sum(r.importance for (target, _), r in got.items() if target == "value") - 1) < 1e-9
+    assert all(r.importance == 0 for (target, _), r in got.items() if target == "duration_s")
