@@ -164,8 +164,7 @@ def test_frames_are_moved_back_onto_the_first(spark):
 
 
 def test_alignment_never_loses_overlap(spark, small_dir):
-    from tessera.plans import imaging
-    plain = {(r.image_id, r.t): r.iou or 0.0 for r in imaging.mask_iou(spark, small_dir).collect()}
+        plain = {(r.image_id, r.t): r.iou or 0.0 for r in imaging.mask_iou(spark, small_dir).collect()}
     few = {(r.image_id, r.t): r.iou for r in imaging.best_registration(spark, small_dir).collect()}
     aligned = imaging.align_series(spark, small_dir).collect()
     assert aligned and all(r.iou >= max(plain[r.image_id, r.t], few[r.image_id, r.t]) - 1e-12 for r in aligned)
@@ -173,8 +172,7 @@ def test_alignment_never_loses_overlap(spark, small_dir):
 
 def test_flat_images_have_objects(spark, small_dir):
     """Every job on objects finds them in images of a single plane too."""
-    from tessera.plans import imaging
-    flat = {r.image_id for r in imaging.images(spark, small_dir).where("nz = 1").collect()}
+        flat = {r.image_id for r in imaging.images(spark, small_dir).where("nz = 1").collect()}
     labels = imaging.label_components(spark, small_dir).where("label = 1")
     assert flat and flat <= {r.image_id for r in labels.select("image_id").distinct().collect()}
     sizes = {(r.image_id, r.t, r.label): r.voxels for r in imaging.object_measurements(spark, small_dir).collect()}
@@ -186,3 +184,22 @@ def test_flat_images_have_objects(spark, small_dir):
     assert chosen and all(sizes[r.image_id, r.t, r.label] == r["count"] for r in chosen)
     volume = {(r.image_id, r.t): r.voxels for r in imaging.region_volume(spark, small_dir).collect()}
     assert {k: v for k, v in volume.items() if v} == {(r.image_id, r.t): r["count"] for r in chosen}
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Tables of more than 4 MB in memory can't be broadcast."""
+    name = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4m")
+    yield
+    spark.conf.set(name, before)
+
+
+def _one_large_object(spark):
+    """A bright volume on three slabs; closing takes one voxel off every side."""
+    return _table(spark, [_random((48, 48, 48), density=1.0)])
+
+
+def test_labelling_broadcasts_no_voxels(spark, small_broadcasts):
+    assert volumes.label_components(_one_large_object(spark)).groupBy("label").count().collect() == [(1, 46 ** 3)]
