@@ -88,3 +88,24 @@ def test_objects_are_measured_alone_and_together(spark):
     assert (both.voxels, both.volume) == (4, 4.0) and math.isclose(both.cz, 302 / 310)
     assert len(both.histogram) == 256 and sum(both.histogram) == 3 and both.histogram[2] == 2
     assert got[2, 1].cz is None and got[2, 1].histogram[0] == 1
+
+
+def _written_voxels(spark, path):
+    """Two frames of 4 x 4 x 4 voxels with one object each, read from a file that is small enough to broadcast."""
+    (spark.range(128).selectExpr("1L AS image_id", "int(id div 64) AS t", "int(id div 16 % 4) AS z", "int(id div 4 % 4) AS y",
+                                 "int(id % 4) AS x", "double(id % 7) AS v", "1 AS label").write.parquet(str(path / "voxels")))
+    images = spark.createDataFrame([(1, 4, 4, 4, 1.0, 1.0, 1.0)],
+                                   "image_id long, nz int, ny int, nx int, dz double, dy double, dx double")
+    return spark.read.parquet(str(path / "voxels")), images
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_variance_broadcasts_no_voxels(spark, tmp_path):
+    table, _ = _written_voxels(spark, tmp_path)
+    got = vx.region_variance(table.drop("label"), table.drop("v"))
+    assert "BroadcastHashJoin" not in _plan(got)
+    assert sorted((r.t, r.scope, r.voxels) for r in got.collect()) == [
+        (t, scope, 64) for t in (0, 1) for scope in ("all", "label", "labelled")]
