@@ -109,3 +109,9 @@ def test_variance_broadcasts_no_voxels(spark, tmp_path):
     assert "BroadcastHashJoin" not in _plan(got)
     assert sorted((r.t, r.scope, r.voxels) for r in got.collect()) == [
         (t, scope, 64) for t in (0, 1) for scope in ("all", "label", "labelled")]
+
+
+def test_central_object_broadcasts_no_voxels(spark, tmp_path):
+    table, images = _written_voxels(spark, tmp_path)
+    got = vx.central_object(table.drop("v"), images)
+    assert "BroadcastHashJoin" not in _plan(got) and got.count() == 128
