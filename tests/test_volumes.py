@@ -10,6 +10,7 @@ import pytest
 
 from tessera.operators import volumes
 from tessera.operators import voxel_kernels as K
+from tessera.plans import imaging
 
 SLICES = ("image_id long, t int, z int, nt int, nz int, ny int, nx int, dz double, dy double, dx double, "
           "modality string, pixels array<smallint>")
@@ -164,7 +165,8 @@ def test_frames_are_moved_back_onto_the_first(spark):
 
 
 def test_alignment_never_loses_overlap(spark, small_dir):
-        plain = {(r.image_id, r.t): r.iou or 0.0 for r in imaging.mask_iou(spark, small_dir).collect()}
+    from tessera.plans import imaging
+    plain = {(r.image_id, r.t): r.iou or 0.0 for r in imaging.mask_iou(spark, small_dir).collect()}
     few = {(r.image_id, r.t): r.iou for r in imaging.best_registration(spark, small_dir).collect()}
     aligned = imaging.align_series(spark, small_dir).collect()
     assert aligned and all(r.iou >= max(plain[r.image_id, r.t], few[r.image_id, r.t]) - 1e-12 for r in aligned)
@@ -172,7 +174,8 @@ def test_alignment_never_loses_overlap(spark, small_dir):
 
 def test_flat_images_have_objects(spark, small_dir):
     """Every job on objects finds them in images of a single plane too."""
-        flat = {r.image_id for r in imaging.images(spark, small_dir).where("nz = 1").collect()}
+    from tessera.plans import imaging
+    flat = {r.image_id for r in imaging.images(spark, small_dir).where("nz = 1").collect()}
     labels = imaging.label_components(spark, small_dir).where("label = 1")
     assert flat and flat <= {r.image_id for r in labels.select("image_id").distinct().collect()}
     sizes = {(r.image_id, r.t, r.label): r.voxels for r in imaging.object_measurements(spark, small_dir).collect()}
@@ -203,3 +206,11 @@ def _one_large_object(spark):
 
 def test_labelling_broadcasts_no_voxels(spark, small_broadcasts):
     assert volumes.label_components(_one_large_object(spark)).groupBy("label").count().collect() == [(1, 46 ** 3)]
+
+
+def test_boxes_are_found_without_broadcasting_voxels(spark, small_broadcasts, tmp_path):
+    valid = _one_large_object(spark)
+    valid.select("image_id", "t", "z", "pixels").write.parquet(str(tmp_path / "image_slices.parquet"))
+    valid.drop("t", "z", "pixels").distinct().write.parquet(str(tmp_path / "images.parquet"))
+    boxes = imaging.object_bounding_boxes(spark, str(tmp_path)).collect()
+    assert [tuple(b) for b in boxes] == [(0, 0, 1, 1, 47, 1, 47, 1, 47, 46 ** 3)]
