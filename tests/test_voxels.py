@@ -122,3 +122,9 @@ def test_volume_of_central_object_broadcasts_no_voxels(spark, tmp_path):
     got = vx.region_volume(table.drop("v"), images, table.select("image_id", "t").distinct())
     assert _plan(got).count("ShuffledHashJoin") >= 2
     assert sorted((r.t, r.voxels, r.volume) for r in got.collect()) == [(0, 64, 64.0), (1, 64, 64.0)]
+
+
+def test_measuring_broadcasts_no_voxels(spark, tmp_path):
+    table, images = _written_voxels(spark, tmp_path)
+    got = vx.measure_objects(table.drop("label"), table.drop("v"), images)
+    assert "BroadcastHashJoin" not in _plan(got) and {r.voxels for r in got.collect()} == {64}
