@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.operators import voxel_kernels as K
@@ -74,6 +75,20 @@ def test_slice_jobs_on_tables(spark, small_dir):
     assert good.count() + bad.count() > 0
 
 
+def test_voxels_are_handed_over_before_all_slices_are_done():
+    done = []
+
+    def slices():
+        for z in range(100):
+            done.append(z)
+            yield pd.DataFrame({"z": np.full(10_000, z)})
+
+    pieces = vx._in_pieces(slices())
+    sizes = [len(next(pieces))]
+    assert len(done) * 10_000 == vx.PIECE == sizes[0]
+    assert sum(sizes + [len(p) for p in pieces]) == 1_000_000 and done == list(range(100))
+
+
 def test_objects_are_measured_alone_and_together(spark):
     rows = [(1, 0, 0, 0, 0, 2.0, 1), (1, 0, 0, 0, 1, 6.0, 1), (1, 0, 1, 3, 3, 2.0, 2), (1, 0, 1, 3, 4, 300.0, 2),
             (2, 0, 0, 0, 0, 0.0, 1), (1, 0, 2, 0, 0, 9.0, None)]
