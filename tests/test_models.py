@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 
-from tessera.operators import boosting
+from tessera.operators import boosting, metrics, models
 from tessera.plans.modelling import cover_type_scoring, early_stopping_fit, house_price_scoring
 
 
@@ -74,3 +74,19 @@ def test_house_prices_are_predicted_better_than_by_their_mean(spark, mid_dir):
     mean = priced.loc[~priced["id"].isin(tested["id"]), "sale_price"].mean()
     error = np.sqrt(((tested["prediction"] - tested["sale_price"]) ** 2).mean())
     assert error < 0.7 * np.sqrt(((mean - tested["sale_price"]) ** 2).mean())
+
+
+def test_few_rows_get_few_tasks(spark):
+    rows = models.for_fits(spark.range(0, 12_000, 1, 24))
+    assert rows.rdd.getNumPartitions() == 3 and rows.count() == 12_000
+    assert models.for_fits(spark.range(0)).count() == 0
+
+
+def test_aucs_of_several_models_are_found_together(spark):
+    rows = spark.range(200).selectExpr("id", "int(id % 3 = 0) AS y", "id % 4 = 0 AS held", "double(id * 7 % 11 + id % 3) AS a",
+                                       "double(id % 5) AS b")
+    tables = [rows.withColumn("s", rows[c]) for c in "ab"]
+    got = models.auc_values(tables, "y", "s", "held")
+    assert len(got) == 4
+    for (i, held), value in got.items():
+        assert np.isclose(value, metrics.auc(tables[i].where(tables[i].held == held), "y", "s"))
