@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from tessera.operators import boosting, metrics, models
-from tessera.plans.modelling import cover_type_scoring, early_stopping_fit, house_price_scoring
+from tessera.plans.modelling import cover_type_scoring, early_stopping_fit, house_price_scoring, multiclass_baseline
 
 
 def _points(spark, n=600):
@@ -82,6 +83,19 @@ def test_few_rows_get_few_tasks(spark):
     assert models.for_fits(spark.range(0)).count() == 0
 
 
+def test_baseline_boosts_few_rows_in_one_task(spark, small_dir, monkeypatch):
+    class Begun(Exception):
+        pass
+
+    def boost(rows, *_args, **_settings):
+        raise Begun(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(boosting, "boost", boost)
+    with pytest.raises(Begun) as begun:
+        multiclass_baseline(spark, small_dir)
+    assert begun.value.args == (1,)
+
+
 def test_aucs_of_several_models_are_found_together(spark):
     rows = spark.range(200).selectExpr("id", "int(id % 3 = 0) AS y", "id % 4 = 0 AS held", "double(id * 7 % 11 + id % 3) AS a",
                                        "double(id % 5) AS b")
