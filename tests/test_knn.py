@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
+from tessera.operators import knn
 from tessera.operators.knn import _ball_tree, knn_classify, knn_neighbours
+from tessera.session import write_table
 
 
 def test_neighbours_match_brute_force(spark):
@@ -66,3 +68,21 @@ def test_fewer_rows_than_neighbours(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, a double")
     assert knn_neighbours(df, df, "id", ["a"], 5).count() == 4
     assert knn_neighbours(df.where("id > 2"), df, "id", ["a"], 5).count() == 0
+
+
+def test_queries_are_not_stored_once_for_every_ball(spark, monkeypatch):
+    written = []
+
+    def write(df, path):
+        written.append(write_table(df, path))
+        return written[-1]
+
+    monkeypatch.setattr(knn, "write_table", write)
+    cols = [f"f{i}" for i in range(6)]
+    points = np.random.default_rng(4).normal(size=(1500, 6))
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, " + ", ".join(f"{c} double" for c in cols))
+    found = knn_neighbours(df, df, "id", cols, 3, leaf_rows=100)
+    assert max(t.count() for t in written) == 1500 * 3
+    nearest = {r.id: r.neighbour for r in found.where("rank = 2").collect()}
+    for i, p in enumerate(points):
+        assert nearest[i] == np.argsort(np.linalg.norm(points - p, axis=1))[1]
