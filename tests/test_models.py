@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tessera.operators import boosting, metrics, models
+from tessera.plans import housing, modelling
 from tessera.plans.modelling import cover_type_scoring, early_stopping_fit, house_price_scoring, multiclass_baseline
 
 
@@ -77,6 +81,15 @@ def test_house_prices_are_predicted_better_than_by_their_mean(spark, mid_dir):
     assert error < 0.7 * np.sqrt(((mean - tested["sale_price"]) ** 2).mean())
 
 
+def test_houses_are_gathered_by_id_alone(spark, small_dir):
+    wide, names = modelling._house_wide(spark, small_dir)
+    assert "feature#" not in "".join(re.findall(r"Aggregate\(keys=\[(.*?)\]", wide._jdf.queryExecution().executedPlan().toString()))
+    row = wide.orderBy("id").first()
+    prepared = {r.feature: r.value for r in housing.house_feature_prep(spark, small_dir).where(F.col("id") == row.id).collect()}
+    assert prepared.pop("sale_price", None) == row.sale_price
+    assert [row[c] for c in names] == [prepared.get(n) or 0.0 for n in sorted(prepared)] == list(row.features)
+
+
 def test_few_rows_get_few_tasks(spark):
     rows = models.for_fits(spark.range(0, 12_000, 1, 24))
     assert rows.rdd.getNumPartitions() == 3 and rows.count() == 12_000
