@@ -115,6 +115,23 @@ def test_houses_are_gathered_by_id_alone(spark, small_dir):
     assert [row[c] for c in names] == [prepared.get(n) or 0.0 for n in sorted(prepared)] == list(row.features)
 
 
+def test_trials_are_grown_together_and_one_that_fails_is_listed(spark, small_dir, monkeypatch):
+    grown, tried = modelling._trials, []
+
+    def trials(data, draws, seed):
+        tried.append(len(draws))
+        if any(d["max_depth"] == 12 for d in draws):
+            raise ValueError("too deep")
+        return grown(data, draws, seed)
+
+    monkeypatch.setattr(modelling, "_trials", trials)
+    monkeypatch.setattr(modelling.random.Random, "randint", lambda self, lo, hi: hi if not tried and self.random() < 0.3 else lo)
+    got = modelling.hyperparameter_search(spark, small_dir, n_trials=4, parallelism=4).orderBy("trial").collect()
+    assert tried[0] == 4 and [r.trial for r in got] == [0, 1, 2, 3]
+    assert all((r.state == "FAIL") == (r.params["max_depth"] == "12") == (r.value is None) for r in got)
+    assert all(0 <= r.value <= 1 for r in got if r.state == "COMPLETE")
+
+
 def test_few_rows_get_few_tasks(spark):
     rows = models.for_fits(spark.range(0, 12_000, 1, 24))
     assert rows.rdd.getNumPartitions() == 3 and rows.count() == 12_000
