@@ -132,6 +132,20 @@ def test_trials_are_grown_together_and_one_that_fails_is_listed(spark, small_dir
     assert all(0 <= r.value <= 1 for r in got if r.state == "COMPLETE")
 
 
+@pytest.mark.parametrize("query", [modelling.select_best_model, modelling.kfold_oof_predictions])
+def test_trees_of_all_folds_are_grown_together(spark, small_dir, monkeypatch, query):
+    class Begun(Exception):
+        pass
+
+    def fit(_rows, _label, _classes, _part, settings, *_args, **_others):
+        raise Begun([s.held for s in settings])
+
+    monkeypatch.setattr(boosting, "fit", fit)
+    with pytest.raises(Begun) as begun:
+        query(spark, small_dir)
+    assert begun.value.args == ([(fold,) for fold in range(5)],)
+
+
 def test_few_rows_get_few_tasks(spark):
     rows = models.for_fits(spark.range(0, 12_000, 1, 24))
     assert rows.rdd.getNumPartitions() == 3 and rows.count() == 12_000
