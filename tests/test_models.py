@@ -64,13 +64,13 @@ def test_ensembles_grown_together_are_those_grown_alone(spark, monkeypatch):
     settings = [boosting.Settings((0,), depth=2), boosting.Settings((1,), depth=4, min_rows=9, subsample=0.6, feature_share=0.5)]
     together, _ = boosting.fit(rows, "label", [0, 10, 20], "part", settings, 3, key="id")
     monkeypatch.setattr(boosting, "FEW_SUMS", 0)  # sums meet in tasks
-    alone = [boosting.fit(rows.repartition(5), "label", [0, 10, 20], "part", [s], 3, key="id")[0][0] for s in settings]
+    alone = [boosting.fit(rows, "label", [0, 10, 20], "part", [s], 3, key="id")[0][0] for s in settings]
     assert [[t.feature for t in trees.values()] for trees in together[0].rounds]
     for a, b in zip(together, alone):
         assert len(a.rounds) == len(b.rounds) == 3 and abs(sum(v for _, v in a.importances("ab")) - 1) < 1e-9
         right = [m.probabilities().alias("probabilities") for m in (a, b)]
         one, two = (np.array([r[0] for r in rows.orderBy("id").select(p).collect()]) for p in right)
-        assert np.abs(one - two).mean() < 0.05 and np.allclose(one.sum(1), 1)
+        assert np.allclose(one, two) and np.allclose(one.sum(1), 1)
 
 
 def test_early_stopping_lists_the_rounds(spark, small_dir):
